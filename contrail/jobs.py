@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cleaning
+from contrail.plans import cleaning, reports
 from contrail.plans.build import FlightWeatherBuild
 
 
@@ -62,3 +62,95 @@ def flights_with_weather(spark: SparkSession, folder: str) -> DataFrame:
 def flights_with_weather_open_ended(spark: SparkSession, folder: str) -> DataFrame:
     """The point-in-time join where a station's last report may also match."""
     return _build(spark, folder).flights_with_weather(open_ended=True)
+
+
+# ---- reports over clean flights ----
+
+def _flights_report(report):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return report(_build(spark, folder).clean_flights())
+    job.__doc__ = report.__doc__
+    job.__name__ = report.__name__
+    return job
+
+
+labelled_count_by_year = _flights_report(reports.labelled_count_by_year)
+class_balance = _flights_report(reports.class_balance)
+delay_rate_by_carrier = _flights_report(reports.delay_rate_by_carrier)
+delay_rate_by_weekday = _flights_report(reports.delay_rate_by_weekday)
+delay_rate_by_month = _flights_report(reports.delay_rate_by_month)
+delay_rate_by_time_block = _flights_report(reports.delay_rate_by_time_block)
+delay_rate_by_scheduled_hour = _flights_report(reports.delay_rate_by_scheduled_hour)
+departure_rate_by_origin = _flights_report(reports.departure_rate_by_origin)
+arrival_rate_by_origin = _flights_report(reports.arrival_rate_by_origin)
+delay_rate_by_origin_and_hour = _flights_report(reports.delay_rate_by_origin_and_hour)
+delay_rate_by_carrier_and_year = _flights_report(reports.delay_rate_by_carrier_and_year)
+delay_rate_by_previous_leg = _flights_report(reports.delay_rate_by_previous_leg)
+
+
+def previous_leg_known_at_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Previous-leg delay flag masked unless that leg was due to land by the cutoff."""
+    return reports.previous_leg_known_at_cutoff(_build(spark, folder).raw("flights"))
+
+
+# ---- reports over weather stages ----
+
+def distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct station identities and positions among US routine reports."""
+    return reports.distinct_stations(_build(spark, folder).reduce_weather())
+
+
+def measure_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per measure: US routine reports missing, sentinel, rejected, unreadable or valid."""
+    return reports.measure_quality_audit(_build(spark, folder).reduce_weather())
+
+
+def report_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity interval of each clean report, in epoch seconds of its local minute."""
+    return reports.report_validity_intervals(_build(spark, folder).clean_weather())
+
+
+def station_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matched station: report count, first and last report, longest silence."""
+    return reports.station_report_gaps(_build(spark, folder).clean_weather())
+
+
+# ---- reports over the joined table ----
+
+def _joined_report(report):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return report(_build(spark, folder).flights_with_weather())
+    job.__doc__ = report.__doc__
+    job.__name__ = report.__name__
+    return job
+
+
+carrier_delay_with_weather = _joined_report(reports.carrier_delay_with_weather)
+delay_rate_by_weather_observation = _joined_report(reports.delay_rate_by_weather_observation)
+weather_coverage_by_origin = _joined_report(reports.weather_coverage_by_origin)
+imputation_values = _joined_report(reports.imputation_values)
+approx_measure_medians = _joined_report(reports.approx_measure_medians)
+null_counts = _joined_report(reports.null_counts)
+measure_histograms = _joined_report(reports.measure_histograms)
+measure_correlations = _joined_report(reports.measure_correlations)
+
+
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of each raw input and each build stage."""
+    return _build(spark, folder).stage_row_counts()
+
+
+def model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled, imputed model rows (written as 10 Parquet files)."""
+    return _build(spark, folder).model_table()
+
+
+def split_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """FLIGHT_ID, YEAR and SPLIT of every model row; each split is also written as a table."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    parts = _build(spark, folder).split_tables()
+    return reduce(DataFrame.unionByName, [
+        df.select("FLIGHT_ID", "YEAR", F.lit(name).alias("SPLIT")) for name, df in parts.items()])

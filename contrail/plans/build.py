@@ -52,9 +52,13 @@ class FlightWeatherBuild:
               ) -> DataFrame:
         """The stage ``name``: made once per build, written when a stage folder is set."""
         if name not in self._tables:
-            df = make()
-            if self.stage_dir is not None:
-                df = stage_table(df, f"{self.stage_dir}/{name}", n_files)
+            path = f"{self.stage_dir}/{name}" if self.stage_dir is not None else None
+            if path is not None and workspace.is_finished(self.spark, path):
+                df = self.spark.read.parquet(path)
+            else:
+                df = make()
+                if path is not None:
+                    df = stage_table(df, path, n_files)
             self._tables[name] = df
         return self._tables[name]
 
@@ -86,3 +90,44 @@ class FlightWeatherBuild:
             self.clean_flights(), self.clean_airports(), self.match_stations(),
             self.clean_weather(), open_ended=open_ended, bucket_seconds=self.bucket_seconds),
             n_files=SHARED_TABLE_FILES)
+
+    def model_table(self) -> DataFrame:
+        """Labelled, imputed model rows, fill values fitted on the whole joined table."""
+        from contrail.plans import modeling
+
+        return self.stage("model_table", lambda: modeling.model_table(
+            self.flights_with_weather()), n_files=SHARED_TABLE_FILES)
+
+    def split_tables(self, seed: int = 42) -> dict[str, DataFrame]:
+        """The model table split into train, validation and test tables (10 files each).
+
+        The split is drawn once and written; the three tables are read back from
+        that one written assignment, so they are disjoint and complete even if
+        a task is retried.
+        """
+        from contrail.plans import modeling
+
+        assigned = self.stage("model_split", lambda: modeling.split_model_table(
+            self.model_table(), seed))
+        return {name: self.stage(f"split_{name}",
+                                 lambda n=name: assigned.where(f"SPLIT = '{n}'").drop("SPLIT"),
+                                 n_files=SHARED_TABLE_FILES)
+                for name in ("train", "validation", "test")}
+
+    def stage_row_counts(self) -> DataFrame:
+        """Row counts of the raw inputs and of every stage of the joined-table build."""
+        from functools import reduce
+
+        from pyspark.sql import functions as F
+
+        tables = {name: self.raw(name) for name in ("flights", "weather", "airports", "time_zones")}
+        tables.update({
+            "clean_airports": self.clean_airports(), "clean_flights": self.clean_flights(),
+            "reduce_weather": self.reduce_weather(), "match_stations": self.match_stations(),
+            "clean_weather": self.clean_weather(),
+            "flights_with_weather": self.flights_with_weather(),
+            "model_table": self.model_table(),
+        })
+        counts = [df.agg(F.count(F.lit(1)).alias("ROWS")).select(F.lit(n).alias("STAGE"), "ROWS")
+                  for n, df in tables.items()]
+        return reduce(DataFrame.unionByName, counts)

@@ -58,13 +58,14 @@ def matched_age_minutes(joined: DataFrame) -> F.Column:
 # DuckDB SQL of the join, written the direct way: each report is valid from its
 # minute until one second before the station's next report, and a flight takes
 # the report whose interval holds its cutoff.
-def _flights_with_weather_sql(open_ended: bool) -> str:
+def flights_with_weather_ctes(open_ended: bool = False) -> str:
+    """CTEs of the whole build ending in ``flights_with_weather``."""
     from contrail.plans.cleaning import BUILD_CTES
 
     measures = ", ".join(f"v.{m}" for m in MEASURE_COLUMNS)
     upper = ("(v.next_start IS NULL OR epoch(p.CUTOFF) <= v.next_start - 1)" if open_ended
              else "epoch(p.CUTOFF) <= v.next_start - 1")
-    return f"""WITH {BUILD_CTES},
+    return f"""{BUILD_CTES},
 airport_dim AS (
   SELECT a.AIRPORT, a.LATITUDE, a.LONGITUDE, m.STATION
   FROM clean_airports a LEFT JOIN match_stations m ON m.AIRPORT = a.AIRPORT),
@@ -83,13 +84,15 @@ valid AS (
   SELECT *, epoch(REPORT_TIME) AS start_s,
          lead(epoch(REPORT_TIME)) OVER (PARTITION BY STATION ORDER BY REPORT_TIME, OBS_ID)
            AS next_start
-  FROM timed)
-SELECT p.*, v.OBS_ID, v.REPORT_TIME, {measures}
-FROM placed p
-LEFT JOIN valid v
-  ON v.STATION = p.WEATHER_STATION AND v.start_s <= epoch(p.CUTOFF) AND {upper}"""
+  FROM timed),
+flights_with_weather AS (
+  SELECT p.*, v.OBS_ID, v.REPORT_TIME, {measures}
+  FROM placed p
+  LEFT JOIN valid v
+    ON v.STATION = p.WEATHER_STATION AND v.start_s <= epoch(p.CUTOFF) AND {upper})"""
 
 
-FLIGHTS_WITH_WEATHER_SQL = _flights_with_weather_sql(open_ended=False)
+FLIGHTS_WITH_WEATHER_SQL = f"WITH {flights_with_weather_ctes()}\nSELECT * FROM flights_with_weather"
 
-FLIGHTS_WITH_WEATHER_OPEN_ENDED_SQL = _flights_with_weather_sql(open_ended=True)
+FLIGHTS_WITH_WEATHER_OPEN_ENDED_SQL = (f"WITH {flights_with_weather_ctes(open_ended=True)}\n"
+                                       "SELECT * FROM flights_with_weather")

@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+          "string": T.StringType(), "timestamp_ntz": T.TimestampNTZType()}
+
+
 def _fields(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A nullable struct from ``"NAME type, NAME type, ..."`` over the flat types above."""
+    return T.StructType([T.StructField(name, _TYPES[kind], True)
+                         for name, kind in (f.split() for f in spec.split(","))])
 
 
 FLIGHTS = _fields(
@@ -42,6 +48,11 @@ AIRPORTS = _fields(
     "AIRPORT_COUNTRY_CODE_ISO string, LATITUDE double, LONGITUDE double, AIRPORT_IS_LATEST int"
 )
 
-TIME_ZONES = _fields("zone_id string, ring array<struct<lon: double, lat: double>>")
+TIME_ZONES = T.StructType([
+    T.StructField("zone_id", T.StringType(), True),
+    T.StructField("ring", T.ArrayType(T.StructType([
+        T.StructField("lon", T.DoubleType(), True),
+        T.StructField("lat", T.DoubleType(), True)]), True), True),
+])
 
 RAW = {"flights": FLIGHTS, "weather": WEATHER, "airports": AIRPORTS, "time_zones": TIME_ZONES}
