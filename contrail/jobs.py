@@ -154,3 +154,135 @@ def split_model_table(spark: SparkSession, folder: str) -> DataFrame:
     parts = _build(spark, folder).split_tables()
     return reduce(DataFrame.unionByName, [
         df.select("FLIGHT_ID", "YEAR", F.lit(name).alias("SPLIT")) for name, df in parts.items()])
+
+
+# ---- features and models ----
+
+_RUNS: dict = {}
+
+
+def _model_run(spark: SparkSession, folder: str, holdout_fills: bool = False):
+    """One ModelRun per session, input folder and fill policy, so fits are shared by jobs."""
+    from contrail.plans.classifiers import ModelRun
+
+    build = _build(spark, folder)
+    key = (id(spark), build.stage_dir, holdout_fills)
+    if key not in _RUNS:
+        if holdout_fills:
+            rows, splits = build.holdout_model_table(), build.holdout_split_tables()
+        else:
+            rows, splits = build.model_table(), build.split_tables()
+        _RUNS[key] = ModelRun(spark, rows, splits)
+    return _RUNS[key]
+
+
+def index_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency-ranked codes of the 12 categorical model inputs."""
+    from contrail.operators.features import index_categories as codes
+    from contrail.plans.modeling import CATEGORICAL
+
+    return codes(_build(spark, folder).model_table(), CATEGORICAL)
+
+
+def standardize_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The 11 numeric model inputs centred and scaled (sample standard deviation)."""
+    from contrail.operators.features import standardize
+    from contrail.plans.modeling import NUMERIC
+
+    return standardize(_build(spark, folder).model_table(), NUMERIC, keep=["FLIGHT_ID"])
+
+
+def explained_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Variance share of each principal component of the standardized numeric inputs."""
+    from contrail.operators.features import explained_variance as shares
+    from contrail.plans.modeling import NUMERIC
+
+    z = standardize_measures(spark, folder)
+    return shares(z, [f"Z_{c}" for c in NUMERIC])
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model row projected on the 11 principal components of its standardized inputs."""
+    from contrail.operators.features import pca_project
+    from contrail.plans.modeling import NUMERIC
+
+    z = standardize_measures(spark, folder)
+    return pca_project(z, [f"Z_{c}" for c in NUMERIC], len(NUMERIC), keep=["FLIGHT_ID"])
+
+
+def baseline_origin_hour_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out flights scored by the historical delay share of their origin and hour."""
+    from contrail.plans.classifiers import baseline_origin_hour_score as baseline
+
+    return baseline(_build(spark, folder).model_table())
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts of the previous-leg prediction on the held-out year."""
+    from contrail.operators.evaluation import confusion_matrix as counts
+
+    return counts(baseline_origin_hour_score(spark, folder))
+
+
+def classification_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates and precision of the previous-leg prediction on the held-out year."""
+    from contrail.operators.evaluation import classification_rates as rates
+
+    return rates(baseline_origin_hour_score(spark, folder))
+
+
+def area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC area of the historical-rate score on the held-out year."""
+    from contrail.operators.evaluation import area_under_roc as roc
+
+    return roc(baseline_origin_hour_score(spark, folder), "LABEL", "SCORE")
+
+
+def area_under_pr(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact precision-recall area of the historical-rate score on the held-out year."""
+    from contrail.operators.evaluation import area_under_pr as pr
+
+    return pr(baseline_origin_hour_score(spark, folder), "LABEL", "SCORE")
+
+
+def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows scored by one decision tree on all 23 model inputs."""
+    return _model_run(spark, folder).decision_tree_scores()
+
+
+def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows scored by a random forest on the 12 selected inputs."""
+    return _model_run(spark, folder).random_forest_scores()
+
+
+def gradient_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows scored by boosted trees (logistic loss, 50 rounds, depth 10)."""
+    return _model_run(spark, folder).boosted_trees_scores()
+
+
+def tune_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated AUC of every (depth, bins) grid point of a decision tree."""
+    return _model_run(spark, folder).decision_tree_tuning()
+
+
+def tune_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated AUC of every (depth, trees) grid point of a random forest."""
+    return _model_run(spark, folder).random_forest_tuning()
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Inputs ranked by importance in the tuned random forest."""
+    return _model_run(spark, folder).feature_importance()
+
+
+def score_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every held-out flight scored by the tuned forest; the scores are written as a table."""
+    build = _build(spark, folder)
+    return build.stage("scored_flights", lambda: _model_run(spark, folder).tuned_forest_scores())
+
+
+def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the three model families with held-out-year fills; metrics per model, written."""
+    build = _build(spark, folder)
+    return build.stage("model_metrics",
+                       lambda: _model_run(spark, folder, holdout_fills=True).evaluate())

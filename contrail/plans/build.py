@@ -131,3 +131,26 @@ class FlightWeatherBuild:
         counts = [df.agg(F.count(F.lit(1)).alias("ROWS")).select(F.lit(n).alias("STAGE"), "ROWS")
                   for n, df in tables.items()]
         return reduce(DataFrame.unionByName, counts)
+
+    def holdout_model_table(self) -> DataFrame:
+        """The model table with fill values fitted on the rows outside the held-out year."""
+        from pyspark.sql import functions as F
+
+        from contrail.plans import modeling
+
+        def make():
+            joined_rows = self.flights_with_weather()
+            fit_rows = joined_rows.where(F.col("YEAR") != F.lit(modeling.TEST_YEAR))
+            return modeling.model_table(joined_rows, fit_on=fit_rows)
+        return self.stage("holdout_model_table", make, n_files=SHARED_TABLE_FILES)
+
+    def holdout_split_tables(self, seed: int = 42) -> dict[str, DataFrame]:
+        """Training, validation and test tables of the held-out-fill model table."""
+        from contrail.plans import modeling
+
+        assigned = self.stage("holdout_split", lambda: modeling.split_model_table(
+            self.holdout_model_table(), seed))
+        return {name: self.stage(f"holdout_{name}",
+                                 lambda n=name: assigned.where(f"SPLIT = '{n}'").drop("SPLIT"),
+                                 n_files=SHARED_TABLE_FILES)
+                for name in ("train", "validation", "test")}
