@@ -286,3 +286,67 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     build = _build(spark, folder)
     return build.stage("model_metrics",
                        lambda: _model_run(spark, folder, holdout_fills=True).evaluate())
+
+
+# ---- streams over the input folder ----
+
+def _stream_dir(spark: SparkSession, kind: str, folder: str) -> str:
+    from contrail import workspace
+
+    return workspace.run_folder(spark, kind, folder)
+
+
+def stream_dedupe_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather read as a stream, each report appended once to a de-duplicated table."""
+    from contrail.streaming.weather import dedupe_weather
+
+    paths = FlightWeatherBuild.folder_paths(folder)
+    return dedupe_weather(spark, paths["weather"], _stream_dir(spark, "stream-dedupe", folder))
+
+
+def stream_clean_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather read as a stream, decoded and localised as it arrives."""
+    from contrail.streaming.weather import clean_weather_stream, static_tables
+
+    paths = FlightWeatherBuild.folder_paths(folder)
+    airports, flights, zones = static_tables(spark, paths["airports"], paths["flights"],
+                                             paths["time_zones"])
+    return clean_weather_stream(spark, paths["weather"], airports, flights, zones,
+                                _stream_dir(spark, "stream-clean-weather", folder))
+
+
+def stream_station_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-station, per-day report counts from the weather stream."""
+    from contrail.streaming.weather import station_daily_reports
+
+    paths = FlightWeatherBuild.folder_paths(folder)
+    return station_daily_reports(spark, paths["weather"],
+                                 _stream_dir(spark, "stream-station-days", folder))
+
+
+def stream_latest_station_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current conditions per US station, upserted from the weather stream."""
+    from contrail.streaming.weather import latest_station_conditions
+
+    paths = FlightWeatherBuild.folder_paths(folder)
+    return latest_station_conditions(spark, paths["weather"],
+                                     _stream_dir(spark, "stream-conditions", folder))
+
+
+def stream_hourly_origin_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Running departure counts per origin, date and hour from the flight stream."""
+    from contrail.streaming.flights import hourly_origin_delays
+
+    paths = FlightWeatherBuild.folder_paths(folder)
+    return hourly_origin_delays(spark, paths["flights"],
+                                _stream_dir(spark, "stream-origin-hours", folder))
+
+
+def stream_flights_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The point-in-time join over flight and weather streams, revised as reports arrive."""
+    from contrail.streaming.flights import flights_with_weather_stream
+
+    paths = FlightWeatherBuild.folder_paths(folder)
+    return flights_with_weather_stream(spark, paths["flights"], paths["weather"],
+                                       paths["airports"], paths["time_zones"],
+                                       _stream_dir(spark, "stream-joined", folder))

@@ -9,14 +9,14 @@ finished stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail import workspace
+from contrail import schemas, workspace
 from contrail.plans import cleaning, joined
 from contrail.sources.sinks import stage_table
-from contrail.sources.tables import read_table
+from contrail.sources.tables import scan_parquet
 
 # Files written for the tables other teams read (the joined and model tables).
 SHARED_TABLE_FILES = 10
@@ -25,14 +25,21 @@ SHARED_TABLE_FILES = 10
 class FlightWeatherBuild:
     """Stages of the flight and weather build over one set of inputs."""
 
-    def __init__(self, spark: SparkSession, folder: str, stage_dir: str | None = None,
-                 bucket_seconds: int = 86_400):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str],
+                 stage_dir: str | None = None, bucket_seconds: int = 86_400):
+        """``paths`` gives the location of each raw input: flights, weather, airports
+        and time_zones (a Parquet file or folder each)."""
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.paths = dict(paths)
         self.stage_dir = stage_dir
         self.bucket_seconds = bucket_seconds
         self._tables: dict[str, DataFrame] = {}
 
+    @staticmethod
+    def folder_paths(folder: str) -> dict[str, str]:
+        """The raw inputs as ``<folder>/<name>.parquet``."""
+        return {name: f"{folder.rstrip('/')}/{name}.parquet" for name in schemas.RAW}
+
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str, staged: bool = True
                    ) -> "FlightWeatherBuild":
@@ -42,11 +49,11 @@ class FlightWeatherBuild:
         the input folder, so repeated calls reuse finished stages.
         """
         stage_dir = workspace.run_folder(spark, "build", folder) if staged else None
-        return cls(spark, folder, stage_dir)
+        return cls(spark, cls.folder_paths(folder), stage_dir)
 
     def raw(self, name: str) -> DataFrame:
         """A raw input read with its declared schema."""
-        return read_table(self.spark, self.folder, name)
+        return scan_parquet(self.spark, self.paths[name], schemas.RAW[name])
 
     def stage(self, name: str, make: Callable[[], DataFrame], n_files: int | None = None
               ) -> DataFrame:
@@ -154,3 +161,18 @@ class FlightWeatherBuild:
                                  lambda n=name: assigned.where(f"SPLIT = '{n}'").drop("SPLIT"),
                                  n_files=SHARED_TABLE_FILES)
                 for name in ("train", "validation", "test")}
+
+
+# DuckDB SQL of the stage row counts over the raw views.
+def _stage_row_counts_sql() -> str:
+    from contrail.plans.modeling import MODEL_TABLE_CTES
+
+    names = ["flights", "weather", "airports", "time_zones", "clean_airports", "clean_flights",
+             "reduce_weather", "match_stations", "clean_weather", "flights_with_weather",
+             "model_table"]
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS STAGE, count(*) AS ROWS FROM {n}" for n in names)
+    return f"WITH {MODEL_TABLE_CTES}\n{counts}"
+
+
+STAGE_ROW_COUNTS_SQL = _stage_row_counts_sql()

@@ -67,3 +67,49 @@ def split_column(year: Column, seed: int = 42, validation: float = 0.2) -> Colum
 def split_model_table(model: DataFrame, seed: int = 42, validation: float = 0.2) -> DataFrame:
     """Each model row with its SPLIT: test (held-out year), train or validation (80/20)."""
     return model.withColumn("SPLIT", split_column(F.col("YEAR"), seed, validation))
+
+
+# DuckDB SQL of the model table over the raw views (fill values over all joined rows).
+def _model_table_sql() -> str:
+    from contrail.plans.joined import flights_with_weather_ctes
+
+    fills = ", ".join(
+        [f"CAST(trunc(avg({c})) AS INTEGER) AS f_{c}" for c in IMPUTE_MEAN]
+        + [f"CAST(quantile_disc({c}, 0.5) AS INTEGER) AS f_{c}" for c in IMPUTE_MEDIAN])
+    measures = ", ".join(
+        f"CAST(coalesce({c}, f_{c}) AS INTEGER) AS {c}" if c in IMPUTE_MEAN + IMPUTE_MEDIAN
+        else f"CAST({c} AS INTEGER) AS {c}" for c in NUMERIC[1:])
+    cats = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in CATEGORICAL)
+    return f"""{flights_with_weather_ctes()},
+fills AS (SELECT {fills} FROM flights_with_weather),
+model_table AS (
+  SELECT FLIGHT_ID, {LABEL}, {cats}, CAST(trunc(DISTANCE) AS INTEGER) AS DISTANCE, {measures}
+  FROM flights_with_weather, fills WHERE {LABEL} IS NOT NULL)"""
+
+
+MODEL_TABLE_CTES = _model_table_sql()
+
+MODEL_TABLE_SQL = f"WITH {MODEL_TABLE_CTES}\nSELECT * FROM model_table"
+
+
+# DuckDB SQL of the category codes: frequency rank, ties by value in text order.
+def _index_categories_sql() -> str:
+    long = "\n  UNION ALL\n  ".join(
+        f"SELECT '{c}' AS COLUMN_NAME, CAST({c} AS VARCHAR) AS VALUE FROM model_table"
+        for c in CATEGORICAL)
+    return f"""WITH {MODEL_TABLE_CTES},
+long AS (
+  {long}),
+freq AS (SELECT COLUMN_NAME, VALUE, count(*) AS FREQ FROM long GROUP BY COLUMN_NAME, VALUE)
+SELECT COLUMN_NAME, VALUE, FREQ,
+       CAST(row_number() OVER (PARTITION BY COLUMN_NAME ORDER BY FREQ DESC, VALUE) - 1 AS DOUBLE)
+         AS CODE
+FROM freq WHERE VALUE IS NOT NULL
+UNION ALL
+SELECT COLUMN_NAME, NULL AS VALUE,
+       CAST(coalesce(sum(FREQ) FILTER (WHERE VALUE IS NULL), 0) AS BIGINT) AS FREQ,
+       CAST(count(VALUE) AS DOUBLE) AS CODE
+FROM freq GROUP BY COLUMN_NAME"""
+
+
+INDEX_CATEGORIES_SQL = _index_categories_sql()
