@@ -157,9 +157,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.regr_count("_y", "_x").alias("_n"), F.regr_sxy("_y", "_x").alias("_sxy"),
         F.regr_sxx("_y", "_x").alias("_sxx"), F.regr_syy("_y", "_x").alias("_syy"))
     n, sxy, sxx, syy = F.col("_n"), F.col("_sxy"), F.col("_sxx"), F.col("_syy")
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    r = F.when(F.col("A") == F.col("B"), F.when((n >= 2) & (sxx > 0), F.lit(1.0))) \
-        .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # Rounding can push |r| a hair past 1; clamp (least/greatest would skip a NULL r).
+    raw = sxy / F.sqrt(sxx * syy)
+    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    r = F.when(F.col("A") == F.col("B"), F.when((n >= 2) & (sxx > 0), F.lit(1.0))).otherwise(r)
     one_way = mom.select("A", "B", r.alias("R"), n.cast("long").alias("PAIRS"))
     return one_way.unionByName(
         one_way.where(F.col("A") != F.col("B"))
