@@ -7,11 +7,13 @@ so the expressions stay inside whole-stage code generation.
 from contrail.functions.packed import (
     MEASURES,
     MeasureSpec,
+    decode_columns,
     decode_measure,
     measure_status,
     mask_reading,
     packed_token,
     read_int,
+    status_columns,
 )
 from contrail.functions.text import composite_key, trim_code
 from contrail.functions.time import (
@@ -31,6 +33,7 @@ __all__ = [
     "MeasureSpec",
     "block_hour",
     "composite_key",
+    "decode_columns",
     "decode_measure",
     "epoch_seconds",
     "hhmm_hour",
@@ -42,6 +45,7 @@ __all__ = [
     "packed_token",
     "prediction_cutoff",
     "read_int",
+    "status_columns",
     "time_parts",
     "trim_code",
     "utc_to_local",

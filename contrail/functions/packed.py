@@ -1,7 +1,9 @@
 """Packed weather fields: comma-separated value and quality tokens in one string.
 
-One measure is one ``MeasureSpec``; decoding all of them is one ``select`` of
-token lookups, masks and safe casts, with no Python in the row path.
+One measure is one ``MeasureSpec``.  ``decode_measure`` gives one measure as a
+column expression; ``decode_columns`` decodes a whole table in a few staged
+projections of splits, token lookups, masks and safe casts, with no Python in
+the row path.
 """
 
 from __future__ import annotations
@@ -114,3 +116,64 @@ def measure_status(spec: MeasureSpec) -> Column:
     if spec.kind == "int":
         unreadable = unreadable | ~value.rlike(INTEGER_TEXT) | value.try_cast("int").isNull()
     return status.when(unreadable, F.lit("UNREADABLE")).otherwise(F.lit("VALID"))
+
+
+def _staged(df, specs, keep, final):
+    """Decode in steps: split each packed column once, then pick tokens, then finish.
+
+    Each step is its own projection.  Catalyst keeps a projection apart when
+    merging it would repeat a costly expression (a split, a token lookup), so
+    every packed string is split once per row and the generated code stays
+    small enough to be compiled.
+    """
+    sources = sorted({m.source for m in specs})
+    arrays = df.select(*keep, *[F.split(F.col(s), ",").alias(f"_a_{s}") for s in sources],
+                       *[(F.col(s).isNotNull() & (F.col(s) != F.lit(""))).alias(f"_ok_{s}")
+                         for s in sources])
+    token_cols = []
+    for m in specs:
+        token_cols.append(F.try_element_at(F.col(f"_a_{m.source}"), F.lit(m.value_pos))
+                          .alias(f"_v_{m.name}"))
+        if m.quality_pos is not None:
+            token_cols.append(F.try_element_at(F.col(f"_a_{m.source}"), F.lit(m.quality_pos))
+                              .alias(f"_q_{m.name}"))
+    tokens = arrays.select(*keep, *[f"_ok_{s}" for s in sources], *token_cols)
+    return tokens.select(*keep, *[final(m) for m in specs])
+
+
+def decode_columns(df, keep, specs=MEASURES):
+    """``keep`` columns and every measure of ``specs``, decoded as ``decode_measure`` does.
+
+    The masked text gets its own projection before the integer check and cast,
+    which both read it.
+    """
+    keep = list(keep)
+
+    def masked(m):
+        value = F.col(f"_v_{m.name}")
+        quality = F.col(f"_q_{m.name}") if m.quality_pos is not None else None
+        return F.when(F.col(f"_ok_{m.source}"),
+                      mask_reading(value, quality, m.sentinels, m.rejected)).alias(f"_t_{m.name}")
+
+    texts = _staged(df, specs, keep, masked)
+    return texts.select(*keep, *[(read_int(f"_t_{m.name}") if m.kind == "int"
+                                  else F.col(f"_t_{m.name}")).alias(m.name) for m in specs])
+
+
+def status_columns(df, keep, specs=MEASURES):
+    """``keep`` columns and the ``measure_status`` of every measure, named by measure."""
+    def final(m):
+        value = F.col(f"_v_{m.name}")
+        status = F.when(~F.col(f"_ok_{m.source}"), F.lit("MISSING"))
+        if m.sentinels:
+            status = status.when(F.coalesce(value.isin(*m.sentinels), F.lit(False)),
+                                 F.lit("SENTINEL"))
+        if m.quality_pos is not None and m.rejected:
+            status = status.when(F.coalesce(F.col(f"_q_{m.name}").isin(*m.rejected),
+                                            F.lit(False)), F.lit("REJECTED"))
+        unreadable = value.isNull() | (value == F.lit(""))
+        if m.kind == "int":
+            unreadable = unreadable | ~value.rlike(INTEGER_TEXT) | value.try_cast("int").isNull()
+        return status.when(unreadable, F.lit("UNREADABLE")).otherwise(F.lit("VALID")).alias(m.name)
+
+    return _staged(df, specs, list(keep), final)

@@ -112,9 +112,3 @@ def union_keys(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
 def order_report(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Total sort for presentation; done once, at the end of a report."""
     return df.orderBy(*keys)
-
-
-def first_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Like ``dedupe_by_key`` but with a window; for small dimension tables only."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

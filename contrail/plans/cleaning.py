@@ -13,7 +13,7 @@ from contrail.functions import (
     MEASURES,
     block_hour,
     composite_key,
-    decode_measure,
+    decode_columns,
     hhmm_hour,
     hhmm_timestamp,
     time_parts,
@@ -157,7 +157,7 @@ def match_stations(airports: DataFrame, reports: DataFrame) -> DataFrame:
 def decode_measures(reports: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns (default id, station and time) and the 13 decoded measures."""
     cols = keep if keep is not None else ["OBS_ID", "STATION", "DATE"]
-    return reports.select(*cols, *[decode_measure(m) for m in MEASURES])
+    return decode_columns(reports, cols)
 
 
 def station_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import MEASURES, epoch_seconds, measure_status, minute_timestamp
+from contrail.functions import MEASURES, epoch_seconds, minute_timestamp, status_columns
 from contrail.operators.joins import join_aggregates
 from contrail.operators.profile import (
     approx_median,
@@ -151,8 +151,9 @@ def measure_quality_audit(reduced: DataFrame) -> DataFrame:
     stage as the unpivot, so only 13 small rows per task are shuffled.
     """
     statuses = ["MISSING", "SENTINEL", "REJECTED", "UNREADABLE", "VALID"]
-    long = reduced.select(F.inline(F.array(*[
-        F.struct(F.lit(m.name).alias("MEASURE"), measure_status(m).alias("_s"))
+    per_row = status_columns(reduced, [])
+    long = per_row.select(F.inline(F.array(*[
+        F.struct(F.lit(m.name).alias("MEASURE"), F.col(m.name).alias("_s"))
         for m in MEASURES])))
     return long.groupBy("MEASURE").agg(
         F.count(F.lit(1)).alias("ROWS"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schemas
-from contrail.functions import MEASURES, decode_measure, time_parts, trim_code, utc_to_local
+from contrail.functions import MEASURES, decode_columns, time_parts, trim_code, utc_to_local
 from contrail.operators.geo import assign_timezone
 from contrail.operators.joins import broadcast_if_small, semi_join_matched_keys
 from contrail.plans import cleaning
@@ -46,9 +46,10 @@ def dedupe_weather(spark: SparkSession, weather_path: str, run_dir: str,
 def localise_batch(zones: DataFrame):
     """Batch step: decode, zone and localise one micro-batch of reduced reports."""
     def prepare(batch: DataFrame) -> DataFrame:
-        decoded = batch.select("OBS_ID", "STATION", "DATE", "LATITUDE", "LONGITUDE", "NAME",
-                               "REPORT_TYPE", trim_code("CALL_SIGN").alias("CALL_SIGN"),
-                               *[decode_measure(m) for m in MEASURES])
+        decoded = decode_columns(
+            batch.withColumn("CALL_SIGN", trim_code("CALL_SIGN")),
+            ["OBS_ID", "STATION", "DATE", "LATITUDE", "LONGITUDE", "NAME", "REPORT_TYPE",
+             "CALL_SIGN"])
         points = assign_timezone(batch, zones, "LATITUDE", "LONGITUDE", "ZONE")
         zoned = decoded.join(broadcast_if_small(points), ["LATITUDE", "LONGITUDE"], "left")
         local = utc_to_local("DATE", "ZONE")
@@ -146,8 +147,8 @@ def latest_station_conditions(spark: SparkSession, weather_path: str, run_dir: s
     """
     stream = cleaning.reduce_weather(read_stream(spark, weather_path, schemas.WEATHER,
                                                  files_per_trigger))
-    measures = [decode_measure(m) for m in MEASURES if m.name in CONDITION_MEASURES]
-    newest = (stream.select("STATION", "OBS_ID", "DATE", *measures)
+    specs = [m for m in MEASURES if m.name in CONDITION_MEASURES]
+    newest = (decode_columns(stream, ["STATION", "OBS_ID", "DATE"], specs)
               .groupBy("STATION")
               .agg(F.max_by(F.struct("OBS_ID", "DATE", *CONDITION_MEASURES),
                             F.struct("DATE", "OBS_ID")).alias("_r"))

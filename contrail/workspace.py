@@ -10,7 +10,6 @@ recomputes that stage and nothing before it.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +29,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Session setting naming a build generation; a new value starts every build afresh.
+RUN_SETTING = "contrail.run"
+
+
 def run_folder(spark: SparkSession, kind: str, *inputs: str) -> str:
-    """A folder for one build, named from its kind and the input locations.
+    """A folder for one build, named from its kind, the input locations and the run name.
 
     The same inputs map to the same folder, which is what lets a stopped run pick
-    up from its last finished stage.  Point inputs at a new location (or call
-    with a different ``kind``) to start from scratch.
+    up from its last finished stage.  Set ``contrail.run`` on the session to a
+    new value (a date, a release) to build from scratch, for example after the
+    inputs changed in place.
     """
-    key = hashlib.sha1("|".join((STAGE_FORMAT, kind) + inputs).encode()).hexdigest()[:16]
+    run = spark.conf.get(RUN_SETTING, "") or ""
+    key = hashlib.sha1("|".join((STAGE_FORMAT, kind, run) + inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/contrail/{kind}-{key}"
 
 
@@ -56,13 +61,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_finished(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write was committed."""
     return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's own file calls can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def new_local_folder(prefix: str) -> str:
-    """A fresh folder for one run of a local job (tests, benchmarks)."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR", "/tmp"))
