@@ -86,6 +86,12 @@ arrival_rate_by_origin = _flights_report(reports.arrival_rate_by_origin)
 delay_rate_by_origin_and_hour = _flights_report(reports.delay_rate_by_origin_and_hour)
 delay_rate_by_carrier_and_year = _flights_report(reports.delay_rate_by_carrier_and_year)
 delay_rate_by_previous_leg = _flights_report(reports.delay_rate_by_previous_leg)
+delay_rate_by_distance_group = _flights_report(reports.delay_rate_by_distance_group)
+
+
+def delay_cause_minutes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier: late arrivals and the mean minutes of each recorded delay cause."""
+    return reports.delay_cause_minutes_by_carrier(_build(spark, folder).raw("flights"))
 
 
 def previous_leg_known_at_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +139,7 @@ approx_measure_medians = _joined_report(reports.approx_measure_medians)
 null_counts = _joined_report(reports.null_counts)
 measure_histograms = _joined_report(reports.measure_histograms)
 measure_correlations = _joined_report(reports.measure_correlations)
+delay_rate_by_visibility_band = _joined_report(reports.delay_rate_by_visibility_band)
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:

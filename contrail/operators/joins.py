@@ -16,7 +16,7 @@ from contrail.functions import epoch_seconds
 from contrail.operators.relational import union_keys
 
 # Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -27,6 +27,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read from there.
+
+    Held in memory while it is written, so the checkpoint does not compute it twice.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def semi_join_used_keys(dim: DataFrame, key: str, fact: DataFrame, fact_keys: Sequence[str]
                         ) -> DataFrame:
     """Rows of ``dim`` whose ``key`` occurs in any of ``fact_keys`` of ``fact``."""
@@ -34,7 +46,7 @@ def semi_join_used_keys(dim: DataFrame, key: str, fact: DataFrame, fact_keys: Se
     return dim.join(used, dim[key] == used["_used"], "left_semi")
 
 
-def semi_join_matched_keys(df: DataFrame, key: str, matches: DataFrame, match_key: str
+def semi_join_matched_stations(df: DataFrame, key: str, matches: DataFrame, match_key: str
                            ) -> DataFrame:
     """Rows of ``df`` whose ``key`` is one of the non-NULL ``match_key`` values.
 
@@ -81,14 +93,16 @@ def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     lowest coordinates).  Left rows with a NULL coordinate get NULL
     ``right_id`` and ``distance``; there is no maximum distance.
 
-    Each level's result is checkpointed to the session's checkpoint folder so the
-    levels do not re-run one another.  ``left`` must be unique on ``left_id``.
+    The distinct right points and each level's result are checkpointed to the
+    session's checkpoint folder, so the levels neither rescan ``right`` nor re-run
+    one another.  ``left`` must be unique on ``left_id``.
     Returns ``left_id``, ``right_id``, ``distance``.
     """
     pts = (right.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
            .select(F.col(right_id).alias("_rid"), F.col(lat).alias("_rlat"),
                    F.col(lon).alias("_rlon"))
            .distinct())
+    pts = _saved(pts)
     todo = (left.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
             .select(F.col(left_id).alias("_lid"), F.col(lat).alias("_llat"),
                     F.col(lon).alias("_llon")))
@@ -111,8 +125,8 @@ def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                               F.struct(d2, "_rid", "_rlat", "_rlon")).alias("_best")))
         if i < len(levels) - 1:
             best = best.where(F.col("_best._d2") < F.lit(s * s))
-        best = best.select("_lid", F.col("_best._rid").alias(right_id),
-                           F.sqrt(F.col("_best._d2")).alias(distance)).checkpoint()
+        best = _saved(best.select("_lid", F.col("_best._rid").alias(right_id),
+                                  F.sqrt(F.col("_best._d2")).alias(distance)))
         settled.append(best)
         todo = todo.join(best.select("_lid"), "_lid", "left_anti")
     found = settled[0]

@@ -48,13 +48,37 @@ def largest_category_count(indexer: PipelineModel) -> int:
     return max((len(labels) + 1 for labels in indexer.stages[0].labelsArray), default=2)
 
 
+def index_label(df: DataFrame, label: str, positive: str | None = None,
+                out: str = LABEL_COL) -> DataFrame:
+    """Add ``out``, the label as a class index.
+
+    With ``positive`` the positive class is 1.0 and every other known value 0.0.
+    Without it the values are ranked by frequency like the categorical inputs,
+    so the commonest class is 0.0; that only makes delays the positive class
+    while they are the minority, hence pipelines here always pass ``positive``.
+    """
+    if positive is not None:
+        return df.withColumn(out, label_column(label, positive))
+    model = StringIndexer(inputCol=label, outputCol=out, stringOrderType="frequencyDesc",
+                          handleInvalid="skip").fit(df)
+    return model.transform(df)
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str], out: str = FEATURES) -> DataFrame:
+    """Pack the input columns, in order, into one vector column ``out``.
+
+    A NULL input gives NaN in the vector rather than failing the job.
+    """
+    return VectorAssembler(inputCols=list(cols), outputCol=out,
+                           handleInvalid="keep").transform(df)
+
+
 def prepare(df: DataFrame, indexer: PipelineModel, categorical: Sequence[str],
             numeric: Sequence[str], label: str, positive: str) -> DataFrame:
     """Index, assemble ``features`` (categoricals first) and add the 0/1 ``label``."""
-    assembler = VectorAssembler(inputCols=[f"{c}_IDX" for c in categorical] + list(numeric),
-                                outputCol=FEATURES, handleInvalid="keep")
-    return assembler.transform(indexer.transform(df)).withColumn(
-        LABEL_COL, label_column(label, positive))
+    features = assemble_features(indexer.transform(df),
+                                 [f"{c}_IDX" for c in categorical] + list(numeric))
+    return index_label(features, label, positive)
 
 
 def classifier_pipeline(categorical: Sequence[str], numeric: Sequence[str], classifier
@@ -124,7 +148,7 @@ def tuning_report(cv_model: CrossValidatorModel, grid: Mapping[str, Sequence],
     return [(*point, float(metrics[i]), i == best) for i, point in enumerate(points)]
 
 
-def score(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+def score_table(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns, LABEL (int), PROBABILITY of class 1 and PREDICTION (> 0.5)."""
     scored = model.transform(df)
     p = vector_to_array("probability")[1]

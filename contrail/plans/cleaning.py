@@ -24,7 +24,7 @@ from contrail.operators.geo import assign_timezone as zone_of_points
 from contrail.operators.joins import (
     broadcast_if_small,
     nearest_join,
-    semi_join_matched_keys,
+    semi_join_matched_stations,
     semi_join_used_keys,
 )
 from contrail.operators.relational import (
@@ -173,7 +173,7 @@ def clean_weather(reports: DataFrame, matches: DataFrame, zones_of_points: DataF
     table and ``zones_of_points`` a staged ``station_zones`` table (it is
     broadcast after a size check).
     """
-    kept = semi_join_matched_keys(reports, "STATION", matches, "STATION")
+    kept = semi_join_matched_stations(reports, "STATION", matches, "STATION")
     decoded = decode_measures(kept, ["OBS_ID", "STATION", "DATE", "LATITUDE", "LONGITUDE",
                                      "NAME", "REPORT_TYPE", "CALL_SIGN"])
     zoned = decoded.join(broadcast_if_small(zones_of_points), ["LATITUDE", "LONGITUDE"], "left")

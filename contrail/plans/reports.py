@@ -135,6 +135,48 @@ def previous_leg_known_at_cutoff(raw_flights: DataFrame, lead_hours: int = 2) ->
         F.when(F.col("_prev.arr") <= cutoff, F.col("_prev.flag")).alias("PR_ARR_DEL15_KNOWN"))
 
 
+def delay_rate_by_distance_group(flights: DataFrame) -> DataFrame:
+    """Legs and both delay rates per 250-mile distance band (DISTANCE_GROUP, 1 = under 250)."""
+    return rate_by(flights, [F.col("DISTANCE_GROUP").try_cast("int").alias("DISTANCE_GROUP")],
+                   {"DEP_DELAY_RATE": "DEP_DEL15", "ARR_DELAY_RATE": "ARR_DEL15"},
+                   count_as="FLIGHTS")
+
+
+DELAY_CAUSES = ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY",
+                "LATE_AIRCRAFT_DELAY"]
+
+
+def delay_cause_minutes_by_carrier(raw_flights: DataFrame) -> DataFrame:
+    """Per carrier, over flown legs that arrived 15+ minutes late: their count and the
+    mean minutes attributed to each delay cause (NULLs ignored)."""
+    from contrail.operators.relational import filter_completed
+
+    late = filter_completed(raw_flights).where(F.col("ARR_DEL15") == F.lit(1.0))
+    return late.groupBy("OP_UNIQUE_CARRIER").agg(
+        F.count(F.lit(1)).alias("LATE_ARRIVALS"),
+        *[F.avg(c).alias(f"MEAN_{c}") for c in DELAY_CAUSES])
+
+
+# Visibility bands in metres: lower bound (inclusive) and label, in order.
+VISIBILITY_BANDS = [(0, "0-1599"), (1600, "1600-4999"), (5000, "5000-9999"),
+                    (10000, "10000+")]
+
+
+def visibility_band(col: str = "VIS_DISTANCE") -> F.Column:
+    """The band of a visibility reading; NULL when there is no reading."""
+    band = F.lit(None).cast("string")
+    for lower, label in VISIBILITY_BANDS:
+        band = F.when(F.col(col) >= F.lit(lower), F.lit(label)).otherwise(band)
+    return F.when(F.col(col).isNotNull(), band)
+
+
+def delay_rate_by_visibility_band(joined: DataFrame) -> DataFrame:
+    """Legs and departure delay rate per visibility band of the origin report at the cutoff
+    (NULL for legs without a matched reading)."""
+    return rate_by(joined, [visibility_band().alias("VISIBILITY_BAND")],
+                   {"DEP_DELAY_RATE": "DEP_DEL15"}, count_as="FLIGHTS")
+
+
 # ---- reports over weather stages --------------------------------------------------
 
 
@@ -512,3 +554,26 @@ def _correlation_sql() -> str:
 
 MEASURE_HISTOGRAMS_SQL = _over_joined("").rstrip() + _histogram_sql()
 MEASURE_CORRELATIONS_SQL = _over_joined(_correlation_sql())
+
+DELAY_RATE_BY_DISTANCE_GROUP_SQL = _over_flights(
+    f"SELECT TRY_CAST(DISTANCE_GROUP AS INTEGER) AS DISTANCE_GROUP, count(*) AS FLIGHTS, "
+    f"{_rate('DEP_DEL15')} AS DEP_DELAY_RATE, {_rate('ARR_DEL15')} AS ARR_DELAY_RATE "
+    "FROM clean_flights GROUP BY TRY_CAST(DISTANCE_GROUP AS INTEGER)")
+
+DELAY_CAUSE_MINUTES_BY_CARRIER_SQL = (
+    "SELECT OP_UNIQUE_CARRIER, count(*) AS LATE_ARRIVALS, "
+    + ", ".join(f"avg({c}) AS MEAN_{c}" for c in DELAY_CAUSES)
+    + " FROM flights WHERE CANCELLED <> 1 AND DIVERTED <> 1 AND ARR_DEL15 = 1"
+    " GROUP BY OP_UNIQUE_CARRIER")
+
+
+def _visibility_sql() -> str:
+    cases = " ".join(f"WHEN VIS_DISTANCE >= {lower} THEN '{label}'"
+                     for lower, label in reversed(VISIBILITY_BANDS))
+    band = f"CASE {cases} END"
+    return _over_joined(
+        f"SELECT {band} AS VISIBILITY_BAND, count(*) AS FLIGHTS, "
+        f"{_rate('DEP_DEL15')} AS DEP_DELAY_RATE FROM flights_with_weather GROUP BY {band}")
+
+
+DELAY_RATE_BY_VISIBILITY_BAND_SQL = _visibility_sql()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contrail import schemas
 from contrail.functions import MEASURES, decode_columns, time_parts, trim_code, utc_to_local
 from contrail.operators.geo import assign_timezone
-from contrail.operators.joins import broadcast_if_small, semi_join_matched_keys
+from contrail.operators.joins import broadcast_if_small, semi_join_matched_stations
 from contrail.plans import cleaning
 from contrail.sources.tables import scan_parquet
 from contrail.streaming.ingest import (
@@ -88,7 +88,7 @@ def current_clean_weather(spark: SparkSession, run_dir: str, airports: DataFrame
     schema = T.StructType([f for f in _clean_weather_schema().fields])
     reports = read_batches(spark, f"{run_dir}/reports", schema).drop(BATCH)
     matches = cleaning.match_stations(cleaning.clean_airports(airports, flights), reports)
-    return semi_join_matched_keys(reports, "STATION", matches, "STATION") \
+    return semi_join_matched_stations(reports, "STATION", matches, "STATION") \
         .select(*cleaning.CLEAN_WEATHER_COLUMNS)
 
 
