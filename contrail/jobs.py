@@ -147,6 +147,11 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).stage_row_counts()
 
 
+def profile_joined_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile of the joined table, each written as a report; lists the reports."""
+    return _build(spark, folder).profile_joined_table()
+
+
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled, imputed model rows (written as 10 Parquet files)."""
     return _build(spark, folder).model_table()

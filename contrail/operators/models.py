@@ -134,12 +134,10 @@ def tune(train: DataFrame, classifier, grid: Mapping[str, Sequence], folds: int
     return cv.fit(train)
 
 
-def tuning_report(cv_model: CrossValidatorModel, grid: Mapping[str, Sequence],
-                  columns: Mapping[str, str]) -> list[tuple]:
+def tuning_report(cv_model: CrossValidatorModel, grid: Mapping[str, Sequence]) -> list[tuple]:
     """One tuple per grid point, in grid order: the grid values, metric and is-best flag.
 
-    ``columns`` maps a parameter name to its report column; values are reported
-    as given in ``grid`` (before any ``maxBins`` raise).
+    Values are reported as given in ``grid`` (before any ``maxBins`` raise).
     """
     names = list(grid)
     points = list(product(*[grid[n] for n in names]))

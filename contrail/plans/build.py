@@ -26,10 +26,14 @@ class FlightWeatherBuild:
     """Stages of the flight and weather build over one set of inputs."""
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str],
-                 stage_dir: str | None = None, bucket_seconds: int = 86_400):
+                 stage_dir: str | None = None, bucket_seconds: int = 86_400,
+                 shared_files: int = SHARED_TABLE_FILES):
         """``paths`` gives the location of each raw input: flights, weather, airports
-        and time_zones (a Parquet file or folder each)."""
+        and time_zones (a Parquet file or folder each).  ``bucket_seconds`` is the
+        time slice the as-of join sorts per station; ``shared_files`` the file count
+        of the joined and model tables."""
         self.spark = spark
+        self.shared_files = shared_files
         self.paths = dict(paths)
         self.stage_dir = stage_dir
         self.bucket_seconds = bucket_seconds
@@ -96,14 +100,14 @@ class FlightWeatherBuild:
         return self.stage(name, lambda: joined.flights_with_weather(
             self.clean_flights(), self.clean_airports(), self.match_stations(),
             self.clean_weather(), open_ended=open_ended, bucket_seconds=self.bucket_seconds),
-            n_files=SHARED_TABLE_FILES)
+            n_files=self.shared_files)
 
     def model_table(self) -> DataFrame:
         """Labelled, imputed model rows, fill values fitted on the whole joined table."""
         from contrail.plans import modeling
 
         return self.stage("model_table", lambda: modeling.model_table(
-            self.flights_with_weather()), n_files=SHARED_TABLE_FILES)
+            self.flights_with_weather()), n_files=self.shared_files)
 
     def split_tables(self, seed: int = 42) -> dict[str, DataFrame]:
         """The model table split into train, validation and test tables (10 files each).
@@ -118,7 +122,7 @@ class FlightWeatherBuild:
             self.model_table(), seed))
         return {name: self.stage(f"split_{name}",
                                  lambda n=name: assigned.where(f"SPLIT = '{n}'").drop("SPLIT"),
-                                 n_files=SHARED_TABLE_FILES)
+                                 n_files=self.shared_files)
                 for name in ("train", "validation", "test")}
 
     def stage_row_counts(self) -> DataFrame:
@@ -149,7 +153,7 @@ class FlightWeatherBuild:
             joined_rows = self.flights_with_weather()
             fit_rows = joined_rows.where(F.col("YEAR") != F.lit(modeling.TEST_YEAR))
             return modeling.model_table(joined_rows, fit_on=fit_rows)
-        return self.stage("holdout_model_table", make, n_files=SHARED_TABLE_FILES)
+        return self.stage("holdout_model_table", make, n_files=self.shared_files)
 
     def holdout_split_tables(self, seed: int = 42) -> dict[str, DataFrame]:
         """Training, validation and test tables of the held-out-fill model table."""
@@ -159,9 +163,53 @@ class FlightWeatherBuild:
             self.holdout_model_table(), seed))
         return {name: self.stage(f"holdout_{name}",
                                  lambda n=name: assigned.where(f"SPLIT = '{n}'").drop("SPLIT"),
-                                 n_files=SHARED_TABLE_FILES)
+                                 n_files=self.shared_files)
                 for name in ("train", "validation", "test")}
 
+    def profile_joined_table(self) -> DataFrame:
+        """Run every profile of the joined table, write each report, list what was written.
+
+        Returns one row per report: REPORT, ROWS (its row count) and PATH.
+        """
+        from pyspark.sql import functions as F
+
+        from contrail.plans import reports
+
+        joined_rows = self.flights_with_weather()
+        flights = self.clean_flights()
+        suite = {
+            "null_counts": lambda: reports.null_counts(joined_rows),
+            "measure_histograms": lambda: reports.measure_histograms(joined_rows),
+            "measure_correlations": lambda: reports.measure_correlations(joined_rows),
+            "imputation_values": lambda: reports.imputation_values(joined_rows),
+            "approx_measure_medians": lambda: reports.approx_measure_medians(joined_rows),
+            "carrier_delay_with_weather": lambda: reports.carrier_delay_with_weather(joined_rows),
+            "weather_coverage_by_origin": lambda: reports.weather_coverage_by_origin(joined_rows),
+            "delay_rate_by_weather_observation":
+                lambda: reports.delay_rate_by_weather_observation(joined_rows),
+            "delay_rate_by_visibility_band":
+                lambda: reports.delay_rate_by_visibility_band(joined_rows),
+            "labelled_count_by_year": lambda: reports.labelled_count_by_year(flights),
+            "class_balance": lambda: reports.class_balance(flights),
+            "delay_rate_by_carrier": lambda: reports.delay_rate_by_carrier(flights),
+            "delay_rate_by_weekday": lambda: reports.delay_rate_by_weekday(flights),
+            "delay_rate_by_month": lambda: reports.delay_rate_by_month(flights),
+            "delay_rate_by_time_block": lambda: reports.delay_rate_by_time_block(flights),
+            "delay_rate_by_scheduled_hour": lambda: reports.delay_rate_by_scheduled_hour(flights),
+            "departure_rate_by_origin": lambda: reports.departure_rate_by_origin(flights),
+            "arrival_rate_by_origin": lambda: reports.arrival_rate_by_origin(flights),
+        }
+        listed = []
+        for name, make in suite.items():
+            table = self.stage(f"profile/{name}", make, n_files=1)
+            where = f"{self.stage_dir}/profile/{name}" if self.stage_dir else None
+            listed.append(table.agg(F.count(F.lit(1)).alias("ROWS"))
+                          .select(F.lit(name).alias("REPORT"), "ROWS",
+                                  F.lit(where).cast("string").alias("PATH")))
+        from functools import reduce
+
+        return reduce(DataFrame.unionByName, listed)
+
 
 # DuckDB SQL of the stage row counts over the raw views.
 def _stage_row_counts_sql() -> str:

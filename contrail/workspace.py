@@ -1,8 +1,8 @@
 """Where a build keeps its stage tables, and how a stage is written and resumed.
 
 Stage tables live under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only when a session has none (a laptop or a test) do
-we make a local one.  A stage counts as finished when Spark's committer has
+``spark.checkpoint.dir``.  Only a local session (a laptop or a test) without one
+gets a local temporary folder; on a cluster the setting is required.  A stage counts as finished when Spark's committer has
 written its ``_SUCCESS`` marker, so a run that stops half way through a write
 recomputes that stage and nothing before it.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Bumped whenever a stage's definition changes, so old stage tables are not reused.
 STAGE_FORMAT = "3"
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="contrail-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -129,3 +129,40 @@ def test_null_counts_and_lower_median(spark):
     got = {r.COLUMN_NAME: (r.NULLS, r.ROWS) for r in null_counts(df).collect()}
     assert got == {"v": (0, 4), "d": (2, 4)}
     assert column_medians(df, ["v"]).first().v == 2
+
+
+def test_approx_medians_within_rank_error(spark):
+    from contrail import jobs
+
+    from .conftest import folder
+    from .helpers import duck
+
+    path = folder("sf0.01")
+    rows = jobs.approx_measure_medians(spark, path).collect()
+    con = duck(path)
+    from contrail.plans.joined import flights_with_weather_ctes
+
+    for r in rows:
+        if r.NON_NULL == 0:
+            assert r.APPROX_MEDIAN is None
+            continue
+        lo, hi = con.execute(
+            f"WITH {flights_with_weather_ctes()} SELECT "
+            f"count(*) FILTER (WHERE {r.MEASURE} < {r.APPROX_MEDIAN}) + 1, "
+            f"count(*) FILTER (WHERE {r.MEASURE} <= {r.APPROX_MEDIAN}) "
+            "FROM flights_with_weather").fetchone()
+        n = r.NON_NULL
+        # Some rank r in [lo, hi] held by this value is within 0.1 n of n / 2.
+        assert lo <= hi and min(abs(k - 0.5 * n) for k in (lo, hi, min(max(0.5 * n, lo), hi))) <= 0.1 * n
+
+
+def test_profile_suite_writes_every_report(spark):
+    from contrail import jobs
+
+    from .conftest import folder
+
+    rows = {r.REPORT: r for r in jobs.profile_joined_table(spark, folder("sf0.001")).collect()}
+    assert {"null_counts", "measure_histograms", "measure_correlations",
+            "delay_rate_by_carrier"} <= set(rows)
+    assert rows["measure_correlations"].ROWS == 225
+    assert all(r.PATH for r in rows.values())
