@@ -113,3 +113,17 @@ FROM freq GROUP BY COLUMN_NAME"""
 
 
 INDEX_CATEGORIES_SQL = _index_categories_sql()
+
+
+def _standardize_sql() -> str:
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in NUMERIC)
+    zs = ", ".join(
+        f"CASE WHEN m_{c} IS NULL THEN NULL WHEN s_{c} IS NULL OR s_{c} = 0 "
+        f"THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END "
+        f"ELSE (CAST({c} AS DOUBLE) - m_{c}) / s_{c} END AS Z_{c}" for c in NUMERIC)
+    return f"""WITH {MODEL_TABLE_CTES},
+stats AS (SELECT {stats} FROM model_table)
+SELECT FLIGHT_ID, {zs} FROM model_table, stats"""
+
+
+STANDARDIZE_MEASURES_SQL = _standardize_sql()
