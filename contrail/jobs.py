@@ -140,6 +140,7 @@ null_counts = _joined_report(reports.null_counts)
 measure_histograms = _joined_report(reports.measure_histograms)
 measure_correlations = _joined_report(reports.measure_correlations)
 delay_rate_by_visibility_band = _joined_report(reports.delay_rate_by_visibility_band)
+delay_rate_by_measure_decile = _joined_report(reports.delay_rate_by_measure_decile)
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,6 +177,41 @@ def delay_rate_by_visibility_band(joined: DataFrame) -> DataFrame:
                    {"DEP_DELAY_RATE": "DEP_DEL15"}, count_as="FLIGHTS")
 
 
+DECILE_MEASURES = ["WND_SPEED", "VIS_DISTANCE", "TMP_TEMP", "DEW_TEMP", "SLP_PRESSURE",
+                   "PRECIPITATION", "SNOW", "CLOUD_COVERAGE", "CLOUD_BASE_HEIGHT",
+                   "ALTIMETER_SET"]
+
+
+def delay_rate_by_measure_decile(joined: DataFrame) -> DataFrame:
+    """Departure delay rate per decile band of each integer weather measure at the cutoff.
+
+    The nine cut points of a measure are its exact lower quantiles at 0.1 ... 0.9
+    over legs with a reading; a reading v falls in band 1 + (number of cut points
+    below v), so equal readings share a band and a band may be empty.  One row
+    per (MEASURE, BAND) with legs: FLIGHTS, DEP_DELAY_RATE and the LO and HI
+    readings seen in the band.  The cut points (nine per measure) are one
+    aggregate pass and are broadcast as a table of one row per measure.
+    """
+    qs = [k / 10 for k in range(1, 10)]
+    cut_aggs = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{m}`)").alias(f"_{i}_{j}")
+                for i, m in enumerate(DECILE_MEASURES) for j, q in enumerate(qs)]
+    one = joined.agg(*cut_aggs)
+    cuts = one.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("MEASURE"),
+                 F.array(*[F.col(f"_{i}_{j}").cast("int") for j in range(len(qs))]).alias("_cuts"))
+        for i, m in enumerate(DECILE_MEASURES)])))
+    long = joined.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("MEASURE"), F.col(m).cast("int").alias("_v"),
+                 F.col("DEP_DEL15").alias("_flag")) for m in DECILE_MEASURES])))
+    banded = (long.where(F.col("_v").isNotNull())
+              .join(F.broadcast(cuts), "MEASURE")
+              .withColumn("BAND", (F.size(F.filter("_cuts", lambda c: c < F.col("_v"))) + 1)
+                          .cast("int")))
+    return banded.groupBy("MEASURE", "BAND").agg(
+        F.count(F.lit(1)).alias("FLIGHTS"), flag_rate("_flag").alias("DEP_DELAY_RATE"),
+        F.min("_v").alias("LO"), F.max("_v").alias("HI"))
+
+
 # ---- reports over weather stages --------------------------------------------------
 
 
@@ -577,3 +612,22 @@ def _visibility_sql() -> str:
 
 
 DELAY_RATE_BY_VISIBILITY_BAND_SQL = _visibility_sql()
+
+
+def _decile_sql() -> str:
+    long = "\n  UNION ALL\n  ".join(
+        f"SELECT '{m}' AS MEASURE, CAST({m} AS INTEGER) AS v, DEP_DEL15 AS flag "
+        f"FROM flights_with_weather WHERE {m} IS NOT NULL" for m in DECILE_MEASURES)
+    return _over_joined("").rstrip() + f""",
+long AS (
+  {long}),
+cuts AS (
+  SELECT MEASURE, quantile_disc(v, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS c
+  FROM long GROUP BY MEASURE)
+SELECT l.MEASURE, CAST(1 + len(list_filter(c.c, lambda x: x < l.v)) AS INTEGER) AS BAND,
+       count(*) AS FLIGHTS, {_rate('l.flag')} AS DEP_DELAY_RATE, min(l.v) AS LO, max(l.v) AS HI
+FROM long l JOIN cuts c USING (MEASURE)
+GROUP BY l.MEASURE, 1 + len(list_filter(c.c, lambda x: x < l.v))"""
+
+
+DELAY_RATE_BY_MEASURE_DECILE_SQL = _decile_sql()
