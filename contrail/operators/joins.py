@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import epoch_seconds
@@ -152,7 +152,8 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
 def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, left_time: str,
               right_time: str, tie_break: str, payload: Sequence[str],
-              open_ended: bool = False, bucket_seconds: int | None = 86_400) -> DataFrame:
+              open_ended: bool = False, bucket_seconds: int | None = 86_400,
+              bucket_rows: int | None = None) -> DataFrame:
     """Attach to each ``left`` row the latest ``right`` row of its key at or before its time.
 
     Among right rows with the same time the highest ``tie_break`` wins.  Unless
@@ -167,7 +168,9 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
     so its fields always come from a single right row.  With ``bucket_seconds``
     the sort runs per (key, time bucket) so one busy key is spread over many
     tasks; a small per-(key, bucket) table supplies each bucket with the last
-    right row before it and whether any right row follows it.
+    right row before it and whether any right row follows it.  ``bucket_rows``
+    instead sizes each key's time slices from its own row count (left and right
+    rows together), so a key holding a large share of the rows is cut finer.
     """
     lcols = left.columns
     usable = F.col(left_by).isNotNull() & F.col(left_time).isNotNull()
@@ -180,10 +183,17 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
              .withColumns({"_k": F.col(left_by), "_t": F.col(left_time), "_side": F.lit(1)}))
     unmatched = left.where(~usable)
 
-    if bucket_seconds:
+    if bucket_rows:
+        from contrail.operators.windows import bucket_widths, with_buckets
+
+        widths = bucket_widths([(reps, "_k", "_t"), (lefts, "_k", "_t")], bucket_rows)
+        reps = with_buckets(reps, "_k", "_t", widths)
+        lefts = with_buckets(lefts, "_k", "_t", widths)
+    elif bucket_seconds:
         size = F.lit(bucket_seconds)
         reps = reps.withColumn("_b", F.floor(epoch_seconds("_t") / size))
         lefts = lefts.withColumn("_b", F.floor(epoch_seconds("_t") / size))
+    if bucket_rows or bucket_seconds:
         # One row per (key, bucket): the bucket's last right row and latest right time,
         # or NULLs for buckets that only have left rows.
         per_bucket = (

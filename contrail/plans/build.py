@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import schemas, workspace
+from contrail.operators.windows import SLICE_ROWS
 from contrail.plans import cleaning, joined
 from contrail.sources.sinks import stage_table
 from contrail.sources.tables import scan_parquet
@@ -26,17 +27,17 @@ class FlightWeatherBuild:
     """Stages of the flight and weather build over one set of inputs."""
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str],
-                 stage_dir: str | None = None, bucket_seconds: int = 86_400,
+                 stage_dir: str | None = None, slice_rows: int = SLICE_ROWS,
                  shared_files: int = SHARED_TABLE_FILES):
         """``paths`` gives the location of each raw input: flights, weather, airports
-        and time_zones (a Parquet file or folder each).  ``bucket_seconds`` is the
-        time slice the as-of join sorts per station; ``shared_files`` the file count
-        of the joined and model tables."""
+        and time_zones (a Parquet file or folder each).  ``slice_rows`` is the size
+        of the per-station time slices the as-of join sorts; ``shared_files`` the
+        file count of the joined and model tables."""
         self.spark = spark
         self.shared_files = shared_files
         self.paths = dict(paths)
         self.stage_dir = stage_dir
-        self.bucket_seconds = bucket_seconds
+        self.slice_rows = slice_rows
         self._tables: dict[str, DataFrame] = {}
 
     @staticmethod
@@ -99,7 +100,7 @@ class FlightWeatherBuild:
         name = "flights_with_weather_open_ended" if open_ended else "flights_with_weather"
         return self.stage(name, lambda: joined.flights_with_weather(
             self.clean_flights(), self.clean_airports(), self.match_stations(),
-            self.clean_weather(), open_ended=open_ended, bucket_seconds=self.bucket_seconds),
+            self.clean_weather(), open_ended=open_ended, bucket_rows=self.slice_rows),
             n_files=self.shared_files)
 
     def model_table(self) -> DataFrame:

@@ -34,7 +34,7 @@ from contrail.operators.relational import (
     filter_name_suffix,
     filter_report_type,
 )
-from contrail.operators.windows import neighbour_value
+from contrail.operators.windows import SLICE_ROWS, neighbour_value
 
 AIRPORT_COLUMNS = [
     "AIRPORT", "AIRPORT_SEQ_ID", "AIRPORT_ID", "DISPLAY_AIRPORT_NAME",
@@ -116,11 +116,11 @@ LEG_ORDER = ["CRS_DEP_TIMESTAMP", "FLIGHT_ID"]
 def previous_leg(legs: DataFrame, value, out: str) -> DataFrame:
     """``value`` of the aircraft's previous flown leg; legs with no tail are one chain.
 
-    The chain is split by departure date so that a busy chain (the legs with no
-    tail number) is spread over many tasks.
+    Each chain is cut into time slices sized by its own leg count, so a busy
+    chain (the legs with no tail number) is spread over many tasks.
     """
     return neighbour_value(legs, "TAIL_NUM", LEG_ORDER, value, out, "previous",
-                           bucket=F.to_date("CRS_DEP_TIMESTAMP"))
+                           bucket_rows=SLICE_ROWS)
 
 
 def clean_flights(flights: DataFrame) -> DataFrame:

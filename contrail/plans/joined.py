@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import minute_timestamp, prediction_cutoff
 from contrail.operators.joins import asof_join, broadcast_if_small, join_dimension_roles
+from contrail.operators.windows import SLICE_ROWS
 from contrail.plans.cleaning import CLEAN_FLIGHT_COLUMNS, MEASURE_COLUMNS
 
 JOINED_COLUMNS = [
@@ -26,14 +27,15 @@ def report_time(reports: DataFrame) -> DataFrame:
 
 def flights_with_weather(flights: DataFrame, airports: DataFrame, matches: DataFrame,
                          reports: DataFrame, open_ended: bool = False,
-                         bucket_seconds: int = 86_400) -> DataFrame:
+                         bucket_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per clean flight with the origin's last report before the cutoff.
 
     ``flights`` is clean_flights, ``airports`` clean_airports, ``matches`` the
     airport-to-station table and ``reports`` clean_weather.  The airport side is a
     small dimension (one row per used airport), broadcast after a size check.
     The weather side is matched by ``asof_join`` on (station, local report
-    minute) against the cutoff, both local wall-clock values compared as stored.
+    minute) against the cutoff, both local wall-clock values compared as stored;
+    each station's series is sorted in time slices of about ``bucket_rows`` rows.
     """
     dim = broadcast_if_small(
         airports.select("AIRPORT", "LATITUDE", "LONGITUDE")
@@ -46,7 +48,7 @@ def flights_with_weather(flights: DataFrame, airports: DataFrame, matches: DataF
     timed = report_time(reports)
     joined = asof_join(placed, timed, "WEATHER_STATION", "STATION", "CUTOFF", "REPORT_TIME",
                        "OBS_ID", ["OBS_ID", "REPORT_TIME", *MEASURE_COLUMNS],
-                       open_ended=open_ended, bucket_seconds=bucket_seconds)
+                       open_ended=open_ended, bucket_rows=bucket_rows)
     return joined.select(*JOINED_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import MEASURES, epoch_seconds, minute_timestamp, status_columns
+from contrail.functions import MEASURES, minute_timestamp, status_columns
 from contrail.operators.joins import join_aggregates
 from contrail.operators.profile import (
     approx_median,
@@ -26,8 +26,8 @@ from contrail.operators.profile import (
     unpivot_row,
 )
 from contrail.operators.relational import distinct_rows, order_report
-from contrail.operators.windows import neighbour_value, validity_intervals
-from contrail.plans.cleaning import LEG_ORDER, flight_features
+from contrail.operators.windows import SLICE_ROWS, neighbour_value, validity_intervals
+from contrail.plans.cleaning import flight_features
 from contrail.plans.joined import JOINED_COLUMNS, matched_age_minutes
 
 # ---- reports over clean flights -------------------------------------------------
@@ -244,28 +244,27 @@ def timed_reports(clean: DataFrame) -> DataFrame:
             .where(F.col("REPORT_TIME").isNotNull()))
 
 
-def report_validity_intervals(clean: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def report_validity_intervals(clean: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each report's validity: from its minute until one second before the station's next."""
     timed = timed_reports(clean).select("OBS_ID", "STATION", "REPORT_TIME")
-    bucket = F.floor(epoch_seconds("REPORT_TIME") / F.lit(bucket_seconds))
-    return validity_intervals(timed, "STATION", "REPORT_TIME", "OBS_ID", bucket=bucket) \
+    return validity_intervals(timed, "STATION", "REPORT_TIME", "OBS_ID",
+                              bucket_rows=slice_rows) \
         .select("OBS_ID", "STATION", "REPORT_TIME", "START", "END")
 
 
-def station_report_gaps(clean: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def station_report_gaps(clean: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per station: distinct reports, first and last report, and the longest silence.
 
     The gap is taken between consecutive distinct report minutes, found with a
-    window split by day so a busy station is not one task.
+    window over per-station time slices so a busy station is not one task.
     """
     timed = timed_reports(clean)
     summary = timed.groupBy("STATION").agg(
         F.count_distinct("OBS_ID").alias("REPORTS"),
         F.min("REPORT_TIME").alias("FIRST_REPORT"), F.max("REPORT_TIME").alias("LAST_REPORT"))
     minutes = timed.select("STATION", "REPORT_TIME").distinct()
-    bucket = F.floor(epoch_seconds("REPORT_TIME") / F.lit(bucket_seconds))
     gaps = (neighbour_value(minutes, "STATION", ["REPORT_TIME"], F.col("REPORT_TIME"), "_prev",
-                            "previous", bucket)
+                            "previous", bucket_rows=slice_rows)
             .groupBy("STATION")
             .agg(F.max(F.timestamp_diff("MINUTE", F.col("_prev"), F.col("REPORT_TIME")))
                  .alias("MAX_GAP_MINUTES")))

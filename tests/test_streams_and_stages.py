@@ -87,3 +87,23 @@ def test_finished_stage_is_read_back_not_recomputed(spark, monkeypatch):
     again = FlightWeatherBuild(spark, FlightWeatherBuild.folder_paths(DATA), stage_dir)
     assert again.clean_airports().count() == n
     assert build_module.SHARED_TABLE_FILES == 10
+
+
+def test_clean_weather_stream_restarts(spark):
+    from contrail.plans.cleaning import CLEAN_WEATHER_SQL
+    from contrail.streaming.weather import clean_weather_stream, static_tables
+
+    airports, flights, zones = static_tables(spark, f"{DATA}/airports.parquet",
+                                             f"{DATA}/flights.parquet",
+                                             f"{DATA}/time_zones.parquet")
+
+    def job(spark, src, run, files_per_trigger):
+        return clean_weather_stream(spark, src, airports, flights, zones, run,
+                                    files_per_trigger=files_per_trigger)
+
+    got = _run_in_two_goes(spark, "weather", job).toPandas()
+    # Repeated deliveries are identical rows, so the batch result over distinct rows is
+    # what the stream must end with.
+    sql = CLEAN_WEATHER_SQL.replace("FROM weather WHERE", "FROM (SELECT DISTINCT * FROM weather) WHERE")
+    want = duck(DATA).execute(sql).fetchdf()
+    assert_same_rows(got, want, "clean_weather_stream")

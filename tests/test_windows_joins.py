@@ -32,9 +32,11 @@ def test_bucketed_neighbours_equal_plain_window(spark):
             plain = neighbour_value(df, "k", ["ts", "id"], F.col("v"), "out", direction)
             split = neighbour_value(df, "k", ["ts", "id"], F.col("v"), "out", direction,
                                     bucket=F.floor(epoch_seconds("ts") / F.lit(3600)))
+            sized = neighbour_value(df, "k", ["ts", "id"], F.col("v"), "out", direction,
+                                    bucket_rows=7)
             a = sorted(plain.select("id", "out").collect())
-            b = sorted(split.select("id", "out").collect())
-            assert a == b, (seed, direction)
+            assert a == sorted(split.select("id", "out").collect()), (seed, direction)
+            assert a == sorted(sized.select("id", "out").collect()), (seed, direction)
 
 
 def _brute_asof(lefts, rights, open_ended):
@@ -64,11 +66,11 @@ def test_asof_join_equals_brute_force(spark):
     R = spark.createDataFrame(rights, "rid long, rk string, rt timestamp_ntz")
     for open_ended in (False, True):
         want = _brute_asof(lefts, rights, open_ended)
-        for bucket in (None, 3600, 86_400):
+        for bucket, rows in ((None, None), (3600, None), (86_400, None), (None, 5), (None, 40)):
             got = asof_join(L, R, "lk", "rk", "lt", "rt", "rid", ["rid"], open_ended=open_ended,
-                            bucket_seconds=bucket).collect()
+                            bucket_seconds=bucket, bucket_rows=rows).collect()
             assert len(got) == len(lefts)
-            assert {r.lid: r.rid for r in got} == want, (open_ended, bucket)
+            assert {r.lid: r.rid for r in got} == want, (open_ended, bucket, rows)
 
 
 def test_nearest_join_equals_brute_force(spark):
