@@ -110,7 +110,14 @@ def bucket_widths(frames: Sequence[tuple[DataFrame, str, str]], target_rows: int
     stats = both.groupBy("_wk").agg(F.count(F.lit(1)).alias("_n"),
                                     (F.max("_s") - F.min("_s") + 1).alias("_span"))
     width = F.ceil(F.coalesce(F.col("_span"), F.lit(1)) * F.lit(target_rows) / F.col("_n"))
-    return stats.select("_wk", F.greatest(F.lit(min_seconds), width).cast("long").alias("_width"))
+    widths = stats.select("_wk", F.greatest(F.lit(min_seconds), width).cast("long").alias("_width"))
+    # Written once to the checkpoint folder: the size check and the join then read it
+    # instead of each recomputing it from the full tables.
+    widths.persist()
+    try:
+        return widths.checkpoint(eager=True)
+    finally:
+        widths.unpersist()
 
 
 def with_buckets(df: DataFrame, key: str, ts: str, widths: DataFrame, out: str = "_b"

@@ -94,3 +94,11 @@ def test_train_and_evaluate_counts_follow_the_data(spark):
     for r in rows.values():
         assert r.TP + r.TN + r.FP + r.FN == r.TOTAL == test.count()
         assert r.TP + r.FN == positives
+
+
+@pytest.mark.parametrize("name", ["random_forest", "score_flights"])
+def test_forests_beat_chance_on_the_held_out_year(spark, name):
+    from contrail.operators.evaluation import area_under_roc
+
+    scored = getattr(jobs, name)(spark, folder("sf0.01"))
+    assert area_under_roc(scored, "LABEL", "PROBABILITY").first().AUC_ROC > 0.5
