@@ -141,27 +141,39 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Pairwise deletion: each pair uses the rows where both values are known.  R is
     NULL with fewer than two such rows or when either side is constant over them.
-    Each row is unpivoted into one (A, B, x, y) row per unordered pair and the
+    Each row is unpivoted into one (pair, x, y) row per unordered pair and the
     co-moments are aggregated per pair; the partial aggregates are computed in
     the same stage as the unpivot, so the shuffle carries one small row per pair
     and task.  ``regr_sxx`` and friends update co-moments incrementally, which
     stays accurate for large, offset values where raw sums of squares would not.
+    Each unordered pair is aggregated once and written out in both orders.
     """
     cols = list(cols)
-    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
-    long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("A"), F.lit(b).alias("B"),
-                 F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
-        for a, b in pairs])))
-    mom = long.groupBy("A", "B").agg(
+    names = F.array(*[F.lit(c) for c in cols])
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    # One row per (input row, pair): the pair's positions come from two constant
+    # arrays, which keeps the generated code small.
+    values = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
+    firsts = F.array(*[F.lit(i) for i, _ in pairs])
+    seconds = F.array(*[F.lit(j) for _, j in pairs])
+    long = (values.select("_v", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("_p"))
+            .select(F.element_at(firsts, F.col("_p")).alias("_a"),
+                    F.element_at(seconds, F.col("_p")).alias("_b"), "_v")
+            .select("_a", "_b", F.element_at("_v", F.col("_a") + 1).alias("_x"),
+                    F.element_at("_v", F.col("_b") + 1).alias("_y")))
+    mom = long.groupBy("_a", "_b").agg(
         F.regr_count("_y", "_x").alias("_n"), F.regr_sxy("_y", "_x").alias("_sxy"),
         F.regr_sxx("_y", "_x").alias("_sxx"), F.regr_syy("_y", "_x").alias("_syy"))
     n, sxy, sxx, syy = F.col("_n"), F.col("_sxy"), F.col("_sxx"), F.col("_syy")
     # Rounding can push |r| a hair past 1; clamp (least/greatest would skip a NULL r).
     raw = sxy / F.sqrt(sxx * syy)
     r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    r = F.when(F.col("A") == F.col("B"), F.when((n >= 2) & (sxx > 0), F.lit(1.0))).otherwise(r)
-    one_way = mom.select("A", "B", r.alias("R"), n.cast("long").alias("PAIRS"))
-    return one_way.unionByName(
-        one_way.where(F.col("A") != F.col("B"))
-        .select(F.col("B").alias("A"), F.col("A").alias("B"), "R", "PAIRS"))
+    r = F.when(F.col("_a") == F.col("_b"), F.when((n >= 2) & (sxx > 0), F.lit(1.0))).otherwise(r)
+    a_name, b_name = F.element_at(names, F.col("_a") + 1), F.element_at(names, F.col("_b") + 1)
+    both_ways = F.when(F.col("_a") == F.col("_b"),
+                       F.array(F.struct(a_name.alias("A"), b_name.alias("B")))) \
+        .otherwise(F.array(F.struct(a_name.alias("A"), b_name.alias("B")),
+                           F.struct(b_name.alias("A"), a_name.alias("B"))))
+    return (mom.select(F.explode(both_ways).alias("_ab"), r.alias("R"),
+                       n.cast("long").alias("PAIRS"))
+            .select(F.col("_ab.A").alias("A"), F.col("_ab.B").alias("B"), "R", "PAIRS"))
