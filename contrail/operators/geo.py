@@ -58,3 +58,18 @@ def assign_timezone(points: DataFrame, zones: DataFrame, lat: str = "LATITUDE",
               .groupBy("_y", "_x").agg(F.min("_zone").alias(out)))
     return (pts.join(inside, ["_y", "_x"], "left")
             .select(F.col("_y").alias(lat), F.col("_x").alias(lon), F.col(out)))
+
+
+def check_zone_ids(zones: DataFrame, zone_id: str = "zone_id") -> None:
+    """Raise if the zone table names a zone the JVM's time-zone database does not know.
+
+    Converting a time into an unknown zone fails inside a running job; checking
+    the distinct ids of the (small) zone table first gives a clear error instead.
+    """
+    spark = zones.sparkSession
+    known = set(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    ids = [r[0] for r in zones.select(zone_id).where(F.col(zone_id).isNotNull())
+           .distinct().collect()]
+    unknown = sorted(z for z in ids if z not in known)
+    if unknown:
+        raise ValueError(f"unknown time zone ids in the zone table: {unknown[:10]}")

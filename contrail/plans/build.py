@@ -89,8 +89,13 @@ class FlightWeatherBuild:
             self.clean_airports(), self.reduce_weather()))
 
     def station_zones(self) -> DataFrame:
-        return self.stage("station_zones", lambda: cleaning.station_zones(
-            self.reduce_weather(), self.raw("time_zones")))
+        def make():
+            from contrail.operators.geo import check_zone_ids
+
+            zones = self.raw("time_zones")
+            check_zone_ids(zones)
+            return cleaning.station_zones(self.reduce_weather(), zones)
+        return self.stage("station_zones", make)
 
     def clean_weather(self) -> DataFrame:
         return self.stage("clean_weather", lambda: cleaning.clean_weather(

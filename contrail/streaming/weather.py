@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.functions import MEASURES, decode_columns, time_parts, trim_code, utc_to_local
-from contrail.operators.geo import assign_timezone
+from contrail.operators.geo import assign_timezone, check_zone_ids
 from contrail.operators.joins import broadcast_if_small, semi_join_matched_stations
 from contrail.plans import cleaning
 from contrail.sources.tables import scan_parquet
@@ -70,6 +70,7 @@ def clean_weather_stream(spark: SparkSession, weather_path: str, airports: DataF
     so a station that stops being nearest drops out and earlier rows of a new
     nearest station come in.
     """
+    check_zone_ids(zones)
     stream = cleaning.reduce_weather(read_stream(spark, weather_path, schemas.WEATHER,
                                                  files_per_trigger))
     query = write_batches(stream.dropDuplicates(["OBS_ID"]), f"{run_dir}/reports",

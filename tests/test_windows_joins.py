@@ -108,3 +108,16 @@ def test_zones_nested_shared_edge_and_outside(spark):
     assert got[(15.0, 5.0)] is None           # outside every polygon
     assert got[(5.0, 10.0)] in ("Z/b", "Z/c")  # on the shared edge: one zone, never two
     assert len(got) == 4
+
+
+def test_unknown_zone_ids_are_refused(spark):
+    import pytest
+
+    from contrail.operators.geo import check_zone_ids
+
+    # Made-up zone table with one id no time-zone database has.
+    zones = spark.createDataFrame([("America/Chicago", []), ("Mars/Olympus", [])],
+                                  "zone_id string, ring array<struct<lon: double, lat: double>>")
+    with pytest.raises(ValueError, match="Mars/Olympus"):
+        check_zone_ids(zones)
+    check_zone_ids(zones.where("zone_id = 'America/Chicago'"))
