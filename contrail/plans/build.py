@@ -17,7 +17,7 @@ from contrail import schemas, workspace
 from contrail.operators.windows import SLICE_ROWS
 from contrail.plans import cleaning, joined
 from contrail.sources.sinks import stage_table
-from contrail.sources.tables import scan_parquet
+from contrail.sources.tables import scan_csv, scan_parquet
 
 # Files written for the tables other teams read (the joined and model tables).
 SHARED_TABLE_FILES = 10
@@ -30,7 +30,8 @@ class FlightWeatherBuild:
                  stage_dir: str | None = None, slice_rows: int = SLICE_ROWS,
                  shared_files: int = SHARED_TABLE_FILES):
         """``paths`` gives the location of each raw input: flights, weather, airports
-        and time_zones (a Parquet file or folder each).  ``slice_rows`` is the size
+        and time_zones (a Parquet file or folder each; flat tables may also be CSV
+        files with a header, named ``*.csv``).  ``slice_rows`` is the size
         of the per-station time slices the as-of join sorts; ``shared_files`` the
         file count of the joined and model tables."""
         self.spark = spark
@@ -57,8 +58,11 @@ class FlightWeatherBuild:
         return cls(spark, cls.folder_paths(folder), stage_dir)
 
     def raw(self, name: str) -> DataFrame:
-        """A raw input read with its declared schema."""
-        return scan_parquet(self.spark, self.paths[name], schemas.RAW[name])
+        """A raw input read with its declared schema (Parquet, or CSV with a header)."""
+        path = self.paths[name]
+        if path.lower().endswith(".csv"):
+            return scan_csv(self.spark, path, schema=schemas.RAW[name])
+        return scan_parquet(self.spark, path, schemas.RAW[name])
 
     def stage(self, name: str, make: Callable[[], DataFrame], n_files: int | None = None
               ) -> DataFrame:

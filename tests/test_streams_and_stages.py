@@ -107,3 +107,15 @@ def test_clean_weather_stream_restarts(spark):
     sql = CLEAN_WEATHER_SQL.replace("FROM weather WHERE", "FROM (SELECT DISTINCT * FROM weather) WHERE")
     want = duck(DATA).execute(sql).fetchdf()
     assert_same_rows(got, want, "clean_weather_stream")
+
+
+def test_airports_read_from_csv_give_the_same_clean_airports(spark):
+    import pandas as pd
+
+    out = tempfile.mkdtemp(prefix="contrail-csv-")
+    csv_path = os.path.join(out, "airports.csv")
+    pd.read_parquet(f"{DATA}/airports.parquet").to_csv(csv_path, index=False)
+    paths = FlightWeatherBuild.folder_paths(DATA)
+    from_parquet = FlightWeatherBuild(spark, paths).clean_airports().toPandas()
+    from_csv = FlightWeatherBuild(spark, {**paths, "airports": csv_path}).clean_airports().toPandas()
+    assert_same_rows(from_csv, from_parquet, "clean_airports from csv")
