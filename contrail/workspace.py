@@ -15,7 +15,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Bumped whenever a stage's definition changes, so old stage tables are not reused.
-STAGE_FORMAT = "3"
+STAGE_FORMAT = "4"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
