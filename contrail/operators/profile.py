@@ -112,9 +112,12 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     as a table of one row per column (a bound set by the column list).
     """
     cols = list(cols)
-    longs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(c).cast("double").alias("_v"))
-        for c in cols]))).where(F.col("_v").isNotNull())
+    # One row per (input row, column), indexing a value array: small generated code.
+    names = F.array(*[F.lit(c) for c in cols])
+    longs = (df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_vals"))
+             .select(F.posexplode("_vals").alias("_i", "_v"))
+             .where(F.col("_v").isNotNull())
+             .select(F.element_at(names, F.col("_i") + 1).alias("COLUMN_NAME"), "_v"))
     stats = longs.groupBy("COLUMN_NAME").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     binned = (longs.join(F.broadcast(stats), "COLUMN_NAME")
