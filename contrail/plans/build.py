@@ -28,13 +28,18 @@ class FlightWeatherBuild:
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str],
                  stage_dir: str | None = None, slice_rows: int = SLICE_ROWS,
-                 shared_files: int = SHARED_TABLE_FILES):
+                 shared_files: int = SHARED_TABLE_FILES,
+                 decoded_reports: DataFrame | None = None):
         """``paths`` gives the location of each raw input: flights, weather, airports
         and time_zones (a Parquet file or folder each; flat tables may also be CSV
         files with a header, named ``*.csv``).  ``slice_rows`` is the size
         of the per-station time slices the as-of join sorts; ``shared_files`` the
-        file count of the joined and model tables."""
+        file count of the joined and model tables.  ``decoded_reports``, when given,
+        holds the US routine reports already decoded and localised (the columns of
+        clean weather, for every station); the build then only selects the matched
+        stations' rows from it instead of decoding the weather table."""
         self.spark = spark
+        self.decoded_reports = decoded_reports
         self.shared_files = shared_files
         self.paths = dict(paths)
         self.stage_dir = stage_dir
@@ -88,9 +93,14 @@ class FlightWeatherBuild:
     def reduce_weather(self) -> DataFrame:
         return self.stage("reduce_weather", lambda: cleaning.reduce_weather(self.raw("weather")))
 
+    def _report_positions(self) -> DataFrame:
+        if self.decoded_reports is not None:
+            return self.decoded_reports
+        return self.reduce_weather()
+
     def match_stations(self) -> DataFrame:
         return self.stage("match_stations", lambda: cleaning.match_stations(
-            self.clean_airports(), self.reduce_weather()))
+            self.clean_airports(), self._report_positions()))
 
     def station_zones(self) -> DataFrame:
         def make():
@@ -102,6 +112,12 @@ class FlightWeatherBuild:
         return self.stage("station_zones", make)
 
     def clean_weather(self) -> DataFrame:
+        if self.decoded_reports is not None:
+            from contrail.operators.joins import semi_join_matched_stations
+
+            return self.stage("clean_weather", lambda: semi_join_matched_stations(
+                self.decoded_reports, "STATION", self.match_stations(), "STATION")
+                .select(*cleaning.CLEAN_WEATHER_COLUMNS))
         return self.stage("clean_weather", lambda: cleaning.clean_weather(
             self.reduce_weather(), self.match_stations(), self.station_zones()))
 

@@ -69,22 +69,35 @@ def flights_with_weather_stream(spark: SparkSession, flights_path: str, weather_
                                 files_per_trigger: int | None = None) -> DataFrame:
     """The point-in-time join over flights and weather that arrive as streams.
 
-    Both streams are ingested once per key (FLIGHT_ID, OBS_ID) into tables with
-    exactly-once file sinks.  The joined table is then rebuilt from what has
-    arrived into a folder named after the ingested files, so every flight
-    reflects the latest reports, including late ones, and an unchanged input
-    reuses the finished build.
+    Flights are ingested once per FLIGHT_ID with an exactly-once file sink.  Each
+    US routine report is decoded, given its zone and local time once, in the
+    micro-batch that brings it (as in the clean-weather stream).  The joined table
+    is then rebuilt from what has arrived into a folder named after the ingested
+    files: station matching, the previous-leg flags and the as-of join run again,
+    the per-report decoding does not.  Every flight so reflects the latest reports,
+    late ones included, and an unchanged input reuses the finished build.
     """
+    from contrail.sources.tables import scan_parquet
+    from contrail.streaming.ingest import BATCH, read_batches, write_batches
+    from contrail.streaming.weather import _clean_weather_schema, localise_batch
+    from contrail.operators.geo import check_zone_ids
+    from contrail.plans import cleaning
+
+    zones = scan_parquet(spark, zones_path, schemas.TIME_ZONES)
+    check_zone_ids(zones)
     flights = ingest_once(spark, flights_path, schemas.FLIGHTS, "FLIGHT_ID",
                           f"{run_dir}/flights", files_per_trigger)
-    weather = ingest_once(spark, weather_path, schemas.WEATHER, "OBS_ID",
-                          f"{run_dir}/weather", files_per_trigger)
-    files = sorted(spark.read.parquet(flights).inputFiles()) + \
-        sorted(spark.read.parquet(weather).inputFiles())
+    reports = cleaning.reduce_weather(read_stream(spark, weather_path, schemas.WEATHER,
+                                                  files_per_trigger))
+    run_to_end(write_batches(reports.dropDuplicates(["OBS_ID"]), f"{run_dir}/weather/reports",
+                             f"{run_dir}/weather/checkpoint", prepare=localise_batch(zones)))
+    decoded = read_batches(spark, f"{run_dir}/weather/reports", _clean_weather_schema())
+    files = sorted(spark.read.parquet(flights).inputFiles()) + sorted(decoded.inputFiles())
     version = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
-    build = FlightWeatherBuild(spark, {"flights": flights, "weather": weather,
+    build = FlightWeatherBuild(spark, {"flights": flights, "weather": weather_path,
                                        "airports": airports_path, "time_zones": zones_path},
-                               stage_dir=f"{run_dir}/joined-{version}")
+                               stage_dir=f"{run_dir}/joined-{version}",
+                               decoded_reports=decoded.drop(BATCH))
     return build.flights_with_weather()
 
 

@@ -119,3 +119,26 @@ def test_airports_read_from_csv_give_the_same_clean_airports(spark):
     from_parquet = FlightWeatherBuild(spark, paths).clean_airports().toPandas()
     from_csv = FlightWeatherBuild(spark, {**paths, "airports": csv_path}).clean_airports().toPandas()
     assert_same_rows(from_csv, from_parquet, "clean_airports from csv")
+
+
+def test_streamed_join_restarts_and_revises(spark):
+    from contrail.streaming.flights import (
+        STREAM_FLIGHTS_WITH_WEATHER_SQL,
+        flights_with_weather_stream,
+    )
+
+    f_src, f_names = _chunks("flights", 3)
+    w_src, w_names = _chunks("weather", 3)
+    hold = tempfile.mkdtemp(prefix="contrail-held-")
+    later = f_names[1:] + w_names[1:]
+    for n in later:
+        os.rename(n, os.path.join(hold, os.path.basename(n) + ("-f" if n in f_names else "-w")))
+    run = tempfile.mkdtemp(prefix="contrail-run-")
+    args = (f"{DATA}/airports.parquet", f"{DATA}/time_zones.parquet", run)
+    first = flights_with_weather_stream(spark, f_src, w_src, *args, files_per_trigger=1).count()
+    for n in later:
+        os.rename(os.path.join(hold, os.path.basename(n) + ("-f" if n in f_names else "-w")), n)
+    got = flights_with_weather_stream(spark, f_src, w_src, *args, files_per_trigger=1).toPandas()
+    want = duck(DATA).execute(STREAM_FLIGHTS_WITH_WEATHER_SQL).fetchdf()
+    assert 0 < first < len(got)
+    assert_same_rows(got, want, "flights_with_weather_stream")
