@@ -170,7 +170,8 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
     tasks; a small per-(key, bucket) table supplies each bucket with the last
     right row before it and whether any right row follows it.  ``bucket_rows``
     instead sizes each key's time slices from its own row count (left and right
-    rows together), so a key holding a large share of the rows is cut finer.
+    rows together), so a key holding a large share of the rows is cut finer;
+    when no key has more rows than that, each key is sorted whole.
     """
     lcols = left.columns
     usable = F.col(left_by).isNotNull() & F.col(left_time).isNotNull()
@@ -184,11 +185,14 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
     unmatched = left.where(~usable)
 
     if bucket_rows:
-        from contrail.operators.windows import bucket_widths, with_buckets
+        from contrail.operators.windows import bucket_widths, needs_slices, with_buckets
 
         widths = bucket_widths([(reps, "_k", "_t"), (lefts, "_k", "_t")], bucket_rows)
-        reps = with_buckets(reps, "_k", "_t", widths)
-        lefts = with_buckets(lefts, "_k", "_t", widths)
+        if needs_slices(widths, bucket_rows):
+            reps = with_buckets(reps, "_k", "_t", widths)
+            lefts = with_buckets(lefts, "_k", "_t", widths)
+        else:
+            bucket_rows = bucket_seconds = None   # every key fits one piece
     elif bucket_seconds:
         size = F.lit(bucket_seconds)
         reps = reps.withColumn("_b", F.floor(epoch_seconds("_t") / size))

@@ -36,17 +36,22 @@ def neighbour_value(df: DataFrame, key: str, order: Sequence[str], value: Column
     it only changes how the work is split, never the result.  Alternatively
     ``bucket_rows`` cuts each key's series into time slices of about that many
     rows, by the first ``order`` column (a timestamp), so a busy key gets narrow
-    slices (see ``bucket_widths``).
+    slices (see ``bucket_widths``); when no key has more rows than that, the
+    plain per-key window is used.
     """
     if direction not in ("previous", "next"):
         raise ValueError(f"unknown direction {direction!r}")
     pick = F.lag if direction == "previous" else F.lead
+    widths = None
+    if bucket is None and bucket_rows is not None:
+        widths = bucket_widths([(df, key, order[0])], bucket_rows)
+        if not needs_slices(widths, bucket_rows):
+            widths, bucket_rows = None, None   # every key fits one piece
     if bucket is None and bucket_rows is None:
         w = Window.partitionBy(key).orderBy(*_order_cols(order))
         return df.withColumn(out, pick(value, 1).over(w))
 
-    if bucket_rows is not None:
-        widths = bucket_widths([(df, key, order[0])], bucket_rows)
+    if widths is not None:
         rows = with_buckets(df, key, order[0], widths)
     else:
         rows = df.withColumn("_b", bucket)
@@ -97,8 +102,8 @@ def bucket_widths(frames: Sequence[tuple[DataFrame, str, str]], target_rows: int
     ``frames`` lists (table, key column, time column) whose rows are cut by the
     same slices.  A key's width is its time span times ``target_rows`` over its
     row count, at least ``min_seconds``: a busy key gets narrow slices, a quiet
-    one a single slice.  Returns (``_wk``, ``_width``), one row per key (a NULL key
-    included); a small table, one row per key.
+    one a single slice.  Returns (``_wk``, ``_width``, ``_n``), one row per key (a
+    NULL key included) with its row count; a small table, one row per key.
     """
     from contrail.functions import epoch_seconds
 
@@ -110,7 +115,8 @@ def bucket_widths(frames: Sequence[tuple[DataFrame, str, str]], target_rows: int
     stats = both.groupBy("_wk").agg(F.count(F.lit(1)).alias("_n"),
                                     (F.max("_s") - F.min("_s") + 1).alias("_span"))
     width = F.ceil(F.coalesce(F.col("_span"), F.lit(1)) * F.lit(target_rows) / F.col("_n"))
-    widths = stats.select("_wk", F.greatest(F.lit(min_seconds), width).cast("long").alias("_width"))
+    widths = stats.select("_wk", F.greatest(F.lit(min_seconds), width).cast("long").alias("_width"),
+                          "_n")
     # Written once to the checkpoint folder: the size check and the join then read it
     # instead of each recomputing it from the full tables.
     widths.persist()
@@ -132,4 +138,10 @@ def with_buckets(df: DataFrame, key: str, ts: str, widths: DataFrame, out: str =
 
     joined = df.join(broadcast_if_small(widths), F.col(key).eqNullSafe(F.col("_wk")), "left")
     return (joined.withColumn(out, F.floor(epoch_seconds(ts) / F.col("_width")))
-            .drop("_wk", "_width"))
+            .drop("_wk", "_width", "_n"))
+
+
+def needs_slices(widths: DataFrame, target_rows: int) -> bool:
+    """True when some key has more than ``target_rows`` rows (one number comes back)."""
+    largest = widths.agg(F.max("_n")).first()[0]
+    return largest is not None and largest > target_rows
