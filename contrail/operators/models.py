@@ -93,17 +93,20 @@ def classifier_pipeline(categorical: Sequence[str], numeric: Sequence[str], clas
 
 
 def decision_tree(max_depth: int = 10, max_bins: int = 32, seed: int = 42, **params):
+    """A decision tree over ``features``/``label``; ``max_bins`` must cover every category."""
     return DecisionTreeClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, maxDepth=max_depth,
                                   maxBins=max_bins, seed=seed, **params)
 
 
 def random_forest(max_bins: int = 800, seed: int = 42, **params):
+    """A random forest over ``features``/``label`` (Spark's defaults for the rest)."""
     return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, maxBins=max_bins,
                                   seed=seed, **params)
 
 
 def gradient_boosted_trees(max_iter: int = 50, max_depth: int = 10, max_bins: int = 800,
                            seed: int = 42, **params):
+    """Boosted trees with logistic loss over ``features``/``label``."""
     return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, lossType="logistic",
                          maxIter=max_iter, maxDepth=max_depth, maxBins=max_bins, seed=seed,
                          **params)

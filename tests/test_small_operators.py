@@ -116,3 +116,18 @@ def test_asof_join_equals_intervals_plus_interval_join(spark):
     got = {r.FID: r.OBS_ID for r in
            asof_join(L, R, "WS", "STATION", "CUT", "T", "OBS_ID", ["OBS_ID"]).collect()}
     assert got == want and len(direct.collect()) == len(flights)
+
+
+def test_command_line_runs_a_job(spark):
+    import pandas as pd
+
+    from contrail.__main__ import job_names, main
+
+    from .conftest import folder
+
+    assert {"clean_flights", "flights_with_weather", "train_and_evaluate"} <= set(job_names())
+    out = tempfile.mkdtemp(prefix="contrail-cli-")
+    main(["delay_rate_by_carrier", folder("sf0.001"), "--out", f"{out}/rates"])
+    written = pd.read_parquet(f"{out}/rates")
+    assert list(written.columns) == ["OP_UNIQUE_CARRIER", "DEP_DELAY_RATE", "ARR_DELAY_RATE"]
+    assert len(written) > 0
