@@ -87,6 +87,7 @@ delay_rate_by_origin_and_hour = _flights_report(reports.delay_rate_by_origin_and
 delay_rate_by_carrier_and_year = _flights_report(reports.delay_rate_by_carrier_and_year)
 delay_rate_by_previous_leg = _flights_report(reports.delay_rate_by_previous_leg)
 delay_rate_by_distance_group = _flights_report(reports.delay_rate_by_distance_group)
+delay_rate_by_route = _flights_report(reports.delay_rate_by_route)
 
 
 def delay_cause_minutes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:

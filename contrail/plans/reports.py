@@ -142,6 +142,13 @@ def delay_rate_by_distance_group(flights: DataFrame) -> DataFrame:
                    count_as="FLIGHTS")
 
 
+def delay_rate_by_route(flights: DataFrame) -> DataFrame:
+    """Legs and both delay rates per (ORIGIN, DEST) route, to find the routes that run late."""
+    return rate_by(flights, ["ORIGIN", "DEST"],
+                   {"DEP_DELAY_RATE": "DEP_DEL15", "ARR_DELAY_RATE": "ARR_DEL15"},
+                   count_as="FLIGHTS")
+
+
 DELAY_CAUSES = ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY",
                 "LATE_AIRCRAFT_DELAY"]
 
@@ -630,3 +637,7 @@ GROUP BY l.MEASURE, 1 + len(list_filter(c.c, lambda x: x < l.v))"""
 
 
 DELAY_RATE_BY_MEASURE_DECILE_SQL = _decile_sql()
+
+DELAY_RATE_BY_ROUTE_SQL = _over_flights(
+    f"SELECT ORIGIN, DEST, count(*) AS FLIGHTS, {_rate('DEP_DEL15')} AS DEP_DELAY_RATE, "
+    f"{_rate('ARR_DEL15')} AS ARR_DELAY_RATE FROM clean_flights GROUP BY ORIGIN, DEST")
