@@ -88,6 +88,7 @@ delay_rate_by_carrier_and_year = _flights_report(reports.delay_rate_by_carrier_a
 delay_rate_by_previous_leg = _flights_report(reports.delay_rate_by_previous_leg)
 delay_rate_by_distance_group = _flights_report(reports.delay_rate_by_distance_group)
 delay_rate_by_route = _flights_report(reports.delay_rate_by_route)
+late_arrival_runs = _flights_report(reports.late_arrival_runs)
 
 
 def delay_cause_minutes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,6 +149,34 @@ def delay_rate_by_route(flights: DataFrame) -> DataFrame:
                    count_as="FLIGHTS")
 
 
+def late_arrival_runs(flights: DataFrame) -> DataFrame:
+    """Per aircraft and day: legs, late arrivals and the longest run of consecutive late legs.
+
+    Legs are taken in scheduled order (then leg id); a run is broken by any leg
+    that was not 15+ minutes late (an unknown outcome included).  Legs without a
+    tail number are left out: they are not one aircraft.  Each window covers one
+    aircraft-day, a few legs.
+    """
+    from pyspark.sql import Window
+
+    legs = flights.where(F.col("TAIL_NUM").isNotNull())
+    late = (F.coalesce(F.col("ARR_DEL15") == F.lit("1.0"), F.lit(False))).cast("int")
+    w = (Window.partitionBy("TAIL_NUM", "FL_DATE")
+         .orderBy(F.col("CRS_DEP_TIMESTAMP").asc_nulls_first(), "FLIGHT_ID")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = legs.select("TAIL_NUM", "FL_DATE", late.alias("_late"),
+                         F.sum(1 - late).over(w).alias("_run"))
+    runs = (marked.where("_late = 1").groupBy("TAIL_NUM", "FL_DATE", "_run")
+            .agg(F.count(F.lit(1)).alias("_len")))
+    per_day = marked.groupBy("TAIL_NUM", "FL_DATE").agg(
+        F.count(F.lit(1)).alias("LEGS"), F.sum("_late").cast("long").alias("LATE_ARRIVALS"))
+    longest = runs.groupBy("TAIL_NUM", "FL_DATE").agg(F.max("_len").alias("LONGEST_LATE_RUN"))
+    return (per_day.join(longest, ["TAIL_NUM", "FL_DATE"], "left")
+            .select("TAIL_NUM", "FL_DATE", "LEGS", "LATE_ARRIVALS",
+                    F.coalesce(F.col("LONGEST_LATE_RUN"), F.lit(0)).cast("long")
+                    .alias("LONGEST_LATE_RUN")))
+
+
 DELAY_CAUSES = ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY",
                 "LATE_AIRCRAFT_DELAY"]
 
@@ -641,3 +669,17 @@ DELAY_RATE_BY_MEASURE_DECILE_SQL = _decile_sql()
 DELAY_RATE_BY_ROUTE_SQL = _over_flights(
     f"SELECT ORIGIN, DEST, count(*) AS FLIGHTS, {_rate('DEP_DEL15')} AS DEP_DELAY_RATE, "
     f"{_rate('ARR_DEL15')} AS ARR_DELAY_RATE FROM clean_flights GROUP BY ORIGIN, DEST")
+
+LATE_ARRIVAL_RUNS_SQL = _over_flights("""SELECT TAIL_NUM, FL_DATE, count(*) AS LEGS,
+       CAST(sum(late) AS BIGINT) AS LATE_ARRIVALS,
+       CAST(coalesce(max(run_len), 0) AS BIGINT) AS LONGEST_LATE_RUN
+FROM (
+  SELECT m.*, CASE WHEN late = 1 THEN count(*) OVER (PARTITION BY TAIL_NUM, FL_DATE, run, late)
+              END AS run_len
+  FROM (SELECT TAIL_NUM, FL_DATE,
+               CASE WHEN ARR_DEL15 = '1.0' THEN 1 ELSE 0 END AS late,
+               sum(CASE WHEN ARR_DEL15 = '1.0' THEN 0 ELSE 1 END) OVER (
+                 PARTITION BY TAIL_NUM, FL_DATE ORDER BY CRS_DEP_TIMESTAMP NULLS FIRST, FLIGHT_ID
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+        FROM clean_flights WHERE TAIL_NUM IS NOT NULL) m)
+GROUP BY TAIL_NUM, FL_DATE""")
