@@ -89,6 +89,7 @@ delay_rate_by_previous_leg = _flights_report(reports.delay_rate_by_previous_leg)
 delay_rate_by_distance_group = _flights_report(reports.delay_rate_by_distance_group)
 delay_rate_by_route = _flights_report(reports.delay_rate_by_route)
 late_arrival_runs = _flights_report(reports.late_arrival_runs)
+delay_rate_by_origin_congestion = _flights_report(reports.delay_rate_by_origin_congestion)
 
 
 def delay_cause_minutes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,6 +177,26 @@ def late_arrival_runs(flights: DataFrame) -> DataFrame:
                     .alias("LONGEST_LATE_RUN")))
 
 
+# Bands of legs scheduled to leave the same airport in the same hour: lower bound, label.
+CONGESTION_BANDS = [(1, "1-4"), (5, "5-9"), (10, "10-19"), (20, "20+")]
+
+
+def delay_rate_by_origin_congestion(flights: DataFrame) -> DataFrame:
+    """Legs and departure delay rate by how many legs leave the same origin in the same
+    scheduled hour of the same day (bands 1-4, 5-9, 10-19, 20+), to test whether busy
+    hours run late.  The hourly counts are one grouped aggregate, per (airport, day, hour),
+    joined back on those keys; a NULL hour is its own group."""
+    keys = ["ORIGIN", "FL_DATE", "CRS_DEP_TIME_HOUR"]
+    hourly = flights.groupBy(*keys).agg(F.count(F.lit(1)).alias("_busy"))
+    band = F.lit(None).cast("string")
+    for lower, label in CONGESTION_BANDS:
+        band = F.when(F.col("_busy") >= F.lit(lower), F.lit(label)).otherwise(band)
+    legs = flights.alias("f").join(
+        hourly.alias("h"), [F.col(f"f.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys])
+    return rate_by(legs.select(band.alias("CONGESTION_BAND"), F.col("f.DEP_DEL15")),
+                   ["CONGESTION_BAND"], {"DEP_DELAY_RATE": "DEP_DEL15"}, count_as="FLIGHTS")
+
+
 DELAY_CAUSES = ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY",
                 "LATE_AIRCRAFT_DELAY"]
 
@@ -683,3 +703,15 @@ FROM (
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
         FROM clean_flights WHERE TAIL_NUM IS NOT NULL) m)
 GROUP BY TAIL_NUM, FL_DATE""")
+
+def _congestion_sql() -> str:
+    cases = " ".join(f"WHEN busy >= {lower} THEN '{label}'"
+                     for lower, label in reversed(CONGESTION_BANDS))
+    return _over_flights(f"""SELECT CASE {cases} END AS CONGESTION_BAND, count(*) AS FLIGHTS,
+       {_rate('DEP_DEL15')} AS DEP_DELAY_RATE
+FROM (SELECT DEP_DEL15, count(*) OVER (PARTITION BY ORIGIN, FL_DATE, CRS_DEP_TIME_HOUR) AS busy
+      FROM clean_flights)
+GROUP BY CASE {cases} END""")
+
+
+DELAY_RATE_BY_ORIGIN_CONGESTION_SQL = _congestion_sql()
