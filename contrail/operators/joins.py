@@ -32,6 +32,9 @@ def _saved(df: DataFrame) -> DataFrame:
 
     Held in memory while it is written, so the checkpoint does not compute it twice.
     """
+    from contrail.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)  # a shared folder is named, or a local one is made
     df.persist()
     try:
         return df.checkpoint(eager=True)

@@ -21,6 +21,8 @@ STAGE_FORMAT = "4"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stage tables and stream checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
