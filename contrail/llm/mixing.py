@@ -122,28 +122,28 @@ def shard_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     """
     entry = F.struct("source", F.col("blocks").alias("n"))
     nodes = quotas.where("blocks > 0").agg(F.array_sort(F.collect_list(entry)).alias("held")).select(
-        F.lit(0).cast("bigint").alias("shard"), "held")
-    empty = F.expr("CAST(array() AS array<bigint>)")
-    for level in range(levels):
-        total = F.aggregate("held", F.lit(0).cast("bigint"), lambda a, x: a + x["n"])
-
-        def deal(state: Column, x: Column, level: int = level) -> Column:
-            key = F.xxhash64(F.lit(SEED), F.lit(level), F.col("shard"), x["source"])
-            uniform = F.shiftrightunsigned(key, 11) / float(1 << 53)
-            left = _draw_left(state["total"], x["n"], state["slots"], uniform)
-            return F.struct((state["total"] - x["n"]).alias("total"), (state["slots"] - left).alias("slots"),
-                            F.concat(state["left"], F.array(left)).alias("left"))
-
-        start = F.struct(total.alias("total"), F.floor(total / 2).alias("slots"), empty.alias("left"))
+        F.lit(1).cast("bigint").alias("node"), "held")
+    node = F.col("node")  # numbered from 1 at the root, as in a heap; seeds the node's draws
+
+    def deal(state: Column, x: Column) -> Column:
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), node, x["source"]), 11) / float(1 << 53)
+        left = _draw_left(state["total"], x["n"], state["slots"], uniform)
+        return F.struct((state["total"] - x["n"]).alias("total"), (state["slots"] - left).alias("slots"),
+                        F.concat(state["left"], F.array(left)).alias("left"))
+
+    def child(side: int) -> Column:
+        own = F.zip_with("held", "left", lambda x, n: F.struct(
+            x["source"].alias("source"), (n if side == 0 else x["n"] - n).alias("n")))
+        return F.struct((node * 2 + side).alias("node"), F.filter(own, lambda x: x["n"] > 0).alias("held"))
+
+    total = F.aggregate("held", F.lit(0).cast("bigint"), lambda a, x: a + x["n"])
+    none = F.expr("CAST(array() AS array<bigint>)")
+    start = F.struct(total.alias("total"), F.floor(total / 2).alias("slots"), none.alias("left"))
+    for _ in range(levels):
         split = nodes.withColumn("left", F.aggregate("held", start, deal)["left"])
-
-        def child(side: int) -> Column:
-            own = F.zip_with("held", "left", lambda x, n: F.struct(
-                x["source"].alias("source"), (n if side == 0 else x["n"] - n).alias("n")))
-            return F.struct((F.col("shard") * 2 + side).alias("shard"), F.filter(own, lambda x: x["n"] > 0).alias("held"))
-
-        nodes = split.select(F.explode(F.array(child(0), child(1))).alias("node")).select("node.*")
-    return nodes.select("shard", F.explode("held").alias("x")).select("x.source", "shard", F.col("x.n").alias("quota"))
+        nodes = split.select(F.explode(F.array(child(0), child(1))).alias("child")).select("child.*")
+    return nodes.select(node - (1 << levels), F.explode("held").alias("x")).toDF("shard", "x").select(
+        "x.source", "shard", F.col("x.n").alias("quota"))
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
