@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import exact_dedup, language_id, line_rules, mixing, packing, secret_scan, token_counts
+from contrail.llm import exact_dedup, language_id, line_rules, mixing, packing, secret_scan, simhash, token_counts
 
 VOCABULARY = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
@@ -68,3 +68,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources to their target weights takes."""
     return mixing.mixed_words(_documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group of near copies it belongs to."""
+    groups = simhash.near_duplicates(_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

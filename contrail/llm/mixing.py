@@ -25,7 +25,7 @@ SEED = 20_240_501
 # A prime beyond any number of blocks it permutes; products stay within 63 bits.
 STRIDE = 2_654_435_761
 # Documents ranked together when a source is laid end to end.
-BUCKET_DOCS = 100_000
+BUCKET_DOCS = 2_000
 
 SOURCE_TARGETS_SQL = r"""
 WITH RECURSIVE sizes AS (
