@@ -12,10 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import exact_dedup, language_id, line_rules, mixing, packing, secret_scan, simhash, token_counts
+from contrail.llm import (
+    exact_dedup,
+    language_id,
+    line_rules,
+    mixing,
+    packing,
+    pseudonyms,
+    repeated_passages,
+    secret_scan,
+    simhash,
+    token_counts,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+# Session setting with the secret key of the pseudonyms.
+KEY_SETTING = "contrail.pseudonym.key"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +87,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document and the group of near copies it belongs to."""
     groups = simhash.near_duplicates(_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    return pseudonyms.pseudonymise(_documents(spark, folder), spark.conf.get(KEY_SETTING, "contrail"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once passages that occur earlier are removed."""
+    left = repeated_passages.remove_repeated_passages(_documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

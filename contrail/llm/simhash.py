@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
+from contrail.llm.groups import whole_groups
 from contrail.workspace import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -131,23 +132,6 @@ def link_group(homes: np.ndarray, visitors: np.ndarray, distance: int) -> list[t
     return stars
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Sorted batches of integer columns as matrices that never cut a group (equal first two columns)."""
-    held: list[np.ndarray] = []  # the last group so far; the next batch may go on with it
-    for batch in filter(len, batches):
-        rows = np.stack([c.cast(pa.int64()).to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
-        if held and not np.array_equal(held[0][0, :2], rows[0, :2]):
-            yield np.concatenate(held)
-            held = []
-        others = np.flatnonzero(np.any(rows[:, :2] != rows[-1, :2], axis=1))
-        if len(others):
-            yield np.concatenate([*held, rows[:others[-1] + 1]])
-            held, rows = [], rows[others[-1] + 1:]
-        held.append(rows)
-    if held:
-        yield np.concatenate(held)
-
-
 def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links u, v that connect all distinct ``prints(fingerprint)`` within ``distance`` bits.
 
@@ -172,10 +156,11 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
                 v = np.repeat(np.array([c for _, c in out], np.uint64), [len(members) for members, _ in out])
                 yield pa.record_batch([pa.array(u.view(np.int64)), pa.array(v.view(np.int64))], ["u", "v"])
 
-        for rows in _whole_groups(batches):
-            yield from links(rows)
+        for table in whole_groups(batches, 2):
+            yield from links(np.stack([c.to_numpy() for c in table.columns], axis=1))
 
     rows = anchored(prints).select("anchor", "part", "fingerprint", F.col("home").cast("int").alias("home"))
+    # Integers of both widths end up in one matrix of 64 bits.
     return (rows.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
             .mapInArrow(link, "u bigint, v bigint"))
 
