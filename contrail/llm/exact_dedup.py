@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.workspace import checkpoint_root
+
 # Groups of tasks whose copies of one text are merged before all meet.
 SALTS = 32
 
@@ -61,14 +63,19 @@ def duplicate_texts(docs: DataFrame) -> DataFrame:
 
 def drop_duplicate_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, in the same columns; of repeated rows one stays."""
+    checkpoint_root(docs.sparkSession)
     copies = (duplicate_texts(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
               .agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
-              .select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_digest"), "kept", "times"))
+              .select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_digest"), "kept", "times")
+              .checkpoint())
     digest = F.sha2(normalised(docs["text"]), 256)
     same = (docs["doc_id"] == F.col("copy_id")) & (digest == F.col("copy_digest"))
     # Most documents have no copy, so only those to drop are looked up.
     single = docs.join(copies.where("NOT kept OR times > 1"), same, "left_anti")
-    repeated = docs.join(copies.where("kept AND times > 1"), same, "left_semi")
+    twice = copies.where("kept AND times > 1")
+    if twice.isEmpty():  # no row repeats both id and text
+        return single
+    repeated = docs.join(twice, same, "left_semi")
     extra = "digest"
     while extra in docs.columns:
         extra += "_"

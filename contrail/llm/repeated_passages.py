@@ -29,6 +29,7 @@ CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _PLACE = np.uint64((1 << 21) - 1)  # the low bits of a hash that make room for a place in a chunk
 REMOVED, OPEN = 0, 1
+NO_ID = -(1 << 63)
 
 
 @functools.lru_cache(1)
@@ -179,7 +180,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     result; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    # A key that cannot be NULL keeps both joins below on one and the same shuffle of the texts.
+    key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
+    rows = docs.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     cut = rows.mapInArrow(_cut, "group bigint, digest bigint, doc_id bigint, start bigint, n bigint, settled boolean")
     settled = (cut.repartition("group").sortWithinPartitions("group", "digest", "settled", "doc_id", "start")
                .mapInArrow(_settle, "kind bigint, group bigint, doc_id bigint, start bigint, n bigint").checkpoint())
@@ -192,5 +195,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                .mapInArrow(_factors, "doc_id bigint, start bigint, n bigint"))
     runs = (settled.where(F.col("kind") == REMOVED).select("doc_id", "start", "n").unionAll(factors)
             .groupBy(F.col("doc_id").alias("d")).agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    return by_id.join(runs, F.col("doc_id") == F.col("d"), "left").select("doc_id", "data", "runs").mapInArrow(
+    cleaned = by_id.join(runs, F.col("doc_id") == F.col("d"), "left").select("doc_id", "data", "runs").mapInArrow(
         _clean, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
