@@ -16,7 +16,7 @@ from itertools import pairwise
 from tokenizers import Tokenizer
 
 # Entries a worker keeps per vocabulary; when full, the cache starts afresh.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 200_000
 _BMP_END = 0x10000
 _ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 # One character of each class that no other rule of the piece pattern mentions.
