@@ -111,7 +111,12 @@ def standardize(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
 
 
 def pca_fit(df: DataFrame, cols: Sequence[str], k: int):
-    """Fit Spark ML's PCA on the assembled columns; returns (assembler, model)."""
+    """Fit Spark ML's PCA on the assembled columns; returns (assembler, model).
+
+    A missing value counts as 0, the mean of a centred column, so that every row
+    stays and a column without values is a constant one.
+    """
+    df = df.fillna(0.0, list(cols))
     assembler = VectorAssembler(inputCols=list(cols), outputCol="_features", handleInvalid="skip")
     model = PCA(k=k, inputCol="_features", outputCol="_pc").fit(assembler.transform(df))
     return assembler, model
@@ -125,7 +130,7 @@ def pca_project(df: DataFrame, cols: Sequence[str], k: int, keep: Sequence[str]
     multiplies by the component matrix without subtracting the mean.
     """
     assembler, model = pca_fit(df, cols, k)
-    return model.transform(assembler.transform(df)).select(
+    return model.transform(assembler.transform(df.fillna(0.0, list(cols)))).select(
         *keep, vector_to_array("_pc").alias(out))
 
 

@@ -57,10 +57,14 @@ class FlightWeatherBuild:
         """A build over ``<folder>/{flights,weather,airports,time_zones}.parquet``.
 
         Stages go to a folder under the session's checkpoint folder, named from
-        the input folder, so repeated calls reuse finished stages.
+        the input folder and the state of its files: repeated calls reuse finished
+        stages until an input is added to or replaced.
         """
-        stage_dir = workspace.run_folder(spark, "build", folder) if staged else None
-        return cls(spark, cls.folder_paths(folder), stage_dir)
+        paths, stage_dir = cls.folder_paths(folder), None
+        if staged:
+            state = workspace.input_state(spark, *paths.values())
+            stage_dir = workspace.run_folder(spark, "build", folder, state)
+        return cls(spark, paths, stage_dir)
 
     def raw(self, name: str) -> DataFrame:
         """A raw input read with its declared schema (Parquet, or CSV with a header)."""

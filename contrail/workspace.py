@@ -13,6 +13,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Bumped whenever a stage's definition changes, so old stage tables are not reused.
 STAGE_FORMAT = "4"
@@ -41,15 +42,28 @@ def run_folder(spark: SparkSession, kind: str, *inputs: str) -> str:
     """A folder for one build, named from its kind, the input locations and the run name.
 
     The same inputs map to the same folder, which is what lets a stopped run pick
-    up from its last finished stage.  Set ``contrail.run`` on the session to a
-    new value (a date, a release) to build from scratch, for example after the
-    inputs changed in place.
+    up from its last finished stage.  Pass ``input_state`` among the inputs to start
+    afresh whenever their files change.  Set ``contrail.run`` on the session to a
+    new value (a date, a release) to build from scratch at any time.
     """
     run = spark.conf.get(RUN_SETTING, "") or ""
     key = hashlib.sha1("|".join((STAGE_FORMAT, kind, run) + inputs).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/contrail/{kind}-{key}"
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files under ``paths``: their locations, sizes and times of change.
+
+    Spark lists the files and adds up one hash per file; no file is opened.
+    """
+    found = [p for p in paths if path_exists(spark, p)]
+    if not found:
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(found)
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return "/".join(map(str, files.agg(F.count("*"), total).first()))
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
