@@ -21,6 +21,8 @@ TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 4096
 SHARD_WORDS = 10_000_000
+# Parts a shard is written in, so that later jobs read it with several tasks.
+SHARD_PARTS = 8
 SEED = 20_240_501
 # A prime beyond any number of blocks it permutes; products stay within 63 bits.
 STRIDE = 2_654_435_761
@@ -257,7 +259,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     A document taken whole keeps its text; where a block ends inside one, each
     part holds its own words.  ``n_chars``, where there is such a column, is set to the new
-    length.  Rows come shard by shard, each shard's blocks in random order.
+    length.  Rows come by parts of shards, each part's blocks in random order.
     """
     sizes = measured_documents(docs)
     mix = draw_mix(sizes, measured_sources(sizes)).select(F.struct("*").alias("mix"))
@@ -275,5 +277,5 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     out = joined.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (out.repartition(part["shard"]).sortWithinPartitions(part["shard"], part["place"], part["doc_id"])
+    return (out.repartition(part["shard"], F.pmod(part["place"], F.lit(SHARD_PARTS))).sortWithinPartitions(part["shard"], part["place"], part["doc_id"])
             .select(*(F.col(f"`{c}`") for c in docs.columns)))
