@@ -29,27 +29,6 @@ STRIDE = 2_654_435_761
 # Documents ranked together when a source is laid end to end.
 BUCKET_DOCS = 2_000
 
-SOURCE_TARGETS_SQL = r"""
-WITH RECURSIVE sizes AS (
-    SELECT source, sum(len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+'))) AS source_size
-    FROM documents GROUP BY source
-), s AS (
-    SELECT *, CASE (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 WHEN 0 THEN 3 WHEN 1 THEN 1 ELSE 2 END AS weight
-    FROM sizes
-), step AS (
-    SELECT 0 AS n, source, source_size, weight, FALSE AS full FROM s
-    UNION ALL
-    SELECT n + 1, source, source_size, weight, full OR
-           (1.5 * sum(source_size) OVER () - coalesce(sum(2 * source_size) FILTER (full) OVER (), 0))
-           * weight / sum(weight) FILTER (NOT full) OVER () > 2 * source_size
-    FROM step WHERE n < (SELECT count(*) FROM s)
-)
-SELECT source, source_size, CASE WHEN full THEN 2.0 * source_size ELSE
-       (1.5 * sum(source_size) OVER () - coalesce(sum(2 * source_size) FILTER (full) OVER (), 0))
-       * weight / sum(weight) FILTER (NOT full) OVER () END AS target
-FROM step WHERE n = (SELECT count(*) FROM s)
-"""
-
 
 def word_count(text: Column) -> Column:
     """Words of a text, separated by ASCII white space; NULL has none."""
