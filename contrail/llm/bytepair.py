@@ -49,14 +49,13 @@ class Pieces:
     """
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+        self._path = path
+        spec = self.read_spec()
         pre = spec["pre_tokenizer"]
         if spec["normalizer"] or pre["type"] != "ByteLevel" or pre["add_prefix_space"]:
             raise ValueError(f"{path} is not a plain byte-level vocabulary")
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError(f"{path} has added tokens that take in their surroundings")
-        self.spec = spec
         self._cut = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
@@ -71,6 +70,11 @@ class Pieces:
             f"|[{space}]+(?![^{space}])|[{space}]+")
         self._class_of = functools.lru_cache(None)(self._class_of)
 
+    def read_spec(self) -> dict:
+        """The vocabulary file's content; read anew each time, as only set-up needs it."""
+        with open(self._path, encoding="utf-8") as f:
+            return json.load(f)
+
     def _class_of(self, char: str) -> str:
         for kind, before in (("letter", "a"), ("digit", "1"), ("other", "!")):
             if len(self._cut(before + char)) == 1:
@@ -159,4 +163,4 @@ def pieces(path: str) -> Pieces:
 @functools.lru_cache(4)
 def merge_counts(path: str) -> MergeCounts:
     """The piece counts of a vocabulary file, shared by all tasks of a process."""
-    return MergeCounts(pieces(path).spec)
+    return MergeCounts(pieces(path).read_spec())

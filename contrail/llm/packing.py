@@ -24,7 +24,8 @@ END_ID = 0
 # Remainders packed together; bounds a task's memory at any partition size.
 POOL = 8192
 ID_BYTES = 4
-ROWS_PER_BATCH = 4096
+# Rows handed back to Spark at a time; a full window's ids take 4 kB, and a batch is held three times over.
+ROWS_PER_BATCH = 512
 
 
 class PieceIds(dict):
@@ -35,7 +36,7 @@ class PieceIds(dict):
         byte = _byte_letters()
         special = set(cut.special)
         ranks = {bytes(map(byte.__getitem__, token)): i
-                 for token, i in cut.spec["model"]["vocab"].items() if token not in special}
+                 for token, i in cut.read_spec()["model"]["vocab"].items() if token not in special}
         # The splitting is done before, so the encoder takes each piece whole.
         self._encode = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
