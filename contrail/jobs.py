@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cleaning, reports
+from contrail.plans import cleaning, reports, schedules
 from contrail.plans.build import FlightWeatherBuild
 
 
@@ -91,6 +91,19 @@ delay_rate_by_route = _flights_report(reports.delay_rate_by_route)
 late_arrival_runs = _flights_report(reports.late_arrival_runs)
 delay_rate_by_origin_congestion = _flights_report(reports.delay_rate_by_origin_congestion)
 
+delay_rate_by_aircraft_rotation_position = _flights_report(schedules.delay_rate_by_aircraft_rotation_position)
+
+
+def delay_rate_by_scheduled_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Flown legs and both delay rates by scheduled flight time in whole hours."""
+    return schedules.delay_rate_by_scheduled_duration(_build(spark, folder).raw("flights"))
+
+
+def scheduled_times_in_utc(spark: SparkSession, folder: str) -> DataFrame:
+    """Each leg's scheduled departure and arrival in UTC, and its local arrival."""
+    build = _build(spark, folder)
+    return schedules.scheduled_times_in_utc(build.raw("flights"), build.clean_airports(), build.raw("time_zones"))
+
 
 def delay_cause_minutes_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier: late arrivals and the mean minutes of each recorded delay cause."""
@@ -161,6 +174,13 @@ def model_table(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).model_table()
 
 
+def summarize_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Role, distinct values and gaps of every model column."""
+    from contrail.plans.modeling import summarize_model_inputs as summary
+
+    return summary(_build(spark, folder).model_table())
+
+
 def split_model_table(spark: SparkSession, folder: str) -> DataFrame:
     """FLIGHT_ID, YEAR and SPLIT of every model row; each split is also written as a table."""
     from functools import reduce
@@ -261,6 +281,13 @@ def area_under_pr(spark: SparkSession, folder: str) -> DataFrame:
     return pr(baseline_origin_hour_score(spark, folder), "LABEL", "SCORE")
 
 
+def error_rates_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and false alarms of the historical-rate score at every threshold."""
+    from contrail.operators.evaluation import error_rates_by_threshold as by_threshold
+
+    return by_threshold(baseline_origin_hour_score(spark, folder))
+
+
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows scored by one decision tree on all 23 model inputs."""
     return _model_run(spark, folder).decision_tree_scores()

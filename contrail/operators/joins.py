@@ -27,7 +27,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder and read from there.
 
     Held in memory while it is written, so the checkpoint does not compute it twice.
@@ -105,7 +105,7 @@ def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
            .select(F.col(right_id).alias("_rid"), F.col(lat).alias("_rlat"),
                    F.col(lon).alias("_rlon"))
            .distinct())
-    pts = _saved(pts)
+    pts = saved(pts)
     todo = (left.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
             .select(F.col(left_id).alias("_lid"), F.col(lat).alias("_llat"),
                     F.col(lon).alias("_llon")))
@@ -128,7 +128,7 @@ def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                               F.struct(d2, "_rid", "_rlat", "_rlon")).alias("_best")))
         if i < len(levels) - 1:
             best = best.where(F.col("_best._d2") < F.lit(s * s))
-        best = _saved(best.select("_lid", F.col("_best._rid").alias(right_id),
+        best = saved(best.select("_lid", F.col("_best._rid").alias(right_id),
                                   F.sqrt(F.col("_best._d2")).alias(distance)))
         settled.append(best)
         todo = todo.join(best.select("_lid"), "_lid", "left_anti")

@@ -119,9 +119,9 @@ def bucket_widths(frames: Sequence[tuple[DataFrame, str, str]], target_rows: int
                           "_n")
     # Written once to the checkpoint folder: the size check and the join then read it
     # instead of each recomputing it from the full tables.
-    from contrail.operators.joins import _saved
+    from contrail.operators.joins import saved
 
-    return _saved(widths)
+    return saved(widths)
 
 
 def with_buckets(df: DataFrame, key: str, ts: str, widths: DataFrame, out: str = "_b"

@@ -70,7 +70,8 @@ class FlightWeatherBuild:
         """A raw input read with its declared schema (Parquet, or CSV with a header)."""
         path = self.paths[name]
         if path.lower().endswith(".csv"):
-            return scan_csv(self.spark, path, schema=schemas.RAW[name])
+            # Airport names may hold line breaks; the table is small.
+            return scan_csv(self.spark, path, schema=schemas.RAW[name], multi_line=name == "airports")
         return scan_parquet(self.spark, path, schemas.RAW[name])
 
     def stage(self, name: str, make: Callable[[], DataFrame], n_files: int | None = None

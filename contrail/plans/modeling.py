@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.relational import select_by_type
 from contrail.plans.reports import IMPUTE_MEAN, IMPUTE_MEDIAN, imputation_values
 
 LABEL = "DEP_DEL15"
@@ -53,6 +54,24 @@ def model_table(joined: DataFrame, fit_on: DataFrame | None = None) -> DataFrame
         *[F.col(c).cast("int").alias(c) for c in NUMERIC[1:]])
 
 
+def summarize_model_inputs(rows: DataFrame) -> DataFrame:
+    """Each model column's role by its type, its number of distinct values and its gaps.
+
+    Values are counted per (column, value) first, so a common value is one small row
+    per task; the exact distinct count follows from those.
+    """
+    columns = [c for c in rows.columns if c != "FLIGHT_ID"]
+    text = set(select_by_type(rows, "categorical"))
+    roles = {c: "label" if c == LABEL else "categorical" if c in text else "numeric" for c in columns}
+    long = rows.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("COLUMN_NAME"), F.lit(roles[c]).alias("ROLE"), F.col(c).cast("string").alias("_v"))
+        for c in columns])))
+    values = long.groupBy("COLUMN_NAME", "ROLE", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    missing = F.sum(F.when(F.col("_v").isNull(), F.col("_n")).otherwise(0))
+    return values.groupBy("COLUMN_NAME", "ROLE").agg(
+        F.count("_v").alias("DISTINCT_VALUES"), missing.alias("MISSING"))
+
+
 def split_column(year: Column, seed: int = 42, validation: float = 0.2) -> Column:
     """``'test'`` for the held-out year, else ``'validation'`` with probability ``validation``.
 
@@ -127,3 +146,13 @@ SELECT FLIGHT_ID, {zs} FROM model_table, stats"""
 
 
 STANDARDIZE_MEASURES_SQL = _standardize_sql()
+
+
+def _inputs_sql() -> str:
+    roles = {LABEL: "label"} | dict.fromkeys(CATEGORICAL, "categorical") | dict.fromkeys(NUMERIC, "numeric")
+    return f"WITH {MODEL_TABLE_CTES}\n" + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS COLUMN_NAME, '{role}' AS ROLE, count(DISTINCT {c}) AS DISTINCT_VALUES, "
+        f"count(*) - count({c}) AS MISSING FROM model_table" for c, role in roles.items())
+
+
+SUMMARIZE_MODEL_INPUTS_SQL = _inputs_sql()

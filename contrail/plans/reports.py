@@ -184,17 +184,16 @@ CONGESTION_BANDS = [(1, "1-4"), (5, "5-9"), (10, "10-19"), (20, "20+")]
 def delay_rate_by_origin_congestion(flights: DataFrame) -> DataFrame:
     """Legs and departure delay rate by how many legs leave the same origin in the same
     scheduled hour of the same day (bands 1-4, 5-9, 10-19, 20+), to test whether busy
-    hours run late.  The hourly counts are one grouped aggregate, per (airport, day, hour),
-    joined back on those keys; a NULL hour is its own group."""
-    keys = ["ORIGIN", "FL_DATE", "CRS_DEP_TIME_HOUR"]
-    hourly = flights.groupBy(*keys).agg(F.count(F.lit(1)).alias("_busy"))
+    hours run late.  Legs, known flags and delays are added up per (airport, day, hour) and
+    those sums per band, so no leg is read twice; a NULL hour is its own group."""
+    late = F.col("DEP_DEL15").cast("double")
+    hourly = flights.groupBy("ORIGIN", "FL_DATE", "CRS_DEP_TIME_HOUR").agg(
+        F.count(F.lit(1)).alias("_busy"), F.count(late).alias("_known"), F.sum(late).alias("_late"))
     band = F.lit(None).cast("string")
     for lower, label in CONGESTION_BANDS:
         band = F.when(F.col("_busy") >= F.lit(lower), F.lit(label)).otherwise(band)
-    legs = flights.alias("f").join(
-        hourly.alias("h"), [F.col(f"f.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys])
-    return rate_by(legs.select(band.alias("CONGESTION_BAND"), F.col("f.DEP_DEL15")),
-                   ["CONGESTION_BAND"], {"DEP_DELAY_RATE": "DEP_DEL15"}, count_as="FLIGHTS")
+    return hourly.groupBy(band.alias("CONGESTION_BAND")).agg(
+        F.sum("_busy").alias("FLIGHTS"), F.try_divide(F.sum("_late"), F.sum("_known")).alias("DEP_DELAY_RATE"))
 
 
 DELAY_CAUSES = ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY",

@@ -27,6 +27,15 @@ def sink_parquet_files(df: DataFrame, path: str, n_files: int) -> None:
     df.repartition(n_files).write.mode("overwrite").parquet(path)
 
 
+def sink_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as comma-separated text with a header line, in the form ``scan_csv`` reads.
+
+    NULL is an empty field and empty text a quoted one; spaces are kept.
+    """
+    (df.write.option("header", True).option("escape", '"').option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def stage_table(df: DataFrame, path: str, n_files: int | None = None) -> DataFrame:
     """Write ``df`` as a stage and continue from the written copy.
 

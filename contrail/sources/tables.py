@@ -23,14 +23,21 @@ def scan_parquet(spark: SparkSession, path: str | Sequence[str],
     return reader.parquet(*paths)
 
 
+# Stands for a field with nothing between its separators while text is parsed; a quoted
+# empty field is empty text.
+_NO_FIELD = "\ue000no field\ue000"
+
+
 def scan_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
-             schema: T.StructType | None = None) -> DataFrame:
-    """Read delimited text with a header row.
+             schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Read delimited text with a header row; quotation marks inside text are doubled.
 
     Give ``schema`` in production: without it Spark runs an extra job over the
-    data to infer types.
+    data to infer types.  ``multi_line`` allows line breaks inside quoted text, but
+    then each file is read by one task, so keep it for small tables.
     """
-    reader = spark.read.option("header", header).option("sep", sep)
+    reader = (spark.read.option("header", header).option("sep", sep).option("escape", '"')
+              .option("nullValue", _NO_FIELD).option("emptyValue", "").option("multiLine", multi_line))
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
