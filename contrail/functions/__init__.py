@@ -8,8 +8,6 @@ from contrail.functions.packed import (
     MEASURES,
     MeasureSpec,
     decode_columns,
-    decode_measure,
-    measure_status,
     mask_reading,
     packed_token,
     read_int,
@@ -34,12 +32,10 @@ __all__ = [
     "block_hour",
     "composite_key",
     "decode_columns",
-    "decode_measure",
     "epoch_seconds",
     "hhmm_hour",
     "hhmm_timestamp",
     "mask_reading",
-    "measure_status",
     "minute_timestamp",
     "minutes_to_hours",
     "packed_token",

@@ -1,8 +1,7 @@
 """Packed weather fields: comma-separated value and quality tokens in one string.
 
-One measure is one ``MeasureSpec``.  ``decode_measure`` gives one measure as a
-column expression; ``decode_columns`` decodes a whole table in a few staged
-projections of splits, token lookups, masks and safe casts, with no Python in
+One measure is one ``MeasureSpec``.  ``decode_columns`` decodes a whole table in a
+few staged projections of splits, token lookups, masks and safe casts, with no Python in
 the row path.
 """
 
@@ -85,39 +84,6 @@ def mask_reading(value: Column, quality: Column | None, sentinels: tuple[str, ..
     return F.when(~bad, value)
 
 
-def decode_measure(spec: MeasureSpec, packed: Column | None = None) -> Column:
-    """One measure from its packed source column, typed as the spec says."""
-    src = _c(spec.source) if packed is None else packed
-    value = packed_token(src, spec.value_pos)
-    quality = None if spec.quality_pos is None else packed_token(src, spec.quality_pos)
-    text = F.when(src.isNotNull() & (src != F.lit("")),
-                  mask_reading(value, quality, spec.sentinels, spec.rejected))
-    return (read_int(text) if spec.kind == "int" else text).alias(spec.name)
-
-
-def measure_status(spec: MeasureSpec) -> Column:
-    """Why a measure is or is not a reading, checked in this order.
-
-    ``MISSING`` (packed text NULL or empty), ``SENTINEL``, ``REJECTED`` (quality),
-    ``UNREADABLE`` (value token absent, empty or, for integers, not an integer),
-    else ``VALID``.  Exactly the rows marked ``VALID`` decode to a non-NULL value.
-    """
-    src = _c(spec.source)
-    value = packed_token(src, spec.value_pos)
-    status = F.when(src.isNull() | (src == F.lit("")), F.lit("MISSING"))
-    if spec.sentinels:
-        status = status.when(F.coalesce(value.isin(*spec.sentinels), F.lit(False)),
-                             F.lit("SENTINEL"))
-    if spec.quality_pos is not None and spec.rejected:
-        quality = packed_token(src, spec.quality_pos)
-        status = status.when(F.coalesce(quality.isin(*spec.rejected), F.lit(False)),
-                             F.lit("REJECTED"))
-    unreadable = value.isNull() | (value == F.lit(""))
-    if spec.kind == "int":
-        unreadable = unreadable | ~value.rlike(INTEGER_TEXT) | value.try_cast("int").isNull()
-    return status.when(unreadable, F.lit("UNREADABLE")).otherwise(F.lit("VALID"))
-
-
 def _staged(df, specs, keep, final):
     """Decode in steps: split each packed column once, then pick tokens, then finish.
 
@@ -142,9 +108,10 @@ def _staged(df, specs, keep, final):
 
 
 def decode_columns(df, keep, specs=MEASURES):
-    """``keep`` columns and every measure of ``specs``, decoded as ``decode_measure`` does.
+    """``keep`` columns and every measure of ``specs``, each typed as its spec says.
 
-    The masked text gets its own projection before the integer check and cast,
+    A measure is NULL where its packed text is empty, its value a sentinel or its
+    quality rejected.  The masked text gets its own projection before the integer check and cast,
     which both read it.
     """
     keep = list(keep)
@@ -161,7 +128,13 @@ def decode_columns(df, keep, specs=MEASURES):
 
 
 def status_columns(df, keep, specs=MEASURES):
-    """``keep`` columns and the ``measure_status`` of every measure, named by measure."""
+    """``keep`` columns and why each measure is or is not a reading, named by measure.
+
+    Checked in this order: ``MISSING`` (packed text NULL or empty), ``SENTINEL``,
+    ``REJECTED`` (quality), ``UNREADABLE`` (value token absent, empty or, for
+    integers, not an integer), else ``VALID``.  Exactly the values marked ``VALID``
+    decode to a non-NULL one.
+    """
     def final(m):
         value = F.col(f"_v_{m.name}")
         status = F.when(~F.col(f"_ok_{m.source}"), F.lit("MISSING"))

@@ -167,7 +167,8 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
     left row appears exactly once.
 
     Both sides are unioned and sorted once by (key, time, right-before-left,
-    tie-break); each left row carries the last right row forward as one struct,
+    tie-break), the columns of each side packed into one struct that is NULL on the
+    other side's rows; each left row carries the last right row forward as one struct,
     so its fields always come from a single right row.  With ``bucket_seconds``
     the sort runs per (key, time bucket) so one busy key is spread over many
     tasks; a small per-(key, bucket) table supplies each bucket with the last
@@ -183,8 +184,9 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
             .select(F.col(right_by).alias("_k"), F.col(right_time).alias("_t"),
                     F.col(tie_break).alias("_tie"), rep.alias("_rep"),
                     F.lit(0).alias("_side")))
-    lefts = (left.where(usable)
-             .withColumns({"_k": F.col(left_by), "_t": F.col(left_time), "_side": F.lit(1)}))
+    lefts = left.where(usable).select(
+        F.struct(*lcols).alias("_row"), F.col(left_by).alias("_k"), F.col(left_time).alias("_t"),
+        F.lit(1).alias("_side"))
     unmatched = left.where(~usable)
 
     if bucket_rows:
@@ -235,7 +237,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = union.select(
-        *[F.col(c) for c in lcols], "_side", "_t",
+        "_row", "_side", "_t",
         F.last("_rep", ignorenulls=True).over(running).alias("_match"),
         F.max(F.when(F.col("_side") == 0, F.col("_t"))).over(whole).alias("_max_here"),
         F.max(F.coalesce(F.col("_later"), F.lit(False))).over(whole).alias("_later"),
@@ -244,7 +246,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
         keep = F.lit(True)
     else:
         keep = (F.col("_max_here") > F.col("_t")) | F.col("_later")
-    matched = carried.select(*[F.col(c) for c in lcols],
+    matched = carried.select(*[F.col("_row")[c].alias(c) for c in lcols],
                              *[F.when(keep, F.col(f"_match.{c}")).alias(c) for c in payload])
     right_types = {c: reps.schema["_rep"].dataType[c].dataType for c in payload}
     rest = unmatched.select(*[F.col(c) for c in lcols],

@@ -12,13 +12,13 @@ from contrail.functions import (
     MEASURES,
     block_hour,
     composite_key,
-    decode_measure,
+    decode_columns,
     epoch_seconds,
     hhmm_hour,
     hhmm_timestamp,
-    measure_status,
     minute_timestamp,
     prediction_cutoff,
+    status_columns,
     utc_to_local,
 )
 
@@ -108,7 +108,7 @@ def test_decode_measures_on_odd_records(spark):
     rows = [tuple(packed if SPEC[name].source == src else None for src in sources)
             for name, packed, _ in PACKED]
     df = spark.createDataFrame(rows, ", ".join(f"{s} string" for s in sources))
-    got = df.select(*[decode_measure(m).alias(m.name) for m in MEASURES]).collect()
+    got = decode_columns(df, []).collect()
     for (name, packed, want), row in zip(PACKED, got):
         assert row[name] == want, (name, packed, row[name], want)
 
@@ -125,13 +125,9 @@ SOURCES = sorted({m.source for m in MEASURES})
                          min_size=len(SOURCES), max_size=len(SOURCES)),
                 min_size=1, max_size=20))
 def test_status_valid_exactly_when_decoded(spark, records):
-    rows = [tuple(None if f is None else ",".join(f) for f in rec) for rec in records]
-    df = spark.createDataFrame(rows, ", ".join(f"{s} string" for s in SOURCES))
-    cols = []
-    for spec in MEASURES:
-        cols += [decode_measure(spec).alias(f"v_{spec.name}"),
-                 measure_status(spec).alias(f"s_{spec.name}")]
-    for r in df.select(*cols).collect():
+    rows = [(i, *(None if f is None else ",".join(f) for f in rec)) for i, rec in enumerate(records)]
+    df = spark.createDataFrame(rows, ", ".join(["id int", *(f"{s} string" for s in SOURCES)]))
+    values = sorted(decode_columns(df, ["id"]).collect(), key=lambda r: r.id)
+    for v, s in zip(values, sorted(status_columns(df, ["id"]).collect(), key=lambda r: r.id), strict=True):
         for spec in MEASURES:
-            v, s = r[f"v_{spec.name}"], r[f"s_{spec.name}"]
-            assert (s == "VALID") == (v is not None), (spec.name, v, s)
+            assert (s[spec.name] == "VALID") == (v[spec.name] is not None), (spec.name, v, s)

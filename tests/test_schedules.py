@@ -1,4 +1,4 @@
-"""Scheduled times in UTC against Python's time zones, and delimited text as a round trip."""
+"""Scheduled times against Python's time zones, text files as a round trip, and time slices of any size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from contrail import schemas
+from contrail.plans import cleaning
 from contrail.plans.build import FlightWeatherBuild
 from contrail.plans.schedules import scheduled_times_in_utc
 from contrail.sources.sinks import sink_csv
@@ -62,3 +63,11 @@ def test_airports_survive_delimited_text(spark, tmp_path):
     sink_csv(whole.raw("airports"), text)
     from_text = FlightWeatherBuild(spark, paths | {"airports": text})
     assert sorted(from_text.clean_airports().collect()) == sorted(whole.clean_airports().collect())
+
+
+def test_small_time_slices_change_nothing(spark, monkeypatch):
+    paths = FlightWeatherBuild.folder_paths(folder("odd"))
+    whole = FlightWeatherBuild(spark, paths).flights_with_weather()
+    monkeypatch.setattr(cleaning, "SLICE_ROWS", 20)
+    sliced = FlightWeatherBuild(spark, paths, slice_rows=20).flights_with_weather()
+    assert whole.count() and whole.exceptAll(sliced).count() == sliced.exceptAll(whole).count() == 0
