@@ -202,7 +202,7 @@ def _model_run(spark: SparkSession, folder: str, holdout_fills: bool = False):
     from contrail.plans.classifiers import ModelRun
 
     build = _build(spark, folder)
-    key = (id(spark), build.stage_dir, holdout_fills)
+    key = (spark.sparkContext.applicationId, build.stage_dir, holdout_fills)
     if key not in _RUNS:
         if holdout_fills:
             rows, splits = build.holdout_model_table(), build.holdout_split_tables()
