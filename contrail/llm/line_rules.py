@@ -15,6 +15,8 @@ MAX_REPEATED_PERCENT = 30
 # A document that loses a larger share of its words to the line rules is rejected.
 MAX_LOST_SHARE = 0.3
 REPEAT_WINDOW = 8
+# A vocabulary grows slower than its text, so distinct words are counted per stretch of a line.
+STUTTER_WORDS = 256
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\v\f\r"  # the white space that separates words
@@ -50,8 +52,12 @@ def line_fault(line: str, n_words: int) -> str | None:
 
 
 def _stutters(words: list[bytes]) -> bool:
-    """Whether a line of 15 words or more says the same few words over and over."""
-    return len(words) >= 15 and 4 * len(set(words)) < len(words) + 10
+    """Whether a line of 15 words or more says the same few words over and over, at any length."""
+    n = len(words)
+    if n < 15:
+        return False
+    distinct = sum(len(set(words[i:i + STUTTER_WORDS])) for i in range(0, n, STUTTER_WORDS))
+    return 4 * distinct < n + 10 * max(1, n / STUTTER_WORDS)
 
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
