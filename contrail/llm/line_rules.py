@@ -26,6 +26,9 @@ BOILERPLATE = (
     "licensed under", "log in", "lorem ipsum", "powered by", "privacy policy", "read more",
     "share this", "sign up", "skip to content", "subscribe to", "terms of service", "terms of use",
 )
+_PHRASE = re.compile(rf"\b(?:{'|'.join(BOILERPLATE)})\b")
+# Boilerplate phrases make up at least this percentage of the words of a line that goes.
+MIN_PHRASE_PERCENT = 40
 _SENTENCE_MARK = re.compile("[.,;:!?…。、！？؟।]")
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
@@ -46,8 +49,10 @@ def line_fault(line: str, n_words: int) -> str | None:
     if (n_words < 3 or n_words >= 60) and not _SENTENCE_MARK.search(line):
         return "punctuation"
     lower = line.lower()
-    if n_words <= 30 and any(phrase in lower for phrase in BOILERPLATE):
-        return "boilerplate"
+    if any(phrase in lower for phrase in BOILERPLATE):
+        said = sum(len(phrase.split()) for phrase in _PHRASE.findall(lower))
+        if 100 * said >= MIN_PHRASE_PERCENT * n_words:
+            return "boilerplate"
     return None
 
 
