@@ -18,6 +18,9 @@ ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 # 17 * 4297 days reach from the first day to 2099-12-31.
 YEARS_SPLIT, DAYS_SPLIT = 17, 4297
+# Stands before card numbers with a right check digit while a text is searched: once, or
+# twice before those of five groups.  The text's own such characters are followed by "_".
+MARK = "\uFDD0"
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,20 @@ def _card(card: Column, a: Column, b: Column) -> Column:
     return _fill(card, F.concat(payload, _check_digit(payload)))
 
 
+def _card_layouts(inner: str = "") -> tuple[str, str]:
+    """Patterns of card numbers: unbroken or up to four groups, and five groups.
+
+    ``inner`` may stand before every group but the first.
+    """
+    short, long = ["[0-9]{13,19}"], []
+    for between in (f" {inner}", f"-{inner}"):
+        fours = between.join(["[0-9]{4}"] * 3) + between
+        short += [f"{fours}[0-9]{{1,4}}", f"[0-9]{{4}}{between}[0-9]{{6}}{between}[0-9]{{4,5}}",
+                  f"[0-9]{{4}}{between}[0-9]{{4}}{between}[0-9]{{5}}", f"[0-9]{{6}}{between}[0-9]{{13}}"]
+        long.append(f"{fours}[0-9]{{4}}{between}[0-9]{{1,3}}")
+    return tuple(f"(?:{'|'.join(p)})(?![0-9A-Za-z])" for p in (short, long))
+
+
 def _octet(address: Column, i: int) -> Column:
     return _number(F.get(F.split(address, r"\."), F.lit(i)))
 
@@ -129,14 +146,47 @@ FORMATS = (
            lambda v: (_octet(v, 0) * 256 + _octet(v, 1), _octet(v, 2) * 256 + _octet(v, 3)),
            _constant(1 << 16, 1 << 16),
            lambda v, a, b: F.concat_ws(".", F.floor(a / 256), a % 256, F.floor(b / 256), b % 256)),
-    Format("card", r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
-           lambda v: _check_digit(_payload(v)) == F.right(_digits(v), F.lit(1)),
-           _card_halves, _card_sizes, _card),
+    Format("card", f"{MARK}{MARK}{_card_layouts(f'{MARK}{{0,2}}')[1]}|{MARK}{_card_layouts(f'{MARK}{{0,2}}')[0]}",
+           lambda v: F.lit(True), _card_halves, _card_sizes, _card),
 )
 # An address's name has no number format: a keyed digest stands for it, its domain stays.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 # Looking at one character first keeps the scan of ordinary text fast.
-ANY = f"{EMAIL}|(?=[0-9+(])(?:{'|'.join(f.pattern for f in FORMATS)})"
+ANY = f"{EMAIL}|(?=[0-9+({MARK}])(?:{'|'.join(f.pattern for f in FORMATS)})"
+# Any other value, or the first digits of what is laid out like a card number, which is group 1.
+CARD_START = (f"{EMAIL}|(?=[0-9+(])(?:{'|'.join(f.pattern for f in FORMATS if f.name != 'card')}"
+              f"|(?<![0-9A-Za-z])(?=({'|'.join(reversed(_card_layouts()))}))[0-9]+)")
+
+
+def _is_card(value: Column) -> Column:
+    return _check_digit(_payload(value)) == F.right(_digits(value), F.lit(1))
+
+
+def _card_mark(value: Column) -> Column:
+    """The marks before a possible card number; of five groups, the last may be a number of its own."""
+    long = F.length(value) > 20
+    return (F.when(value == "", "").when(_is_card(F.when(long, F.substring(value, 1, 19)).otherwise(value)), MARK)
+            .when(long & _is_card(value), MARK * 2).otherwise(""))
+
+
+def _weave(text: Column, pattern: str, values: Column) -> Column:
+    """The text with the matches of a pattern replaced, in order, by other values."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), values,
+                                   lambda between, new: F.concat(between, F.coalesce(new, F.lit("")))), "")
+
+
+def _with_marked_cards(docs: DataFrame) -> DataFrame:
+    """Marks the valid card numbers in ``docs(text)``, whatever numbers stand beside them.
+
+    Every group of digits is looked at as a start, so an invalid number hides no valid one.
+    """
+    text = F.col("text")
+    escaped = docs.withColumn("text", F.replace(text, F.lit(MARK), F.lit(MARK + "_")))
+    marks = escaped.withColumn("marks", F.transform(F.regexp_extract_all(text, F.lit(CARD_START), F.lit(1)), _card_mark))
+    marked = F.zip_with("marks", F.regexp_extract_all(text, F.lit(CARD_START), F.lit(0)),
+                        lambda mark, value: F.concat(mark, value))
+    return marks.withColumn("text", F.when(F.exists("marks", lambda m: m != ""), _weave(text, CARD_START, marked))
+                            .otherwise(text)).drop("marks")
 
 
 def _keyed(key: str, *values: Column) -> Column:
@@ -167,9 +217,10 @@ def _pseudonym(value: Column, key: str) -> Column:
     """The replacement of one match, or the match itself when it is not valid."""
     name = F.concat(F.lit("user-"), F.lower(F.lpad(F.hex(_keyed(key, F.lit("email"), F.lower(value))), 12, "0")))
     out = F.when(value.contains("@"), F.concat(name, F.lit("@"), F.substring_index(value, "@", -1)))
+    plain = F.replace(value, F.lit(MARK), F.lit(""))
     for kind in FORMATS:
         out = out.when(value.rlike(f"^(?:{kind.pattern})$"),
-                       F.when(kind.valid(value), permuted(value, kind, key)).otherwise(value))
+                       F.when(kind.valid(plain), permuted(plain, kind, key)).otherwise(plain))
     return out.otherwise(value)
 
 
@@ -183,11 +234,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Repeated rows give repeated results, an empty table an empty one; other
     columns are ignored.  No shuffle.
     """
-    found = docs.select(F.col("doc_id").cast("bigint"), "text",
-                        F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
-    replaced = found.withColumn("new", F.transform("found", lambda v: _pseudonym(v, key)))
-    # The texts between the matches, each followed by the pseudonym that comes next.
-    woven = F.zip_with(F.split("text", ANY, -1), "new", lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
-    changed = F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x)
-    return replaced.select("doc_id", F.when(F.size("found") > 0, F.array_join(woven, "")).otherwise(F.col("text")).alias("text"),
+    marked = _with_marked_cards(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    found = marked.withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    plain = F.transform("found", lambda v: F.replace(v, F.lit(MARK), F.lit("")))
+    replaced = found.withColumn("plain", plain).withColumn("new", F.transform("found", lambda v: _pseudonym(v, key)))
+    changed = F.filter(F.zip_with("plain", "new", lambda a, b: a != b), lambda x: x)
+    text = F.when(F.size("found") > 0, _weave(F.col("text"), ANY, F.col("new"))).otherwise(F.col("text"))
+    return replaced.select("doc_id", F.replace(text, F.lit(MARK + "_"), F.lit(MARK)).alias("text"),
                            F.greatest(F.size(changed), F.lit(0)).cast("bigint").alias("n_replaced"))
