@@ -120,6 +120,12 @@ def _phone_digits(phone: Column, start: int, length: int) -> Column:
     return _number(F.substring(F.right(_digits(phone), F.lit(10)), start, length))
 
 
+def _phone_floors(phone: Column) -> tuple[Column, Column]:
+    """The least area code, and the least rest, of the numbers that a phone number is permuted with."""
+    return (F.when(_phone_digits(phone, 1, 3) < 200, 0).otherwise(200),
+            F.when(_phone_digits(phone, 4, 7) < 2_000_000, 0).otherwise(2_000_000))
+
+
 def _day(date: Column) -> Column:
     return F.datediff(F.try_to_date(date, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("bigint")
 
@@ -128,19 +134,23 @@ def _constant(*sizes: int) -> Callable[[Column], tuple[Column, Column]]:
     return lambda _: tuple(F.lit(n).cast("bigint") for n in sizes)
 
 
+# After "+1" the groups may be unbroken.
+PHONE = (r"(?<![0-9])(?:(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[.-])|(?:1[ .-])?[0-9]{3} )[0-9]{3}[ .-][0-9]{4}"
+         r"|\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4})(?![0-9])")
+
 FORMATS = (
     Format("date", r"(?<![0-9])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9])",
            lambda v: F.try_to_date(v, "yyyy-MM-dd").isNotNull(),
            lambda v: (F.floor(_day(v) / DAYS_SPLIT), _day(v) % DAYS_SPLIT),
            _constant(YEARS_SPLIT, DAYS_SPLIT),
            lambda v, a, b: F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAYS_SPLIT + b).cast("int")).cast("string")),
-    # North American numbers: area and exchange codes start with 2 to 9.
-    Format("phone", r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])",
-           lambda v: F.lit(True),
-           lambda v: (_phone_digits(v, 1, 3) - 200, _phone_digits(v, 4, 7) - 2_000_000),
-           _constant(800, 8_000_000),
+    # North American numbers: codes that start with 2 to 9 are permuted among themselves, and so are the others.
+    Format("phone", PHONE, lambda v: F.lit(True),
+           lambda v: (_phone_digits(v, 1, 3) - _phone_floors(v)[0], _phone_digits(v, 4, 7) - _phone_floors(v)[1]),
+           lambda v: tuple(F.when(floor > 0, 4 * low).otherwise(low).cast("bigint")
+                           for floor, low in zip(_phone_floors(v), (200, 2_000_000), strict=True)),
            lambda v, a, b: _fill(v, F.concat(F.when(F.length(_digits(v)) > 10, "1").otherwise(""),
-                                             _padded(a + 200, 3), _padded(b + 2_000_000, 7)))),
+                                             _padded(a + _phone_floors(v)[0], 3), _padded(b + _phone_floors(v)[1], 7)))),
     Format("ip", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
            lambda v: F.forall(F.split(v, r"\."), lambda octet: octet.cast("int") < 256),
            lambda v: (_octet(v, 0) * 256 + _octet(v, 1), _octet(v, 2) * 256 + _octet(v, 3)),
