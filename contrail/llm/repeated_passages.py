@@ -11,7 +11,7 @@ the rest a suffix array of each group gives the longest previous factors.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,29 +70,33 @@ def stretches(data: bytes) -> Iterator[tuple[int, int, int]]:
         yield from zip(groups.tolist(), (starts + offset).tolist(), counts.tolist(), strict=True)
 
 
+def _first_of_equals(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """Which of the sorted rows differ from the row before: equal rows come from copies of one text and id."""
+    return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All stretches of the texts with a digest of their bytes; copies within a batch are settled here."""
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
         found = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            data = text.as_py()
-            found += [(group, digest(data[a:a + n + LENGTH - 1]) - (1 << 63), doc, a, n) for group, a, n in stretches(data)]
+        for doc, key, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+            found += [(group, digest(text[a:a + n + LENGTH - 1]) - (1 << 63), doc, key, a, n) for group, a, n in stretches(text)]
         if found:
             rows = np.array(found, np.int64)
-            rows = rows[np.lexsort(rows.T[[3, 2, 1, 0]])]
+            rows = rows[np.lexsort(rows.T[[4, 3, 2, 1, 0]])]
+            rows = rows[_first_of_equals(rows.T)]
             again = np.append(False, np.all(rows[1:, :2] == rows[:-1, :2], axis=1))
             # A settled copy needs no comparison: it travels under its document's id.
             rows[again, 0] = rows[again, 2]
             columns = [pa.array(c) for c in rows.T]
-            yield pa.record_batch([*columns, pa.array(again)], ["group", "digest", "doc_id", "start", "n", "settled"])
+            yield pa.record_batch([*columns, pa.array(again)], ["group", "digest", "doc_id", "key", "start", "n", "settled"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of the sorted stretches: those to remove, and those that a group's other ones may overlap."""
     for table in whole_groups(batches, 1, 50_000):
-        group, digest, doc, start, n = (table.column(i).to_numpy() for i in range(5))
-        settled = table.column(5).to_numpy()
+        group, digest, doc, key, start, n, settled = (c.to_numpy() for c in table.columns)
         # Settled rows come last within equal (group, digest) and never stand for others.
         new_group = np.append(True, group[1:] != group[:-1])
         new_text = new_group | np.append(True, digest[1:] != digest[:-1])
@@ -100,10 +104,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = np.add.reduceat(first.astype(np.int64), np.flatnonzero(new_group))
         alone = np.repeat(size < 2, np.diff(np.append(np.flatnonzero(new_group), len(group))))
         kind = np.where(first, OPEN, REMOVED)
-        keep = ~(first & alone)
+        keep = ~(first & alone) & _first_of_equals((group, digest, settled, doc, key, start))
         if keep.any():
-            yield pa.record_batch([pa.array(c[keep]) for c in (kind, group, doc, start, n)],
-                                  ["kind", "group", "doc_id", "start", "n"])
+            yield pa.record_batch([pa.array(c[keep]) for c in (kind, group, doc, key, start, n)],
+                                  ["kind", "group", "doc_id", "key", "start", "n"])
 
 
 def later_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -131,10 +135,11 @@ def later_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings to remove among sorted stretches (group, doc_id, start, n, bytes), as runs."""
+    """The strings to remove among sorted stretches (group, doc_id, key, start, n, bytes), as runs."""
     for table in whole_groups(batches, 1, CHUNK // (2 * LENGTH)):
-        doc, start, n = (table.column(i).to_numpy() for i in (1, 2, 3))
-        data = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8)
+        table = table.filter(pa.array(_first_of_equals(table.column(i).to_numpy() for i in range(4))))
+        doc, key, start, n = (table.column(i).to_numpy() for i in range(1, 5))
+        data = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8)
         row = np.repeat(np.arange(len(n)), n)
         within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         begin = np.cumsum(n + LENGTH - 1) - (n + LENGTH - 1)
@@ -142,18 +147,24 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, within = row[later], within[later]
         if len(row):
             run = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (within[1:] != within[:-1] + 1)))
-            yield pa.record_batch([pa.array(doc[row[run]]), pa.array(start[row[run]] + within[run]),
-                                   pa.array(np.diff(np.append(run, len(row))))], ["doc_id", "start", "n"])
+            yield pa.record_batch([pa.array(doc[row[run]]), pa.array(key[row[run]]), pa.array(start[row[run]] + within[run]),
+                                   pa.array(np.diff(np.append(run, len(row))))], ["doc_id", "key", "start", "n"])
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the bytes that their runs of strings cover."""
+    """Texts without the bytes that their runs of strings cover; rows are sorted by doc_id and key."""
+    before = None
     for batch in batches:
         out = []
-        for doc, text, runs in zip(*(batch.column(i) for i in range(3)), strict=True):
+        for doc, key, text, runs in zip(*(batch.column(i) for i in range(4)), strict=True):
             data, kept, at, removed, spans = text.as_py(), [], 0, 0, 0
+            found = [(r["start"], r["n"]) for r in runs.as_py() or ()]
+            # A further copy of the same text under the same id repeats the first one whole.
+            again, before = before == (doc, key), (doc, key)
+            if again and len(data) >= LENGTH:
+                found = [(0, len(data) - LENGTH + 1)]
             end = -1
-            for run in sorted((r["start"], r["n"]) for r in runs.as_py() or ()):
+            for run in sorted(found):
                 a, b = run[0], run[0] + run[1] + LENGTH - 1
                 if a > end:
                     spans += 1
@@ -175,26 +186,31 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``LENGTH`` bytes that also starts earlier: in a document with a smaller
     doc_id, or before in the same one.  Strings are judged on the texts as given
     and never cross documents; ``n_spans`` counts the removed runs.  A NULL text
-    counts as empty; shorter texts stay whole.  doc_id must identify a row: rows
-    that repeat it are taken for one document.  An empty table gives an empty
-    result; other columns are ignored.
+    counts as empty; shorter texts stay whole.  Every row is a document: rows that
+    share a doc_id are ordered by a digest of their texts, and a NULL doc_id comes
+    first.  An empty table gives an empty result; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    # A key that cannot be NULL keeps both joins below on one and the same shuffle of the texts.
-    key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-    rows = docs.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    cut = rows.mapInArrow(_cut, "group bigint, digest bigint, doc_id bigint, start bigint, n bigint, settled boolean")
-    settled = (cut.repartition("group").sortWithinPartitions("group", "digest", "settled", "doc_id", "start")
-               .mapInArrow(_settle, "kind bigint, group bigint, doc_id bigint, start bigint, n bigint").checkpoint())
-
-    by_id = rows.repartition("doc_id")
-    still_open = settled.where(F.col("kind") == OPEN).select(F.col("doc_id").alias("d"), "group", "start", "n")
+    # Ids that cannot be NULL keep both joins below on one and the same shuffle of the texts.
+    # The key is computed from the row, so a repeated task gives the same one.
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
+                       F.xxhash64(data).alias("key"), data.alias("data"))
+    place = "doc_id bigint, key bigint, start bigint, n bigint"
+    cut = rows.mapInArrow(_cut, f"group bigint, digest bigint, {place}, settled boolean")
+    settled = (cut.repartition("group").sortWithinPartitions("group", "digest", "settled", "doc_id", "key", "start")
+               .mapInArrow(_settle, f"kind bigint, group bigint, {place}").checkpoint())
+
+    by_id = rows.repartition("doc_id", "key")
+    same = (F.col("doc_id") == F.col("d")) & (F.col("key") == F.col("k"))
+    ids = F.col("doc_id").alias("d"), F.col("key").alias("k")
+    still_open = settled.where(F.col("kind") == OPEN).select(*ids, "group", "start", "n")
     bytes_ = F.substring("data", (F.col("start") + 1).cast("int"), (F.col("n") + LENGTH - 1).cast("int"))
-    texts = by_id.join(still_open, F.col("doc_id") == F.col("d")).select("group", "doc_id", "start", "n", bytes_.alias("data"))
-    factors = (texts.repartition("group").sortWithinPartitions("group", "doc_id", "start")
-               .mapInArrow(_factors, "doc_id bigint, start bigint, n bigint"))
-    runs = (settled.where(F.col("kind") == REMOVED).select("doc_id", "start", "n").unionAll(factors)
-            .groupBy(F.col("doc_id").alias("d")).agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    cleaned = by_id.join(runs, F.col("doc_id") == F.col("d"), "left").select("doc_id", "data", "runs").mapInArrow(
-        _clean, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    texts = by_id.join(still_open, same).select("group", "doc_id", "key", "start", "n", bytes_.alias("data"))
+    factors = (texts.repartition("group").sortWithinPartitions("group", "doc_id", "key", "start")
+               .mapInArrow(_factors, place))
+    runs = (settled.where(F.col("kind") == REMOVED).select("doc_id", "key", "start", "n").unionAll(factors)
+            .groupBy(*ids).agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+    cleaned = (by_id.join(runs, same, "left").select("doc_id", "key", "data", "runs").sortWithinPartitions("doc_id", "key")
+               .mapInArrow(_clean, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
     return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
