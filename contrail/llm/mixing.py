@@ -128,12 +128,12 @@ def shard_quotas(quotas: DataFrame, levels: int) -> DataFrame:
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
-    """Adds to ``rows(source, doc_id, size, n_docs)`` each document's first word in its source.
+    """Adds to ``measured_documents`` with their source's n_docs each document's first word in its source.
 
     Documents lie in random order.  Ranges of that order are summed first, so a
     source of any size is ranked in pieces of about ``BUCKET_DOCS`` documents.
     """
-    key = F.xxhash64(F.lit(SEED), F.col("doc_id"))
+    key = F.xxhash64(F.lit(SEED), F.col("content"))
     buckets = F.floor(F.col("n_docs") / BUCKET_DOCS) + 1
     keyed = rows.withColumn("key", F.shiftrightunsigned(key, 11)).withColumn(
         "bucket", F.floor(F.col("key") / float(1 << 53) * buckets))
@@ -141,22 +141,30 @@ def _laid_out(rows: DataFrame) -> DataFrame:
     offsets = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("s"), F.col("bucket").alias("b"),
         F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    within = (Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size")
+    within = (Window.partitionBy("source", "bucket").orderBy("key", "content", "row_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     before = F.coalesce(F.sum("size").over(within), F.lit(0))
     placed = keyed.withColumn("before", before)
     return placed.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))).select(
-        "source", "doc_id", "size", (F.col("offset") + F.col("before")).alias("begin"))
+        "source", "doc_id", "row_id", "content", "size", (F.col("offset") + F.col("before")).alias("begin"))
+
+
+def _content(docs: DataFrame) -> Column:
+    """A digest of a row's id, source and text, by which the row is found again; never NULL."""
+    return F.md5(F.concat_ws("\n", F.coalesce(docs["doc_id"].cast("bigint").cast("string"), F.lit("-")),
+                             F.coalesce(F.hex(docs["source"].cast("string")), F.lit("-")), docs["text"]).cast("binary"))
 
 
 def measured_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size (words) of every document, kept in the checkpoint folder.
+    """doc_id, source, size (words), row_id and content of every document, kept in the checkpoint folder.
 
     The texts are read once for this; all later steps work on the narrow rows.
+    ``row_id`` tells rows apart that share an id or have none.
     """
     checkpoint_root(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
-                       word_count(F.col("text")).alias("size")).checkpoint()
+                       word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row_id"),
+                       _content(docs).alias("content")).checkpoint()
 
 
 def measured_sources(sizes: DataFrame) -> DataFrame:
@@ -168,7 +176,7 @@ def measured_sources(sizes: DataFrame) -> DataFrame:
 
 
 def draw_mix(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """The mix as stretches of documents: doc_id, start, n_words, copy, shard and place.
+    """The mix as stretches of documents: doc_id, row_id, content, start, n_words, copy, shard and place.
 
     ``start`` is the stretch's first word in its document, ``copy`` counts the
     passes over the source before it, and the rows of a shard are in random order
@@ -209,7 +217,7 @@ def draw_mix(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     first = F.greatest(F.col("begin"), F.col("block") * block)
     last = F.least(F.col("begin") + F.col("size"), F.col("block") * block + F.col("words"))
     return pieces.join(drawn, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).select(
-        "doc_id", (first - F.col("begin")).alias("start"), (last - first).alias("n_words"), "copy", "shard", "place",
+        "doc_id", "row_id", "content", (first - F.col("begin")).alias("start"), (last - first).alias("n_words"), "copy", "shard", "place",
     ).where("n_words > 0")
 
 
@@ -218,19 +226,15 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 
     ``taken`` counts the words that the mix takes from the document, repeats
     included; ``target`` is that of its source.  NULL is a source of its own, and a
-    NULL text has no words.  Rows that repeat a doc_id share its taken words in
-    proportion to their size.  An empty table gives an empty result; other columns
-    are ignored.
+    NULL text has no words.  Rows that repeat a doc_id or have none are documents of
+    their own.  An empty table gives an empty result; other columns are ignored.
     """
     sizes = measured_documents(docs)
     sources = measured_sources(sizes)
-    taken = draw_mix(sizes, sources).groupBy(F.col("doc_id").alias("id")).agg(F.sum("n_words").alias("words"))
-    same = sizes.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("all_words"))
-    shared = same.join(taken, "id", "left")
-    share = F.when(F.col("all_words") > 0, F.round(F.col("words") * F.col("size") / F.col("all_words")))
+    taken = draw_mix(sizes, sources).groupBy(F.col("row_id").alias("id")).agg(F.sum("n_words").alias("words"))
     return (sizes.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-            .join(shared, F.col("doc_id") == F.col("id"))
-            .select("doc_id", "size", "source_size", "target", F.coalesce(share, F.lit(0)).cast("bigint").alias("taken")))
+            .join(taken, F.col("row_id") == F.col("id"), "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("bigint").alias("taken")))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -238,16 +242,22 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     A document taken whole keeps its text; where a block ends inside one, each
     part holds its own words.  ``n_chars``, where there is such a column, is set to the new
-    length.  Rows come by parts of shards, each part's blocks in random order.
+    length.  Rows come by parts of shards, each part's blocks in random order.  Where
+    rows agree in doc_id, source and text, one of them gives the other columns of all.
     """
     sizes = measured_documents(docs)
     mix = draw_mix(sizes, measured_sources(sizes)).select(F.struct("*").alias("mix"))
     name = "mix"
-    while name in docs.columns:
+    while {name, f"{name}_content", f"{name}_before"} & set(docs.columns):
         name += "_"
     mix = mix.withColumnRenamed("mix", name)
     part = F.col(name)
-    joined = docs.join(mix, docs["doc_id"] == part["doc_id"])
+    content = F.col(f"{name}_content")
+    # Of equal rows one is joined, or each would bring the stretches of all; the join reuses the window's order.
+    before = F.lag(content).over(Window.partitionBy(content).orderBy(content))
+    single = docs.withColumn(f"{name}_content", _content(docs)).withColumn(f"{name}_before", before).where(
+        F.col(f"{name}_before").isNull())
+    joined = single.join(mix, content == part["content"])
     # Each element is a word with the white space after it.
     text = F.regexp_replace("text", r"^[\x20\x09-\x0D]+", "")
     by_word = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
