@@ -20,14 +20,14 @@ def test_new_and_replaced_inputs_start_fresh_stages(spark, tmp_path):
     data.mkdir()
     for name in ("flights", "weather", "airports", "time_zones"):
         (data / f"{name}.parquet").mkdir()
-        shutil.copy(f"{folder('sf0.001')}/{name}.parquet", data / f"{name}.parquet" / "a.parquet")
+        shutil.copyfile(f"{folder('sf0.001')}/{name}.parquet", data / f"{name}.parquet" / "a.parquet")
     path = str(data)
     first, stages = _legs(spark, path), FlightWeatherBuild.for_folder(spark, path).stage_dir
     assert FlightWeatherBuild.for_folder(spark, path).stage_dir == stages
-    shutil.copy(f"{folder('sf0.01')}/flights.parquet", data / "flights.parquet" / "b.parquet")
+    shutil.copyfile(f"{folder('sf0.01')}/flights.parquet", data / "flights.parquet" / "b.parquet")
     both = _legs(spark, path)
     assert both > first
-    shutil.copy(f"{folder('sf0.001')}/flights.parquet", data / "flights.parquet" / "b.parquet")
+    shutil.copyfile(f"{folder('sf0.001')}/flights.parquet", data / "flights.parquet" / "b.parquet")
     assert _legs(spark, path) < both
     assert FlightWeatherBuild.for_folder(spark, path).stage_dir != stages
 
