@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.workspace import checkpoint_root
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """Adds each u's least neighbour, found by a grouped minimum, which tasks combine before the shuffle."""
+    return links.join(links.groupBy("u").agg(F.min("v").alias("least")), "u")
+
+
 def _stars(links: DataFrame) -> DataFrame:
     """One round: every node's larger neighbours, then its smaller ones, move to the least of all.
 
     Both steps keep connected nodes connected and never add a row.
     """
-    own = Window.partitionBy("u")
-    both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = F.least("u", F.min("v").over(own))
-    large = both.dropDuplicates(["u", "v"]).withColumn("least", least).where("v > u").select(
-        F.col("v").alias("u"), F.col("least").alias("v"))
-    small = large.dropDuplicates(["u", "v"]).withColumn("least", F.min("v").over(own))
+    both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct()
     # The link to the least neighbour stays; every other neighbour is linked to it instead.
-    return small.select(F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"),
-                        F.col("least").alias("v"))
+    return _with_least(large).select(F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                                     F.col("least").alias("v"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.groups import join_spread
 from contrail.workspace import checkpoint_root
 
 # Groups of tasks whose copies of one text are merged before all meet.
@@ -50,26 +51,39 @@ def duplicate_texts(docs: DataFrame) -> DataFrame:
 
     Texts are equal when they agree after ``normalised``; of equal texts the row
     with the smallest doc_id stays (keep_id).  NULL and empty texts are one group.
-    Rows that repeat a doc_id and its text all count in group_size and are all
-    marked alike.  An empty table gives an empty result; other columns are ignored.
+    Rows without an id come last, so keep_id is NULL only if no row of the text has
+    one.  Rows that repeat an id and its text all count in group_size, and one of
+    them stays at most.  An empty table gives an empty result; other columns are
+    ignored.
     """
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                       F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    keep = F.coalesce("keep_id", "doc_id")
-    return rows.join(_repeated_texts(docs), "text_sha256", "left").select(
-        "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("doc_id") == keep).alias("kept"), "text_sha256")
+                       F.sha2(normalised(F.col("text")), 256).alias("text_sha256"),
+                       F.monotonically_increasing_id().alias("row_id")).checkpoint()
+    found = join_spread(rows, _repeated_texts(docs), "text_sha256", "group_size")
+    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    kept = F.col("doc_id").eqNullSafe(keep)
+    again = (rows.groupBy("text_sha256", "doc_id").agg(F.min("row_id").alias("first_row"), F.count("*").alias("times"))
+             .where("times > 1").checkpoint())
+    if not again.isEmpty():  # some rows repeat both id and text: the first of them stays
+        firsts = again.select(F.col("text_sha256").alias("digest"), F.col("doc_id").alias("id"), "first_row")
+        found = found.join(firsts, (F.col("text_sha256") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("id")), "left")
+        kept = kept & (F.coalesce("first_row", "row_id") == F.col("row_id"))
+    return found.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+                        kept.alias("kept"), "text_sha256")
 
 
-def drop_duplicate_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, in the same columns; of repeated rows one stays."""
-    checkpoint_root(docs.sparkSession)
-    copies = (duplicate_texts(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
-              .agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+def keep_one_of_each(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``copies(doc_id, text_sha256, kept)`` marks, in the same columns.
+
+    A row is known by its id (NULL included) and its text, so rows that share only an id are
+    safe.  Where several rows agree in both and one of them is kept, one stays.
+    """
+    copies = (copies.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
               .select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_digest"), "kept", "times")
               .checkpoint())
     digest = F.sha2(normalised(docs["text"]), 256)
-    same = (docs["doc_id"] == F.col("copy_id")) & (digest == F.col("copy_digest"))
+    same = docs["doc_id"].eqNullSafe(F.col("copy_id")) & (digest == F.col("copy_digest"))
     # Most documents have no copy, so only those to drop are looked up.
     single = docs.join(copies.where("NOT kept OR times > 1"), same, "left_anti")
     twice = copies.where("kept AND times > 1")
@@ -81,3 +95,12 @@ def drop_duplicate_texts(docs: DataFrame) -> DataFrame:
         extra += "_"
     once = repeated.withColumn(extra, F.sha2(normalised(repeated["text"]), 256)).dropDuplicates(["doc_id", extra])
     return single.unionAll(once.drop(extra))
+
+
+def drop_duplicate_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, in the same columns: one per text, as in ``duplicate_texts``.
+
+    NULL and empty texts count as one text, rows without an id give way to those
+    with one, and an empty table stays empty.
+    """
+    return keep_one_of_each(docs, duplicate_texts(docs).where("group_size > 1"))

@@ -1,4 +1,4 @@
-"""Reading sorted rows in large pieces that never cut a group."""
+"""Work on groups of any size: reading sorted rows by group, and joins whose keys may be very common."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keys that hold more than this share of all rows are broadcast, a thousand at most.
+COMMON_SHARE = 0.001
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int = 1) -> Iterator[pa.Table]:
@@ -31,3 +36,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int = 1) ->
         held, count, enough = table.slice(cut).to_batches(), len(table) - cut, rows
     if held:
         yield pa.Table.from_batches(held)
+
+
+def join_spread(rows: DataFrame, found: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` left-joined with ``found``, which has one row per ``key`` and, as ``size``, its number of rows.
+
+    A common key would send all its rows to one task.  There can only be
+    1 / ``COMMON_SHARE`` such keys, so they are broadcast and their rows stay where
+    they are.  Both tables are read twice; ``found`` is written to the checkpoint folder.
+    """
+    found = found.checkpoint()
+    common = F.broadcast(found.where(F.col(size) > COMMON_SHARE * rows.count()))
+    return rows.join(common, key).unionByName(
+        rows.join(common, key, "left_anti").join(found, key, "left"))

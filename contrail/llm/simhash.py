@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.groups import whole_groups
+from contrail.llm.exact_dedup import keep_one_of_each, normalised
+from contrail.llm.groups import join_spread, whole_groups
 from contrail.workspace import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -50,14 +51,17 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a bigint of the same 64 bits) of every row of ``docs(doc_id, text)``."""
+    """doc_id, text_sha256 and fingerprint (a bigint of the same 64 bits) of every row of ``docs(doc_id, text)``."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            prints = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_sha256"), pa.array(prints.view(np.int64))],
+                                  ["doc_id", "text_sha256", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.sha2(normalised(F.col("text")), 256).alias("text_sha256"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(compute, "doc_id bigint, text_sha256 string, fingerprint bigint")
 
 
 def _half_anchors(half: Column) -> tuple[Column, Column]:
@@ -93,6 +97,9 @@ def anchored(prints: DataFrame) -> DataFrame:
     fingerprints within 3 bits agree in at least one of the 4 bytes of the other
     half, so meeting once per equal byte (``part``) loses no link.
     """
+    # A fingerprint becomes about 30 rows, so even a small table is dealt to all tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(tasks, "fingerprint")
     rows = prints.select("fingerprint", F.explode(_at_anchors(F.col("fingerprint"))).alias("at")).select(
         "at.anchor", "fingerprint", "at.home")
     homes = prints.select(F.explode(F.filter(_at_anchors(F.col("fingerprint")), lambda a: a["home"])).alias("at"))
@@ -165,31 +172,41 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             .mapInArrow(link, "u bigint, v bigint"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """``fingerprints`` with root, the same value throughout a group of near copies, and component_id."""
+    checkpoint_root(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")).checkpoint()
+    parts = connected_components(near_links(distinct.select("fingerprint"), distance))
+    placed = distinct.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id", "n_docs")
+    least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return join_spread(prints, placed.join(least, "root").drop("first_id"), "fingerprint", "n_docs")
+
+
 def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: doc_id, fingerprint and component_id.
 
     A text's fingerprint sums up the hashes of all its runs of ``shingle_words``
     words.  Documents link when their fingerprints differ in at most ``distance``
-    bits; component_id is the smallest doc_id that such links reach.  Texts
-    without words (NULL, empty) have fingerprint zero and link like any other.
-    Repeated rows give repeated results, an empty table an empty one; other
-    columns are ignored.
+    bits; component_id is the smallest doc_id that such links reach, NULL if no
+    document reached has one.  Texts without words (NULL, empty) have fingerprint
+    zero and link like any other.  Repeated rows give repeated results, an empty
+    table an empty one; other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    parts = connected_components(near_links(distinct.select("fingerprint"), distance))
-    root = F.coalesce("root", "fingerprint")
-    placed = distinct.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("own"), root.alias("root"), "first_id")
-    least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = placed.join(least, "root").select("own", "component_id")
-    return prints.join(known, F.col("fingerprint") == F.col("own")).select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS,
                          distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group, in the same columns."""
-    groups = near_duplicates(docs, shingle_words=shingle_words, distance=distance)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """``docs`` with one row per group of near copies, in the same columns.
+
+    The row with the smallest doc_id stays; rows without an id come last, and of
+    rows that share an id the one whose text has the smallest digest comes first.
+    NULL and empty texts have fingerprint zero, as in ``near_duplicates``; an empty table stays empty.
+    """
+    groups = _grouped(docs, shingle_words, distance).select("doc_id", "text_sha256", "root").checkpoint()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_sha256")
+    first = groups.groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = join_spread(groups, first, "root", "n").where("n > 1")
+    return keep_one_of_each(docs, copies.select("doc_id", "text_sha256", (rank == F.col("first")).alias("kept")))
