@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import (
     exact_dedup,
+    filter_audit,
     language_id,
     line_rules,
     mixing,
@@ -98,3 +99,8 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages that occur earlier are removed."""
     left = repeated_passages.remove_repeated_passages(_documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language in every order, with the good and toxic documents lost."""
+    return filter_audit.audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
