@@ -16,6 +16,7 @@ from contrail.llm import (
     exact_dedup,
     filter_audit,
     language_id,
+    language_model,
     line_rules,
     mixing,
     packing,
@@ -104,3 +105,13 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove per language in every order, with the good and toxic documents lost."""
     return filter_audit.audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document, by a model of the documents that are not held out."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
