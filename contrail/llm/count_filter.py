@@ -6,20 +6,25 @@ level 1, 2 and so on until one is missing, so an answer can be too high (rarely,
 each further level is rarer still) but never too low.
 
 The items are dealt out to segments by number.  Segments are built on their own, by
-separate tasks, and sized for their own items.
+separate tasks, and sized for their own items.  The driver broadcasts them in pieces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contrail.llm.word_ids import mixed
 
 # Positions per item and level: a missing item passes a level once in 2 ** POSITIONS.
 POSITIONS = 4
 _BITS_PER_ENTRY = POSITIONS / np.log(2)
+# Size of a piece, roughly; the driver and each worker hold one at a time.
+PIECE_BYTES = 32 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -79,3 +84,26 @@ class FilterPiece:
                 held &= (self.bits[where >> np.uint64(3)] >> (where & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left, ids, sizes, starts = left[held], ids[held], sizes[held], starts[held]
             levels[left] = level
+
+
+def broadcast_pieces(segments: DataFrame, n_segments: int) -> tuple[Broadcast, ...]:
+    """``segments(segment, size, bits)`` as pieces for the workers."""
+    context = segments.sparkSession.sparkContext
+    pieces, numbers, size = [], [], 0
+    sizes = segments.select("segment", "size").orderBy("segment").collect()
+    for i, row in enumerate(sizes, 1):
+        numbers.append(row.segment)
+        size += row.size // 8
+        if size >= PIECE_BYTES or i == len(sizes):
+            held = segments.where(F.col("segment").isin(numbers)).select("segment", "size", "bits").collect()
+            pieces.append(context.broadcast(FilterPiece(n_segments, held)))
+            numbers, size = [], 0
+    return tuple(pieces)
+
+
+def read_pieces(pieces: Sequence[Broadcast]) -> Iterator[FilterPiece]:
+    """The pieces one by one; each leaves the worker's memory after use and stays in its file."""
+    for piece in pieces:
+        yield piece.value
+        if getattr(piece, "_path", None):
+            vars(piece).pop("_value", None)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
+    collocations,
     exact_dedup,
     filter_audit,
     language_id,
@@ -115,3 +116,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score", "score")
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return collocations.collocations(_documents(spark, folder)).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

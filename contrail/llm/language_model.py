@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.count_filter import FilterPiece, build_segment, typical_count
+from contrail.llm.count_filter import broadcast_pieces, build_segment, read_pieces, typical_count
 from contrail.llm.word_ids import WordIds, joined, totals
 from contrail.workspace import checkpoint_root
 
@@ -32,8 +32,6 @@ COMMON_SHARE = 1 / 2_000_000
 # Distinct entries a task holds before it hands them over.
 HELD_ENTRIES = 3_000_000
 BLOCK_TOKENS = 1_000_000
-# A filter's segments are broadcast in pieces of about this size, and workers read one at a time.
-PIECE_BYTES = 32 << 20
 
 COUNTS_SCHEMA = "segment int, words binary, word_counts binary, pairs binary, pair_counts binary"
 MODEL_SCHEMA = "word bigint, n bigint, segment int, size bigint, bits binary"
@@ -153,24 +151,8 @@ def train(texts: DataFrame) -> WordPairModel:
     # Every word counts once more than it was seen, and so does one unknown word.
     rare = (n_tokens + n_words + 1 - int((n + 1).sum())) / (n_words + 1 - len(n)) / (n_tokens + n_words + 1)
 
-    pieces, numbers, size = [], [], 0
-    sizes = model.where("size IS NOT NULL").select("segment", "size").orderBy("segment").collect()
-    for i, row in enumerate(sizes, 1):
-        numbers.append(row.segment)
-        size += row.size // 8
-        if size >= PIECE_BYTES or i == len(sizes):
-            held = model.where(F.col("segment").isin(numbers)).select("segment", "size", "bits").collect()
-            pieces.append(spark.sparkContext.broadcast(FilterPiece(n_segments, held)))
-            numbers, size = [], 0
-    return WordPairModel(words, n_tokens, n_words, spark.sparkContext.broadcast((ids[order], n[order])), rare, tuple(pieces))
-
-
-def _read(piece: Broadcast) -> FilterPiece:
-    """A piece that leaves the worker's memory after use; it stays in the worker's file."""
-    value = piece.value
-    if getattr(piece, "_path", None):
-        vars(piece).pop("_value", None)
-    return value
+    pieces = broadcast_pieces(model.where("size IS NOT NULL"), n_segments)
+    return WordPairModel(words, n_tokens, n_words, spark.sparkContext.broadcast((ids[order], n[order])), rare, pieces)
 
 
 def score_texts(docs: DataFrame, model: WordPairModel) -> DataFrame:
@@ -200,7 +182,7 @@ def score_texts(docs: DataFrame, model: WordPairModel) -> DataFrame:
         before_counts = np.append(counts[-1:], counts[:-1]).astype(np.float64)  # the last token is an end
         rare = np.flatnonzero(before_counts == 0)
         rare_ids, rare_levels = before[rare], history[rare]
-        for piece in map(_read, pieces):
+        for piece in read_pieces(pieces):
             piece.read_levels(distinct, levels)
             piece.read_levels(rare_ids, rare_levels)
         before_counts[rare] = typical_count(rare_levels)

@@ -42,7 +42,7 @@ def test_filter_levels_are_never_too_low():
 @pytest.mark.parametrize("common_share", [language_model.COMMON_SHARE, 0.1, 2])
 def test_scores_equal_exact_counts(spark, monkeypatch, common_share):
     monkeypatch.setattr(language_model, "COMMON_SHARE", common_share)
-    monkeypatch.setattr(language_model, "PIECE_BYTES", 20)
+    monkeypatch.setattr(count_filter, "PIECE_BYTES", 20)
     learnt, judged = _texts(60, 1), _texts(30, 2)
     train = spark.createDataFrame([(t,) for t in learnt], "text string").repartition(3)
     docs = spark.createDataFrame(list(enumerate(judged)), "doc_id int, text string").repartition(3)
