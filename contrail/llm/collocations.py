@@ -37,9 +37,9 @@ UNKNOWN = "und"
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _STOP = _STOPS[:1]
 _TO_STOP = bytes.maketrans(_STOPS, _STOP * len(_STOPS))
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 # Distinct phrases or words a task holds; beyond it, the largest subtrees leave.
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 600_000
 # Entries beyond which a container bursts into one per leading byte.
 BURST = 16_384
 
