@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import cleaning, reports, schedules
+from contrail.plans import added_inputs, cleaning, forecasts, lost_flights, reports, schedules
 from contrail.plans.build import FlightWeatherBuild
 
 
@@ -331,6 +331,41 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
                        lambda: _model_run(spark, folder, holdout_fills=True).evaluate())
 
 
+def score_scheduled_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leg scheduled in the held-out year, scored before its outcome by a stored model."""
+    return _build(spark, folder).score_scheduled_flights()
+
+
+def backtest_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of the forecast for each year in turn, fitted on the years before it; written."""
+    build = _build(spark, folder)
+    return build.stage("backtest", lambda: forecasts.backtest_by_year(build.flights_with_weather()))
+
+
+def demand_and_delay_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures scheduled in the same hour, and the carrier's mean delay on earlier dates, per flown leg."""
+    build = _build(spark, folder)
+    return build.stage("demand_and_delay_inputs", lambda: added_inputs.demand_and_delay_inputs(build.raw("flights")))
+
+
+def compare_added_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast with and without demand and carrier history, on the same held-out flights; written."""
+    build = _build(spark, folder)
+    return build.stage("added_inputs_compared", lambda: forecasts.compare_added_inputs(
+        build.flights_with_weather(), demand_and_delay_inputs(spark, folder)))
+
+
+def code_categories_by_delay_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorical model inputs as the delay rate of their value in other years."""
+    return added_inputs.code_categories_by_delay_rate(_build(spark, folder).raw("flights"))
+
+
+def report_lost_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw flight rows per reason for which they drop out; the lost rows are written as a table."""
+    build = _build(spark, folder)
+    return lost_flights.count_by_reason(build.raw("flights"), build.lost_flights())
+
+
 # ---- streams over the input folder ----
 
 def _stream_dir(spark: SparkSession, kind: str, folder: str) -> str:

@@ -19,13 +19,15 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.operators.joins import saved
+
 FEATURES = "features"
 LABEL_COL = "label"
 
@@ -81,17 +83,6 @@ def prepare(df: DataFrame, indexer: PipelineModel, categorical: Sequence[str],
     return index_label(features, label, positive)
 
 
-def classifier_pipeline(categorical: Sequence[str], numeric: Sequence[str], classifier
-                        ) -> Pipeline:
-    """Indexers, assembler and a classifier as one estimator, for use on raw rows."""
-    indexer = StringIndexer(inputCols=list(categorical),
-                            outputCols=[f"{c}_IDX" for c in categorical],
-                            stringOrderType="frequencyDesc", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_IDX" for c in categorical] + list(numeric),
-                                outputCol=FEATURES, handleInvalid="keep")
-    return Pipeline(stages=[indexer, assembler, classifier])
-
-
 def decision_tree(max_depth: int = 10, max_bins: int = 32, seed: int = 42, **params):
     """A decision tree over ``features``/``label``; ``max_bins`` must cover every category."""
     return DecisionTreeClassifier(featuresCol=FEATURES, labelCol=LABEL_COL, maxDepth=max_depth,
@@ -104,6 +95,37 @@ def random_forest(max_bins: int = 800, seed: int = 42, **params):
                                   seed=seed, **params)
 
 
+def fit_forest_pipeline(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str,
+                        positive: str, fills: Mapping[str, float | None] | None = None, max_bins: int = 800,
+                        seed: int = 42) -> PipelineModel:
+    """Fill values, category codes and a random forest as one model for rows as they come.
+
+    ``fills`` replaces missing numbers.  Categories unseen in ``train`` get the code of NULL.
+    The model can be stored and read back whole (``model.save``, ``PipelineModel.load``).
+    """
+    def filled(c: str) -> str:
+        value = (fills or {}).get(c)
+        return f"coalesce(CAST(`{c}` AS DOUBLE), {'NULL' if value is None else f'{float(value)!r}D'}) AS `{c}_FILLED`"
+
+    fill = SQLTransformer(statement=f"SELECT *, {', '.join(map(filled, numeric))} FROM __THIS__")
+    indexer = fit_indexer(train, categorical)
+    assembler = VectorAssembler(inputCols=[f"{c}_IDX" for c in categorical] + [f"{c}_FILLED" for c in numeric],
+                                outputCol=FEATURES, handleInvalid="keep")
+    inputs = PipelineModel([fill, *indexer.stages, assembler])
+    # Named classes, so that rows of one class alone still give a model of two.
+    classes = {"ml_attr": {"type": "nominal", "name": LABEL_COL, "vals": ["0", "1"]}}
+    rows = saved(inputs.transform(train).select(FEATURES, label_column(label, positive).alias(LABEL_COL, metadata=classes)))
+    forest = random_forest(max_bins=max(max_bins, largest_category_count(indexer)), seed=seed).fit(rows)
+    return PipelineModel([*inputs.stages, forest])
+
+
+def predict(model, df: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    """``keep`` columns, PROBABILITY of class 1 and PREDICTION (> 0.5)."""
+    p = vector_to_array("probability")[1]
+    return model.transform(df).select(
+        *keep, p.alias("PROBABILITY"), F.when(p > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("PREDICTION"))
+
+
 def gradient_boosted_trees(max_iter: int = 50, max_depth: int = 10, max_bins: int = 800,
                            seed: int = 42, **params):
     """Boosted trees with logistic loss over ``features``/``label``."""
@@ -151,11 +173,7 @@ def tuning_report(cv_model: CrossValidatorModel, grid: Mapping[str, Sequence]) -
 
 def score_table(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns, LABEL (int), PROBABILITY of class 1 and PREDICTION (> 0.5)."""
-    scored = model.transform(df)
-    p = vector_to_array("probability")[1]
-    return scored.select(*keep, F.col(LABEL_COL).cast("int").alias("LABEL"),
-                         p.alias("PROBABILITY"),
-                         F.when(p > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("PREDICTION"))
+    return predict(model, df, [*keep, F.col(LABEL_COL).cast("int").alias("LABEL")])
 
 
 def feature_importance(model, names: Sequence[str]) -> list[tuple[str, float]]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -28,9 +28,11 @@ def _order_cols(order: Sequence[str]) -> list[Column]:
 
 def neighbour_value(df: DataFrame, key: str, order: Sequence[str], value: Column, out: str,
                     direction: str = "previous", bucket: Column | None = None,
-                    bucket_rows: int | None = None) -> DataFrame:
+                    bucket_rows: int | None = None, skip_nulls: bool = False) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same ``key``.
 
+    With ``skip_nulls`` (previous only) it is the last value before the row that is not NULL.
+
     Rows are ordered by ``order`` ascending with NULLs first; a NULL key is one
     series.  ``bucket`` must not decrease along that order (NULL buckets first);
     it only changes how the work is split, never the result.  Alternatively
@@ -41,7 +43,14 @@ def neighbour_value(df: DataFrame, key: str, order: Sequence[str], value: Column
     """
     if direction not in ("previous", "next"):
         raise ValueError(f"unknown direction {direction!r}")
-    pick = F.lag if direction == "previous" else F.lead
+    if skip_nulls and direction != "previous":
+        raise ValueError("NULLs can only be skipped backwards")
+
+    def pick(col, w: WindowSpec) -> Column:
+        if skip_nulls:
+            return F.last(col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        return (F.lag if direction == "previous" else F.lead)(col, 1).over(w)
+
     widths = None
     if bucket is None and bucket_rows is not None:
         widths = bucket_widths([(df, key, order[0])], bucket_rows)
@@ -49,7 +58,7 @@ def neighbour_value(df: DataFrame, key: str, order: Sequence[str], value: Column
             widths, bucket_rows = None, None   # every key fits one piece
     if bucket is None and bucket_rows is None:
         w = Window.partitionBy(key).orderBy(*_order_cols(order))
-        return df.withColumn(out, pick(value, 1).over(w))
+        return df.withColumn(out, pick(value, w))
 
     if widths is not None:
         rows = with_buckets(df, key, order[0], widths)
@@ -57,15 +66,18 @@ def neighbour_value(df: DataFrame, key: str, order: Sequence[str], value: Column
         rows = df.withColumn("_b", bucket)
     rows = rows.withColumn("_v", value).withColumn("_seed", F.lit(0))
     edge = F.max_by if direction == "previous" else F.min_by
-    ends = rows.groupBy(key, "_b").agg(edge("_v", F.struct(*order)).alias("_v"))
+    place = F.struct(*order)
+    if skip_nulls:
+        place = F.when(F.col("_v").isNotNull(), place)
+    ends = rows.groupBy(key, "_b").agg(edge("_v", place).alias("_v"))
     wb = Window.partitionBy(key).orderBy(F.col("_b").asc_nulls_first())
-    seeds = (ends.select(key, "_b", pick("_v", 1).over(wb).alias("_v"))
+    seeds = (ends.select(key, "_b", pick("_v", wb).alias("_v"))
              .where(F.col("_v").isNotNull())
              .withColumn("_seed", F.lit(1)))
     both = rows.unionByName(seeds, allowMissingColumns=True)
     seed_first = F.col("_seed").desc() if direction == "previous" else F.col("_seed").asc()
     w = Window.partitionBy(key, "_b").orderBy(seed_first, *_order_cols(order))
-    return (both.withColumn(out, pick("_v", 1).over(w))
+    return (both.withColumn(out, pick("_v", w))
             .where(F.col("_seed") == 0)
             .drop("_b", "_v", "_seed"))
 

@@ -9,6 +9,7 @@ finished stage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +141,29 @@ class FlightWeatherBuild:
         return self.stage("model_table", lambda: modeling.model_table(
             self.flights_with_weather()), n_files=self.shared_files)
 
+    def scheduled_flights_with_weather(self) -> DataFrame:
+        """Every scheduled leg once, flown or not, with the origin's latest report at the cutoff."""
+        from contrail.plans import forecasts
+
+        return self.stage("scheduled_flights_with_weather", lambda: joined.flights_with_weather(
+            forecasts.scheduled_legs(self.raw("flights")), self.clean_airports(), self.match_stations(),
+            self.clean_weather(), open_ended=True, bucket_rows=self.slice_rows), n_files=self.shared_files)
+
+    def score_scheduled_flights(self) -> DataFrame:
+        """Delay probabilities of the held-out year's schedule; the model and the scores are written."""
+        from contrail.plans import forecasts
+
+        root = self.stage_dir or f"{workspace.checkpoint_root(self.spark)}/{uuid.uuid4().hex}"
+        return self.stage("scheduled_scores", lambda: forecasts.score_scheduled_flights(
+            self.scheduled_flights_with_weather(), f"{root}/delay_forecast"))
+
+    def lost_flights(self) -> DataFrame:
+        """Raw flights that do not become labelled flights with weather, each with the REASON."""
+        from contrail.plans import lost_flights
+
+        return self.stage("lost_flights", lambda: lost_flights.reasons_by_flight(
+            self.raw("flights"), self.flights_with_weather()).where("REASON <> 'kept'"))
+
     def split_tables(self, seed: int = 42) -> dict[str, DataFrame]:
         """The model table split into train, validation and test tables (10 files each).
 

@@ -76,14 +76,19 @@ def clean_airports(airports: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def flight_features(flights: DataFrame) -> DataFrame:
-    """Typed calendar and time features of each flown leg (before the previous-leg flag).
+    """``leg_features`` of each flown leg."""
+    return leg_features(filter_completed(flights))
+
+
+def leg_features(flights: DataFrame, *keep: str) -> DataFrame:
+    """Typed calendar and time features of each leg (before the previous-leg flag), and the columns ``keep``.
 
     Calendar fields become text because a column's type decides its role in the
     models: text is categorical.  Flags become ``'0.0'``/``'1.0'``.
     """
-    f = filter_completed(flights)
     fl_date = F.try_to_date(F.col("FL_DATE"), "yyyy-MM-dd")
-    return f.select(
+    return flights.select(
+        *keep,
         "FLIGHT_ID",
         *[F.col(c).cast("string").alias(c)
           for c in ("YEAR", "QUARTER", "MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK")],
@@ -113,14 +118,16 @@ def flight_features(flights: DataFrame) -> DataFrame:
 LEG_ORDER = ["CRS_DEP_TIMESTAMP", "FLIGHT_ID"]
 
 
-def previous_leg(legs: DataFrame, value, out: str) -> DataFrame:
-    """``value`` of the aircraft's previous flown leg; legs with no tail are one chain.
+def previous_leg(legs: DataFrame, value, out: str, skip_nulls: bool = False) -> DataFrame:
+    """``value`` of the aircraft's previous leg; legs with no tail are one chain.
+
+    With ``skip_nulls``, legs whose ``value`` is NULL are passed over.
 
     Each chain is cut into time slices sized by its own leg count, so a busy
     chain (the legs with no tail number) is spread over many tasks.
     """
     return neighbour_value(legs, "TAIL_NUM", LEG_ORDER, value, out, "previous",
-                           bucket_rows=SLICE_ROWS)
+                           bucket_rows=SLICE_ROWS, skip_nulls=skip_nulls)
 
 
 def clean_flights(flights: DataFrame) -> DataFrame:
