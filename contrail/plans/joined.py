@@ -25,30 +25,37 @@ def report_time(reports: DataFrame) -> DataFrame:
                               minute_timestamp("DATE_PART", "HOUR_PART", "MINUTE_PART"))
 
 
+def place_flights(flights: DataFrame, airports: DataFrame, matches: DataFrame) -> DataFrame:
+    """Clean flights with both airports' coordinates, the origin's WEATHER_STATION and the CUTOFF.
+
+    The airport side is a small dimension (one row per used airport), broadcast after a size check.
+    """
+    dim = broadcast_if_small(
+        airports.select("AIRPORT", "LATITUDE", "LONGITUDE")
+        .join(matches.select("AIRPORT", "STATION"), "AIRPORT", "left"))
+    return join_dimension_roles(flights, dim, "AIRPORT", {
+        "ORIGIN": {"LATITUDE": "ORIGIN_LATITUDE", "LONGITUDE": "ORIGIN_LONGITUDE",
+                   "STATION": "WEATHER_STATION"},
+        "DEST": {"LATITUDE": "DEST_LATITUDE", "LONGITUDE": "DEST_LONGITUDE"},
+    }).withColumn("CUTOFF", prediction_cutoff("CRS_DEP_TIMESTAMP", LEAD_HOURS))
+
+
+REPORT_COLUMNS = ["OBS_ID", "REPORT_TIME", *MEASURE_COLUMNS]
+
+
 def flights_with_weather(flights: DataFrame, airports: DataFrame, matches: DataFrame,
                          reports: DataFrame, open_ended: bool = False,
                          bucket_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per clean flight with the origin's last report before the cutoff.
 
     ``flights`` is clean_flights, ``airports`` clean_airports, ``matches`` the
-    airport-to-station table and ``reports`` clean_weather.  The airport side is a
-    small dimension (one row per used airport), broadcast after a size check.
+    airport-to-station table and ``reports`` clean_weather.
     The weather side is matched by ``asof_join`` on (station, local report
     minute) against the cutoff, both local wall-clock values compared as stored;
     each station's series is sorted in time slices of about ``bucket_rows`` rows.
     """
-    dim = broadcast_if_small(
-        airports.select("AIRPORT", "LATITUDE", "LONGITUDE")
-        .join(matches.select("AIRPORT", "STATION"), "AIRPORT", "left"))
-    placed = join_dimension_roles(flights, dim, "AIRPORT", {
-        "ORIGIN": {"LATITUDE": "ORIGIN_LATITUDE", "LONGITUDE": "ORIGIN_LONGITUDE",
-                   "STATION": "WEATHER_STATION"},
-        "DEST": {"LATITUDE": "DEST_LATITUDE", "LONGITUDE": "DEST_LONGITUDE"},
-    }).withColumn("CUTOFF", prediction_cutoff("CRS_DEP_TIMESTAMP", LEAD_HOURS))
-    timed = report_time(reports)
-    joined = asof_join(placed, timed, "WEATHER_STATION", "STATION", "CUTOFF", "REPORT_TIME",
-                       "OBS_ID", ["OBS_ID", "REPORT_TIME", *MEASURE_COLUMNS],
-                       open_ended=open_ended, bucket_rows=bucket_rows)
+    joined = asof_join(place_flights(flights, airports, matches), report_time(reports), "WEATHER_STATION", "STATION",
+                       "CUTOFF", "REPORT_TIME", "OBS_ID", REPORT_COLUMNS, open_ended=open_ended, bucket_rows=bucket_rows)
     return joined.select(*JOINED_COLUMNS)
 
 

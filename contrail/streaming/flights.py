@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail import schemas
+from contrail import schemas, workspace
 from contrail.functions import hhmm_hour
+from contrail.operators.geo import check_zone_ids
+from contrail.operators.joins import semi_join_matched_stations
 from contrail.operators.relational import filter_completed
+from contrail.plans import cleaning
 from contrail.plans.build import FlightWeatherBuild
+from contrail.plans.joined import place_flights
+from contrail.sources.keyed_tables import KeyedTable
+from contrail.sources.tables import scan_parquet
 from contrail.streaming.ingest import (
+    BATCH,
     append_to_table,
-    latest_version,
     read_batches,
     read_stream,
     run_to_end,
-    write_changes,
+    upsert_changes,
+    write_batches,
 )
+from contrail.streaming.joined_slices import JoinedSlices
+from contrail.streaming.weather import clean_weather_schema, localise_batch
 
 ORIGIN_HOUR_SCHEMA = T.StructType([
     T.StructField("ORIGIN", T.StringType()), T.StructField("FL_DATE", T.DateType()),
@@ -33,7 +42,8 @@ def hourly_origin_delays(spark: SparkSession, flights_path: str, run_dir: str,
     """Running counts of flown, labelled and delayed departures per (origin, date, hour).
 
     Repeated deliveries are dropped (by FLIGHT_ID) before counting; a late leg
-    updates its own group.  Each micro-batch writes the groups it changed.
+    updates its own group.  Each micro-batch replaces the groups it changed in a table
+    partitioned by month.
     """
     stream = filter_completed(read_stream(spark, flights_path, schemas.FLIGHTS,
                                           files_per_trigger))
@@ -42,17 +52,17 @@ def hourly_origin_delays(spark: SparkSession, flights_path: str, run_dir: str,
                        hhmm_hour("CRS_DEP_TIME").alias("CRS_DEP_TIME_HOUR"))
               .agg(F.count(F.lit(1)).alias("FLIGHTS"), F.count("DEP_DEL15").alias("LABELLED"),
                    F.count_if(F.col("DEP_DEL15") == F.lit(1.0)).alias("DELAYED")))
-    query = write_changes(counts, f"{run_dir}/changes", f"{run_dir}/checkpoint", once)
+    query = upsert_changes(counts, origin_hours(spark, run_dir), f"{run_dir}/checkpoint", once)
     if not once:
         return query
     run_to_end(query)
-    return current_origin_hours(spark, run_dir)
+    return origin_hours(spark, run_dir).read()
 
 
-def current_origin_hours(spark: SparkSession, run_dir: str) -> DataFrame:
-    return latest_version(read_batches(spark, f"{run_dir}/changes", ORIGIN_HOUR_SCHEMA),
-                          ["ORIGIN", "FL_DATE", "CRS_DEP_TIME_HOUR"],
-                          [f.name for f in ORIGIN_HOUR_SCHEMA.fields])
+def origin_hours(spark: SparkSession, run_dir: str) -> KeyedTable:
+    """The table that ``hourly_origin_delays`` keeps: one row per origin, date and hour."""
+    return KeyedTable(spark, f"{run_dir}/table", ORIGIN_HOUR_SCHEMA, ["ORIGIN", "FL_DATE", "CRS_DEP_TIME_HOUR"],
+                      F.date_format("FL_DATE", "yyyy-MM"))
 
 
 def ingest_once(spark: SparkSession, path: str, schema: T.StructType, key: str, run_dir: str,
@@ -71,34 +81,35 @@ def flights_with_weather_stream(spark: SparkSession, flights_path: str, weather_
 
     Flights are ingested once per FLIGHT_ID with an exactly-once file sink.  Each
     US routine report is decoded, given its zone and local time once, in the
-    micro-batch that brings it (as in the clean-weather stream).  The joined table
-    is then rebuilt from what has arrived into a folder named after the ingested
-    files: station matching, the previous-leg flags and the as-of join run again,
-    the per-report decoding does not.  Every flight so reflects the latest reports,
-    late ones included, and an unchanged input reuses the finished build.
+    micro-batch that brings it (as in the clean-weather stream); when the zones
+    change, the reports are read again.  Station matching and the previous-leg flags
+    are redone whenever any input has changed, and the join only where its inputs have
+    (see ``streaming.joined_slices``).  Every flight so reflects the latest reports and
+    airports, and an unchanged input changes nothing.
     """
-    from contrail.sources.tables import scan_parquet
-    from contrail.streaming.ingest import BATCH, read_batches, write_batches
-    from contrail.streaming.weather import _clean_weather_schema, localise_batch
-    from contrail.operators.geo import check_zone_ids
-    from contrail.plans import cleaning
-
     zones = scan_parquet(spark, zones_path, schemas.TIME_ZONES)
     check_zone_ids(zones)
     flights = ingest_once(spark, flights_path, schemas.FLIGHTS, "FLIGHT_ID",
                           f"{run_dir}/flights", files_per_trigger)
+    zoned = f"{run_dir}/weather-{_short(workspace.input_state(spark, zones_path))}"
     reports = cleaning.reduce_weather(read_stream(spark, weather_path, schemas.WEATHER,
                                                   files_per_trigger))
-    run_to_end(write_batches(reports.dropDuplicates(["OBS_ID"]), f"{run_dir}/weather/reports",
-                             f"{run_dir}/weather/checkpoint", prepare=localise_batch(zones)))
-    decoded = read_batches(spark, f"{run_dir}/weather/reports", _clean_weather_schema())
-    files = sorted(spark.read.parquet(flights).inputFiles()) + sorted(decoded.inputFiles())
-    version = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    run_to_end(write_batches(reports.dropDuplicates(["OBS_ID"]), f"{zoned}/reports",
+                             f"{zoned}/checkpoint", prepare=localise_batch(zones)))
+    decoded = read_batches(spark, f"{zoned}/reports", clean_weather_schema()).drop(BATCH)
+    version = _short(workspace.input_state(spark, f"{run_dir}/flights/table", f"{zoned}/reports", airports_path))
     build = FlightWeatherBuild(spark, {"flights": flights, "weather": weather_path,
                                        "airports": airports_path, "time_zones": zones_path},
-                               stage_dir=f"{run_dir}/joined-{version}",
-                               decoded_reports=decoded.drop(BATCH))
-    return build.flights_with_weather()
+                               stage_dir=f"{run_dir}/stages-{version}", decoded_reports=decoded)
+    matches = build.match_stations()
+    slices = JoinedSlices(spark, f"{run_dir}/joined")
+    slices.refresh(place_flights(build.clean_flights(), build.clean_airports(), matches),
+                   semi_join_matched_stations(decoded, "STATION", matches, "STATION"), version)
+    return slices.read()
+
+
+def _short(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 # DuckDB SQL of the final stream results over the raw views: the batch results over

@@ -4,9 +4,9 @@ Sources are Parquet file streams: a folder that receives new files, or a single
 file.  Nothing is dropped as late: none of the stateful operators uses a
 watermark, so their state keeps every key seen (configure the RocksDB state
 store provider for large state).  Sinks are exactly-once: either Spark's file
-sink, whose commit log lists the files of finished batches, or a change log
-written per micro-batch with ``foreachBatch`` into a folder named by the batch
-id, so a replayed batch overwrites its own folder instead of adding rows.
+sink, whose commit log lists the files of finished batches; folders named by the
+batch id, so a replayed batch overwrites its own; or keyed tables, where repeating a
+batch's changes changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail import workspace
+from contrail.sources.keyed_tables import KeyedTable
 
 # Partition column of the per-batch folders (a leading underscore would hide them).
 BATCH = "stream_batch"
@@ -52,16 +53,10 @@ def append_to_table(df: DataFrame, table: str, checkpoint: str, once: bool = Tru
     return writer.start(table)
 
 
-def write_changes(df: DataFrame, changes: str, checkpoint: str, once: bool = True,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """Write each micro-batch's new or updated rows to ``changes/stream_batch=<id>``.
-
-    Overwriting the batch's own folder makes a replayed batch idempotent.
-    ``prepare`` may transform the batch with any batch operation first.
-    """
+def upsert_changes(df: DataFrame, table: KeyedTable, checkpoint: str, once: bool = True):
+    """Write each micro-batch's new or updated groups into ``table``, which keeps one row per key."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare is not None else batch
-        out.write.mode("overwrite").parquet(f"{changes}/{BATCH}={batch_id}")
+        table.upsert(batch, str(batch_id))
 
     writer = (df.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -71,8 +66,10 @@ def write_changes(df: DataFrame, changes: str, checkpoint: str, once: bool = Tru
 
 def write_batches(df: DataFrame, folder: str, checkpoint: str, once: bool = True,
                   prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """Append-mode variant of ``write_changes``: each batch's rows in its own folder.
+    """Write each micro-batch's rows to ``folder/stream_batch=<id>``.
 
+    Overwriting the batch's own folder makes a replayed batch idempotent.
+    ``prepare`` may transform the batch with any batch operation first.
     The micro-batch is kept in memory while ``prepare`` runs, since a batch step
     may read it more than once.
     """
@@ -91,21 +88,8 @@ def write_batches(df: DataFrame, folder: str, checkpoint: str, once: bool = True
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_batches`` or ``write_changes`` (empty if none yet)."""
+    """All rows written by ``write_batches`` (empty if none yet)."""
     if not workspace.path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType(), True)])
     return spark.read.schema(with_batch).parquet(folder)
-
-
-def latest_version(changes: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """The current table of a change log: per key, the row of the latest batch.
-
-    A key's rows are reduced with ``max_by`` over the batch id, a partial
-    aggregate, so a key updated in every batch does not gather its history in
-    one task before the reduction.
-    """
-    others = [c for c in columns if c not in keys]
-    row = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(BATCH)).alias("_row")
-    return changes.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{c}").alias(c)
-                                                           for c in others]).select(*columns)

@@ -10,22 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail import schemas
 from contrail.functions import MEASURES, decode_columns, time_parts, trim_code, utc_to_local
 from contrail.operators.geo import assign_timezone, check_zone_ids
-from contrail.operators.joins import broadcast_if_small, semi_join_matched_stations
+from contrail.operators.joins import broadcast_if_small, saved, semi_join_matched_stations
 from contrail.plans import cleaning
+from contrail.sources.keyed_tables import KeyedTable
 from contrail.sources.tables import scan_parquet
 from contrail.streaming.ingest import (
     BATCH,
     append_to_table,
-    latest_version,
     read_batches,
     read_stream,
     run_to_end,
+    upsert_changes,
     write_batches,
-    write_changes,
 )
 
 CONDITION_MEASURES = ["TMP_TEMP", "DEW_TEMP", "WND_SPEED", "VIS_DISTANCE"]
@@ -65,10 +66,8 @@ def clean_weather_stream(spark: SparkSession, weather_path: str, airports: DataF
     """Decoded, localised US routine reports, appended once each as they arrive.
 
     Every new report is decoded and given its zone and local time in its own
-    micro-batch.  Which stations count is decided when the table is read: the
-    stations nearest the clean airports among all positions received so far,
-    so a station that stops being nearest drops out and earlier rows of a new
-    nearest station come in.
+    micro-batch.  Those of the stations nearest the clean airports, among all positions
+    received so far, are then appended to the clean table (see ``current_clean_weather``).
     """
     check_zone_ids(zones)
     stream = cleaning.reduce_weather(read_stream(spark, weather_path, schemas.WEATHER,
@@ -83,19 +82,26 @@ def clean_weather_stream(spark: SparkSession, weather_path: str, airports: DataF
 
 def current_clean_weather(spark: SparkSession, run_dir: str, airports: DataFrame,
                           flights: DataFrame) -> DataFrame:
-    """The clean weather table as of the reports received so far."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType([f for f in _clean_weather_schema().fields])
-    reports = read_batches(spark, f"{run_dir}/reports", schema).drop(BATCH)
-    matches = cleaning.match_stations(cleaning.clean_airports(airports, flights), reports)
-    return semi_join_matched_stations(reports, "STATION", matches, "STATION") \
-        .select(*cleaning.CLEAN_WEATHER_COLUMNS)
-
-
-def _clean_weather_schema():
-    from pyspark.sql import types as T
+    """The clean weather table as of the reports received so far.
 
+    Reports of micro-batches that are not in the table yet are appended to it.  When
+    other stations become the nearest ones, a table for those is filled afresh.
+    """
+    reports = read_batches(spark, f"{run_dir}/reports", clean_weather_schema())
+    matches = saved(cleaning.match_stations(cleaning.clean_airports(airports, flights), reports)
+                    .select("STATION").where("STATION IS NOT NULL").distinct())
+    stations = matches.agg(F.count("*"), F.sum(F.xxhash64("STATION").cast("decimal(38,0)"))).first()
+    columns = T.StructType([*clean_weather_schema(), T.StructField(BATCH, T.LongType())])
+    table = KeyedTable(spark, f"{run_dir}/clean-{stations[0]}-{stations[1]}", columns, [BATCH], F.col(BATCH).cast("string"))
+    if BATCH in reports.columns:
+        new = saved(reports.select(BATCH).distinct().exceptAll(table.read().select(BATCH).distinct()))
+        if not new.isEmpty():
+            rows = semi_join_matched_stations(reports.join(F.broadcast(new), BATCH), "STATION", matches, "STATION")
+            table.replace(rows, new, str(new.agg(F.max(BATCH)).first()[0]))
+    return table.read().drop(BATCH)
+
+
+def clean_weather_schema():
     kinds = {"OBS_ID": T.LongType(), "DATE": T.TimestampNTZType(), "LATITUDE": T.DoubleType(),
              "LONGITUDE": T.DoubleType(), "LOCAL_TIME": T.TimestampNTZType(),
              "DATE_PART": T.DateType(), "HOUR_PART": T.IntegerType(),
@@ -111,8 +117,7 @@ def station_daily_reports(spark: SparkSession, weather_path: str, run_dir: str,
     """Running per-(station, UTC day) counts of reports and routine reports, latest time.
 
     Repeated deliveries are dropped first; a late report updates its own day.
-    Each micro-batch writes the groups it changed; the table is the latest
-    version of each group.
+    Each micro-batch replaces the groups it changed in a table partitioned by month.
     """
     stream = read_stream(spark, weather_path, schemas.WEATHER, files_per_trigger)
     counts = (stream.dropDuplicates(["OBS_ID"])
@@ -120,23 +125,21 @@ def station_daily_reports(spark: SparkSession, weather_path: str, run_dir: str,
               .agg(F.count(F.lit(1)).alias("REPORTS"),
                    F.count_if(F.col("REPORT_TYPE").contains("FM-15")).alias("ROUTINE"),
                    F.max("DATE").alias("LATEST")))
-    query = write_changes(counts, f"{run_dir}/changes", f"{run_dir}/checkpoint", once)
+    query = upsert_changes(counts, station_days(spark, run_dir), f"{run_dir}/checkpoint", once)
     if not once:
         return query
     run_to_end(query)
-    return current_station_days(spark, run_dir)
-
+    return station_days(spark, run_dir).read()
 
-def current_station_days(spark: SparkSession, run_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
 
+def station_days(spark: SparkSession, run_dir: str) -> KeyedTable:
+    """The table that ``station_daily_reports`` keeps: one row per station and UTC day."""
     schema = T.StructType([T.StructField("STATION", T.StringType()),
                            T.StructField("DAY", T.DateType()),
                            T.StructField("REPORTS", T.LongType()),
                            T.StructField("ROUTINE", T.LongType()),
                            T.StructField("LATEST", T.TimestampNTZType())])
-    return latest_version(read_batches(spark, f"{run_dir}/changes", schema),
-                          ["STATION", "DAY"], [f.name for f in schema.fields])
+    return KeyedTable(spark, f"{run_dir}/table", schema, ["STATION", "DAY"], F.date_format("DAY", "yyyy-MM"))
 
 
 def latest_station_conditions(spark: SparkSession, weather_path: str, run_dir: str,
@@ -155,22 +158,20 @@ def latest_station_conditions(spark: SparkSession, weather_path: str, run_dir: s
                             F.struct("DATE", "OBS_ID")).alias("_r"))
               .select("STATION", *[F.col(f"_r.{c}").alias(c)
                                    for c in ["OBS_ID", "DATE", *CONDITION_MEASURES]]))
-    query = write_changes(newest, f"{run_dir}/changes", f"{run_dir}/checkpoint", once)
+    query = upsert_changes(newest, station_conditions(spark, run_dir), f"{run_dir}/checkpoint", once)
     if not once:
         return query
     run_to_end(query)
-    return current_conditions(spark, run_dir)
-
+    return station_conditions(spark, run_dir).read()
 
-def current_conditions(spark: SparkSession, run_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
 
+def station_conditions(spark: SparkSession, run_dir: str) -> KeyedTable:
+    """The table that ``latest_station_conditions`` keeps: one row per station."""
     schema = T.StructType([T.StructField("STATION", T.StringType()),
                            T.StructField("OBS_ID", T.LongType()),
                            T.StructField("DATE", T.TimestampNTZType()),
                            *[T.StructField(c, T.IntegerType()) for c in CONDITION_MEASURES]])
-    return latest_version(read_batches(spark, f"{run_dir}/changes", schema), ["STATION"],
-                          [f.name for f in schema.fields])
+    return KeyedTable(spark, f"{run_dir}/table", schema, ["STATION"], F.pmod(F.xxhash64("STATION"), F.lit(16)).cast("string"))
 
 
 def static_tables(spark: SparkSession, airports_path: str, flights_path: str, zones_path: str):
