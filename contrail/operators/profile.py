@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,39 +148,30 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Pairwise deletion: each pair uses the rows where both values are known.  R is
     NULL with fewer than two such rows or when either side is constant over them.
-    Each row is unpivoted into one (pair, x, y) row per unordered pair and the
-    co-moments are aggregated per pair; the partial aggregates are computed in
-    the same stage as the unpivot, so the shuffle carries one small row per pair
-    and task.  ``regr_sxx`` and friends update co-moments incrementally, which
-    stays accurate for large, offset values where raw sums of squares would not.
-    Each unordered pair is aggregated once and written out in both orders.
+
+    Each row becomes one vector: the values (0 where missing), which of them are
+    known, and their squares.  The sum of these vectors' outer products, a small
+    matrix that Spark adds up task by task, holds all that the correlations need.
+    Values are taken from their column's rounded mean, so that large, offset values
+    lose no digits.
     """
     cols = list(cols)
-    names = F.array(*[F.lit(c) for c in cols])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    # One row per (input row, pair): the pair's positions come from two constant
-    # arrays, which keeps the generated code small.
-    values = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
-    firsts = F.array(*[F.lit(i) for i, _ in pairs])
-    seconds = F.array(*[F.lit(j) for _, j in pairs])
-    long = (values.select("_v", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("_p"))
-            .select(F.element_at(firsts, F.col("_p")).alias("_a"),
-                    F.element_at(seconds, F.col("_p")).alias("_b"), "_v")
-            .select("_a", "_b", F.element_at("_v", F.col("_a") + 1).alias("_x"),
-                    F.element_at("_v", F.col("_b") + 1).alias("_y")))
-    mom = long.groupBy("_a", "_b").agg(
-        F.regr_count("_y", "_x").alias("_n"), F.regr_sxy("_y", "_x").alias("_sxy"),
-        F.regr_sxx("_y", "_x").alias("_sxx"), F.regr_syy("_y", "_x").alias("_syy"))
-    n, sxy, sxx, syy = F.col("_n"), F.col("_sxy"), F.col("_sxx"), F.col("_syy")
-    # Rounding can push |r| a hair past 1; clamp (least/greatest would skip a NULL r).
-    raw = sxy / F.sqrt(sxx * syy)
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    r = F.when(F.col("_a") == F.col("_b"), F.when((n >= 2) & (sxx > 0), F.lit(1.0))).otherwise(r)
-    a_name, b_name = F.element_at(names, F.col("_a") + 1), F.element_at(names, F.col("_b") + 1)
-    both_ways = F.when(F.col("_a") == F.col("_b"),
-                       F.array(F.struct(a_name.alias("A"), b_name.alias("B")))) \
-        .otherwise(F.array(F.struct(a_name.alias("A"), b_name.alias("B")),
-                           F.struct(b_name.alias("A"), a_name.alias("B"))))
-    return (mom.select(F.explode(both_ways).alias("_ab"), r.alias("R"),
-                       n.cast("long").alias("PAIRS"))
-            .select(F.col("_ab.A").alias("A"), F.col("_ab.B").alias("B"), "R", "PAIRS"))
+    names = [f"_{i}" for i in range(len(cols))]
+    values = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
+    means = values.agg(*[F.coalesce(F.round(F.avg(n)), F.lit(0.0)).alias(n) for n in names]).first()
+    centred = values.select(*[(F.col(n) - means[n]).alias(n) for n in names])
+    known = [F.coalesce(F.col(n), F.lit(0.0)) for n in names]
+    parts = F.array(*known, *[F.col(n).isNotNull().cast("double") for n in names], *[v * v for v in known])
+    vectors = MLUtils.convertVectorColumnsFromML(centred.select(array_to_vector(parts).alias("v")), "v")
+    k = len(cols)
+    products = RowMatrix(vectors, numCols=3 * k).computeGramianMatrix().toArray()
+    xy, both, x, xx = (products[:k, :k], products[k:2 * k, k:2 * k], products[:k, k:2 * k], products[2 * k:, k:2 * k])
+    n = np.maximum(both, 1)
+    spread = xx - x * x / n  # of the first column of each pair, over the rows where both are known
+    varies = (both >= 2) & (spread > 1e-12 * xx)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.clip((xy - x * x.T / n) / np.sqrt(spread * spread.T), -1, 1)
+    np.fill_diagonal(r, 1.0)
+    rows = [(a, b, float(r[i, j]) if varies[i, j] and varies[j, i] else None, int(both[i, j]))
+            for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "A string, B string, R double, PAIRS bigint")

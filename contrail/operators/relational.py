@@ -36,10 +36,6 @@ def filter_report_type(df: DataFrame, col: str = "REPORT_TYPE", token: str = "FM
     return df.where(F.col(col).contains(token))
 
 
-def filter_in_list(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Rows whose ``col`` is one of a literal set of values."""
-    return df.where(F.col(col).isin(list(values)))
-
 
 def filter_labelled(df: DataFrame, label: str) -> DataFrame:
     """Rows with a known label."""

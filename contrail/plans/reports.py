@@ -8,7 +8,7 @@ fraction from 0 to 1, NULL when no row has the flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import MEASURES, minute_timestamp, status_columns
@@ -157,8 +157,6 @@ def late_arrival_runs(flights: DataFrame) -> DataFrame:
     tail number are left out: they are not one aircraft.  Each window covers one
     aircraft-day, a few legs.
     """
-    from pyspark.sql import Window
-
     legs = flights.where(F.col("TAIL_NUM").isNotNull())
     late = (F.coalesce(F.col("ARR_DEL15") == F.lit("1.0"), F.lit(False))).cast("int")
     w = (Window.partitionBy("TAIL_NUM", "FL_DATE")
@@ -243,26 +241,21 @@ def delay_rate_by_measure_decile(joined: DataFrame) -> DataFrame:
     over legs with a reading; a reading v falls in band 1 + (number of cut points
     below v), so equal readings share a band and a band may be empty.  One row
     per (MEASURE, BAND) with legs: FLIGHTS, DEP_DELAY_RATE and the LO and HI
-    readings seen in the band.  The cut points (nine per measure) are one
-    aggregate pass and are broadcast as a table of one row per measure.
+    readings seen in the band.
+
+    Legs are counted once per (measure, reading).  A cut point lies below a reading
+    when the smaller readings make up its share, so running counts give the bands.
     """
-    qs = [k / 10 for k in range(1, 10)]
-    cut_aggs = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{m}`)").alias(f"_{i}_{j}")
-                for i, m in enumerate(DECILE_MEASURES) for j, q in enumerate(qs)]
-    one = joined.agg(*cut_aggs)
-    cuts = one.select(F.inline(F.array(*[
-        F.struct(F.lit(m).alias("MEASURE"),
-                 F.array(*[F.col(f"_{i}_{j}").cast("int") for j in range(len(qs))]).alias("_cuts"))
-        for i, m in enumerate(DECILE_MEASURES)])))
     long = joined.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("MEASURE"), F.col(m).cast("int").alias("_v"),
-                 F.col("DEP_DEL15").alias("_flag")) for m in DECILE_MEASURES])))
-    banded = (long.where(F.col("_v").isNotNull())
-              .join(F.broadcast(cuts), "MEASURE")
-              .withColumn("BAND", (F.size(F.filter("_cuts", lambda c: c < F.col("_v"))) + 1)
-                          .cast("int")))
-    return banded.groupBy("MEASURE", "BAND").agg(
-        F.count(F.lit(1)).alias("FLIGHTS"), flag_rate("_flag").alias("DEP_DELAY_RATE"),
+                 F.col("DEP_DEL15").try_cast("double").alias("_flag")) for m in DECILE_MEASURES])))
+    readings = long.where(F.col("_v").isNotNull()).groupBy("MEASURE", "_v").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_flag").alias("_late"), F.count("_flag").alias("_known"))
+    measure = Window.partitionBy("MEASURE")
+    smaller = F.sum("_n").over(measure.orderBy("_v")) - F.col("_n")
+    band = F.least(F.floor(smaller * 10 / F.sum("_n").over(measure)), F.lit(9)) + 1
+    return readings.withColumn("BAND", band.cast("int")).groupBy("MEASURE", "BAND").agg(
+        F.sum("_n").alias("FLIGHTS"), F.try_divide(F.sum("_late"), F.sum("_known")).alias("DEP_DELAY_RATE"),
         F.min("_v").alias("LO"), F.max("_v").alias("HI"))
 
 

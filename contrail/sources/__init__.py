@@ -1,11 +1,8 @@
 """Reading the raw inputs and writing stage and result tables."""
 
 from contrail.sources.sinks import (
-    cache_table,
-    partition_by_key,
     sink_parquet,
     sink_parquet_files,
-    sql_over_views,
     stage_table,
 )
 from contrail.sources.tables import (
@@ -14,15 +11,11 @@ from contrail.sources.tables import (
     read_table,
     read_time_zones,
     read_weather,
-    lookup_from_rows,
     scan_csv,
     scan_parquet,
 )
 
 __all__ = [
-    "cache_table",
-    "lookup_from_rows",
-    "partition_by_key",
     "read_airports",
     "read_flights",
     "read_table",
@@ -32,6 +25,5 @@ __all__ = [
     "scan_parquet",
     "sink_parquet",
     "sink_parquet_files",
-    "sql_over_views",
     "stage_table",
 ]

@@ -25,17 +25,13 @@ from contrail.operators.relational import (
     dedupe_by_key,
     exclude_columns,
     filter_completed,
-    filter_in_list,
     row_count,
     select_by_type,
     union_keys,
 )
 from contrail.operators.windows import validity_intervals
 from contrail.sources import (
-    lookup_from_rows,
-    partition_by_key,
     sink_parquet_files,
-    sql_over_views,
 )
 
 
@@ -45,7 +41,6 @@ def test_filters_and_casts(spark):
     assert filter_completed(df).count() == 1          # a NULL flag drops the row
     cast = cast_columns(df, {"n": "int"}).collect()
     assert [r.n for r in cast] == [12, None, 3, None]  # malformed becomes NULL
-    assert filter_in_list(df, "n", ["3", "x"]).count() == 2
     assert select_by_type(df, "numeric") == ["CANCELLED", "DIVERTED"]
     assert select_by_type(df, "categorical") == ["n"]
     assert exclude_columns(df, ["n", "absent"]).columns == ["CANCELLED", "DIVERTED"]
@@ -89,14 +84,10 @@ def test_label_index_by_frequency(spark):
     assert [r.label for r in index_label(df, "y", "1.0").collect()] == [0.0, 0.0, 1.0]
 
 
-def test_sinks_lookup_and_sql(spark):
+def test_fixed_number_of_files(spark):
     out = tempfile.mkdtemp(prefix="contrail-sink-")
     sink_parquet_files(spark.range(1000), f"{out}/t", 10)
     assert len(glob.glob(os.path.join(out, "t", "*.parquet"))) == 10
-    codes = lookup_from_rows(spark, [("A", 1), ("B", 2)], "code string, n int")
-    got = sql_over_views(spark, "SELECT sum(n) AS s FROM {codes}", codes=codes).first().s
-    assert got == 3
-    assert partition_by_key(codes, ["code"], 4).rdd.getNumPartitions() == 4
 
 
 def test_asof_join_equals_intervals_plus_interval_join(spark):
