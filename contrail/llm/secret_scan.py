@@ -28,7 +28,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARS},}}")
-_ORDINARY_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_JOINTS = re.compile(r"[/_+=-]+")
+_NAME_PART = re.compile(r"[a-z0-9]*|[A-Z0-9]*|[A-Z][a-z0-9]*")
 # Strings that look random but name content or things: digests (MD5, SHA-1, SHA-2) and UUIDs.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
                     r"|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
@@ -46,31 +47,43 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
 def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
     """Whether a string is random by its characters per token, digests and identifiers aside.
 
-    Words joined by signs and strings without digits or with hardly any letters
-    (names, numbers, times) are identifiers too.
+    A string is an identifier when words of the vocabulary make up much of its letters.
+    In names joined by signs, where no part mixes capitals into small letters, short words
+    count too.
     """
     letters = sum(map(str.isalpha, string))
-    if _KNOWN.fullmatch(string) or letters < 5 or not re.search("[0-9]", string):
+    if _KNOWN.fullmatch(string) or letters < 5:
         return False
-    if len(string) >= 5 * len(_ORDINARY_WORD.findall(string)):
+    # The vocabulary knows few words in capitals.
+    tokens = encoding.encode_ordinary(string.lower() if string.isupper() else string)
+    if len(string) >= MAX_CHARS_PER_TOKEN * len(tokens):
         return False
-    return len(string) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(string))
+    parts = _JOINTS.split(string)
+    shortest, share = (3, 0.25) if len(parts) > 1 and all(map(_NAME_PART.fullmatch, parts)) else (4, 0.3)
+    words = (t for t in map(encoding.decode_single_token_bytes, tokens) if len(t) >= shortest and t.isalpha())
+    return sum(map(len, words)) < share * letters
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """Spans of one text as (start, number of the kind in ``KINDS``, end), sorted."""
-    spans = []
+    fixed = []
     lower = text.lower()
     if any(word in lower for word in _KEYWORDS):
-        spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        fixed += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
-        spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
+        fixed += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
+    fixed.sort()
+    found, passed, reach = [], 0, 0
     for m in _LONG.finditer(text):
         start, end = m.span()
-        spans += [(h.start(), 2, h.end()) for h in _HEX.finditer(text, start, end)]
-        if not any(a < end and start < b for a, _, b in spans) and is_random(m[0], encoding):
-            spans.append((start, 3, end))
-    return sorted(spans)
+        while passed < len(fixed) and fixed[passed][0] < end:
+            reach = max(reach, fixed[passed][2])
+            passed += 1
+        hexes = [(h.start(), 2, h.end()) for h in _HEX.finditer(text, start, end)]
+        found += hexes
+        if not hexes and reach <= start and is_random(m[0], encoding):
+            found.append((start, 3, end))
+    return sorted(fixed + found)
 
 
 def scan_secrets(docs: DataFrame, ranks: str) -> DataFrame:
