@@ -31,6 +31,17 @@ _PHRASE = re.compile(rf"\b(?:{'|'.join(BOILERPLATE)})\b")
 MIN_PHRASE_PERCENT = 40
 _SENTENCE_MARK = re.compile("[.,;:!?…。、！？؟।]")
 
+# Lines of source code in common notations: assignments, calls, statement ends, comments and brackets.
+_CODE = re.compile(r"""^\s*(?:[\w.\[\]"'*]+(?:,\s*[\w.*]+)*\s*(?::\s*[\w.\[\], |]+)?(?:[-+*/|&%^]|//|<<|>>)?=(?!=)\s*\S
+    |@\w|\#!|//|/\*|```|\"\"\"|\'\'\'|[\[\](){}]+[;,:]?\s*$|["'(\[{].*[,)\]}]\s*$|\.\.\.\s*$
+    |(?:import|from|package|using|\#include)\s+[\w.<"/]+(?:\s+import\b.*|\s+as\s+\w+)?[;>"]?\s*$
+    |(?:else|try|finally|pass|break|continue|return|end|done|fi|do|begin)\s*[:;{]?\s*$
+    |(?:return|raise|yield|del|assert|global|not|and|or)\s[^.]*[\w)\]}'"]\s*$)
+    |\w\((?!s\))|[;{}]\s*$|^\s*(?:if|elif|for|while|with|def|class|except|case)\b.*:\s*$""", re.VERBOSE)
+MIN_CODE_LINES = 4
+MAX_CODE_GAP = 6
+MIN_TABLE_ROWS = 3
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
 ASSESSMENT = StructType([*(StructField(c, LongType()) for c in COUNTS),
                          StructField("removed_lines", ArrayType(IntegerType()))])
@@ -92,11 +103,48 @@ def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def structured_blocks(lines: list[str]) -> list[range]:
+    """Stretches of source code and of table rows, in order.
+
+    Code is a stretch where at least half the lines that are not blank look like
+    code, and there are four such lines or more; a text with a third of such lines is code
+    throughout.  A table is three or more rows in sequence with the same separators.
+    """
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    code = [k for k, i in enumerate(filled) if _CODE.search(lines[i])]
+    if len(code) >= MIN_CODE_LINES and 3 * len(code) >= len(filled):
+        return [range(len(lines))]
+    blocks, start = [], 0
+    for end in range(1, len(code) + 1):
+        if end == len(code) or code[end] - code[end - 1] > MAX_CODE_GAP:
+            if end - start >= MIN_CODE_LINES and 2 * (end - start) > code[end - 1] - code[start]:
+                blocks.append(range(filled[code[start]], filled[code[end - 1]] + 1))
+            start = end
+    start, columns = 0, 0
+    for i in range(len(lines) + 1):
+        here = max(lines[i].count("|"), lines[i].count("\t")) if i < len(lines) else -1
+        if here != columns:
+            if columns >= 2 and i - start >= MIN_TABLE_ROWS:
+                blocks.append(range(start, i))
+            start, columns = i, here
+    return sorted(blocks, key=lambda b: b.start)
+
+
 def assess_text(text: str) -> tuple:
-    """The fields of ``ASSESSMENT`` for one whole text."""
+    """The fields of ``ASSESSMENT`` for one whole text.
+
+    Code and tables are judged as a whole: they only go when at least three quarters of
+    their lines repeat earlier ones.
+    """
+    lines = text.split("\n")
+    blocks, inside = structured_blocks(lines), {}
+    for block in blocks:
+        inside.update(dict.fromkeys(block, block))
     words, seen, removed = [], set(), []
     repeated = lost = 0
-    for number, line in enumerate(text.split("\n")):
+    fresh = {block: [] for block in blocks}  # per line with words, whether it is new
+    sizes = dict.fromkeys(blocks, 0)
+    for number, line in enumerate(lines):
         # bytes.split() separates at exactly the characters of WHITE.
         here = line.encode("utf-8").split()
         if not here:
@@ -105,12 +153,19 @@ def assess_text(text: str) -> tuple:
         again = line in seen
         repeated += again
         seen.add(line)
-        if again or _stutters(here) or line_fault(line, len(here)):
+        if block := inside.get(number):
+            fresh[block].append(not again)
+            sizes[block] += len(here)
+        elif again or _stutters(here) or line_fault(line, len(here)):
             removed.append(number)
             lost += len(here)
+    for block, new in fresh.items():
+        if 4 * sum(new) <= len(new):
+            removed += [i for i in block if inside[i] == block and lines[i].strip(WHITE)]
+            lost += sizes[block]
     word_chars = len(text) - sum(map(text.count, WHITE))
     symbols = sum(map(text.count, SYMBOLS))
-    return len(words), word_chars, symbols, repeated, repeated_words(words), lost, removed
+    return len(words), word_chars, symbols, repeated, repeated_words(words), lost, sorted(removed)
 
 
 @F.arrow_udf(ASSESSMENT)
