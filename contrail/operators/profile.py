@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -172,6 +173,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     with np.errstate(divide="ignore", invalid="ignore"):
         r = np.clip((xy - x * x.T / n) / np.sqrt(spread * spread.T), -1, 1)
     np.fill_diagonal(r, 1.0)
-    rows = [(a, b, float(r[i, j]) if varies[i, j] and varies[j, i] else None, int(both[i, j]))
-            for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return df.sparkSession.createDataFrame(rows, "A string, B string, R double, PAIRS bigint")
+    return df.sparkSession.createDataFrame(pa.table({
+        "A": np.repeat(cols, k), "B": np.tile(cols, k), "R": pa.array(r.ravel(), mask=~(varies & varies.T).ravel()),
+        "PAIRS": both.ravel().astype(np.int64)}))
