@@ -8,6 +8,7 @@ files are read from the folder that the environment variable ``TOKENIZER_DIR`` n
 from __future__ import annotations
 
 import os
+import secrets as secrets_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from contrail.llm import (
     simhash,
     token_counts,
 )
+from contrail.workspace import checkpoint_root, is_finished
 
 VOCABULARY = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
@@ -92,9 +94,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key: the session's setting, or a random one kept in the checkpoint folder.
+
+    Whoever knows the key can restore the numbers.  It is part of query plans, so let
+    ``spark.sql.redaction.string.regex`` match it where plans are logged.
+    """
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    path = f"{checkpoint_root(spark)}/pseudonym-key"
+    if not is_finished(spark, path):
+        spark.createDataFrame([(secrets_.token_hex(32),)], "key string").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()[0]
+
+
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its personal numbers, dates and addresses replaced by pseudonyms."""
-    return pseudonyms.pseudonymise(_documents(spark, folder), spark.conf.get(KEY_SETTING, "contrail"))
+    return pseudonyms.pseudonymise(_documents(spark, folder), pseudonym_key(spark))
 
 
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
