@@ -10,6 +10,7 @@ source's permuted blocks, so no two shards share one, and shuffles them.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ SHARD_PARTS = 8
 SEED = 20_240_501
 # A prime beyond any number of blocks it permutes; products stay within 63 bits.
 STRIDE = 2_654_435_761
+# Levels of the splitting tree that one task works off before its nodes are spread, and the most tasks for them.
+SPREAD_LEVELS = 5
+MAX_TREE_TASKS = 4096
 # Documents ranked together when a source is laid end to end.
 BUCKET_DOCS = 2_000
 
@@ -71,11 +75,17 @@ def _log_factorial(n: Column) -> Column:
     return F.when(n < 10, small).otherwise(series)
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` names it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _draw_left(total: Column, own: Column, slots: Column, uniform: Column) -> Column:
     """A hypergeometric draw: of ``total`` blocks, ``own`` of one source, how many fall in ``slots``.
 
     Adds up the probabilities from the low end until they pass ``uniform``; values
-    more than 9 standard deviations off are left out.
+    more than 9 standard deviations off are left out.  Each probability follows from
+    the one before it.
     """
     share = own / F.greatest(total, F.lit(1))
     mean = slots * share
@@ -87,44 +97,55 @@ def _draw_left(total: Column, own: Column, slots: Column, uniform: Column) -> Co
         return _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
 
     def step(state: Column, x: Column) -> Column:
-        chance = F.exp(ways(own, x) + ways(total - own, slots - x) - ways(total, slots))
-        return F.struct((state["sum"] + chance).alias("sum"),
+        ratio = (own - x).cast("double") * (slots - x) / ((x + 1).cast("double") * (total - own - slots + x + 1))
+        return F.struct((state["sum"] + state["chance"]).alias("sum"), (state["chance"] * ratio).alias("chance"),
                         F.when(state["sum"] < uniform, x).otherwise(state["x"]).alias("x"))
 
-    return F.aggregate(F.sequence(low, high), F.struct(F.lit(0.0).alias("sum"), low.alias("x")), step)["x"]
+    def add_up(ends: Column) -> Column:
+        first = ends["low"]
+        chance = F.exp(ways(own, first) + ways(total - own, slots - first) - ways(total, slots))
+        start = F.struct(F.lit(0.0).alias("sum"), chance.alias("chance"), first.alias("x"))
+        return F.aggregate(F.sequence(first, ends["high"]), start, step)["x"]
+
+    return _let(F.struct(low.alias("low"), high.alias("high")), add_up)
 
 
 def shard_quotas(quotas: DataFrame, levels: int) -> DataFrame:
-    """Deals ``quotas(source, blocks)`` out to 2**levels shards: source, shard and quota.
+    """Deals ``quotas(source, blocks)`` out to 2**levels shards: source, shard, first and quota.
 
-    A multivariate hypergeometric tree: every node knows its blocks per source
-    and gives half of all its slots to the left child, drawing source after
-    source from what is left.  The shards' quotas of a source add up to its blocks.
+    A multivariate hypergeometric tree: every node knows its stretch of each source's
+    blocks and gives half of all its slots to the left child, drawing source after
+    source from what is left.  The shards' stretches, ``quota`` blocks from number
+    ``first`` on, cover each source without a gap.  The nodes are spread over more
+    tasks every ``SPREAD_LEVELS`` levels, and the shards once more at the end.
     """
-    entry = F.struct("source", F.col("blocks").alias("n"))
+    entry = F.struct("source", F.lit(0).cast("bigint").alias("first"), F.col("blocks").alias("n"))
     nodes = quotas.where("blocks > 0").agg(F.array_sort(F.collect_list(entry)).alias("held")).select(
         F.lit(1).cast("bigint").alias("node"), "held")
     node = F.col("node")  # numbered from 1 at the root, as in a heap; seeds the node's draws
 
     def deal(state: Column, x: Column) -> Column:
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), node, x["source"]), 11) / float(1 << 53)
-        left = _draw_left(state["total"], x["n"], state["slots"], uniform)
-        return F.struct((state["total"] - x["n"]).alias("total"), (state["slots"] - left).alias("slots"),
-                        F.concat(state["left"], F.array(left)).alias("left"))
+        return _let(_draw_left(state["total"], x["n"], state["slots"], uniform), lambda left: F.struct(
+            (state["total"] - x["n"]).alias("total"), (state["slots"] - left).alias("slots"),
+            F.concat(state["left"], F.array(left)).alias("left")))
 
     def child(side: int) -> Column:
         own = F.zip_with("held", "left", lambda x, n: F.struct(
-            x["source"].alias("source"), (n if side == 0 else x["n"] - n).alias("n")))
+            x["source"].alias("source"), (x["first"] + n * side).alias("first"),
+            (n if side == 0 else x["n"] - n).alias("n")))
         return F.struct((node * 2 + side).alias("node"), F.filter(own, lambda x: x["n"] > 0).alias("held"))
 
     total = F.aggregate("held", F.lit(0).cast("bigint"), lambda a, x: a + x["n"])
     none = F.expr("CAST(array() AS array<bigint>)")
     start = F.struct(total.alias("total"), F.floor(total / 2).alias("slots"), none.alias("left"))
-    for _ in range(levels):
-        split = nodes.withColumn("left", F.aggregate("held", start, deal)["left"])
-        nodes = split.select(F.explode(F.array(child(0), child(1))).alias("child")).select("child.*")
+    left, children = F.aggregate("held", start, deal)["left"], F.explode(F.array(child(0), child(1))).alias("child")
+    for level in range(1, levels + 1):
+        nodes = nodes.withColumn("left", left).select(children).select("child.*")
+        if level % SPREAD_LEVELS == 0 or level == levels:
+            nodes = nodes.repartition(min(1 << level, MAX_TREE_TASKS), "node")
     return nodes.select(node - (1 << levels), F.explode("held").alias("x")).toDF("shard", "x").select(
-        "x.source", "shard", F.col("x.n").alias("quota"))
+        "x.source", "shard", "x.first", F.col("x.n").alias("quota"))
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
@@ -176,7 +197,7 @@ def measured_sources(sizes: DataFrame) -> DataFrame:
 
 
 def draw_mix(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """The mix as stretches of documents: doc_id, row_id, content, start, n_words, copy, shard and place.
+    """The mix as stretches of documents: doc_id, row_id, content, size, start, n_words, copy, shard and place.
 
     ``start`` is the stretch's first word in its document, ``copy`` counts the
     passes over the source before it, and the rows of a shard are in random order
@@ -195,9 +216,8 @@ def draw_mix(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     levels = max(0, math.ceil(math.log2(max(1, total / SHARD_WORDS))))
 
     quotas = shard_quotas(plan.select("source", "blocks"), levels)
-    by_shard = Window.partitionBy("source").orderBy("shard")
-    stretches = quotas.withColumn("end", F.sum("quota").over(by_shard)).select(
-        F.col("source").alias("s"), "shard", F.explode(F.sequence(F.col("end") - F.col("quota"), F.col("end") - 1)).alias("draw"))
+    stretches = quotas.select(F.col("source").alias("s"), "shard", F.explode(
+        F.sequence(F.col("first"), F.col("first") + F.col("quota") - 1)).alias("draw"))
     drawn = stretches.join(F.broadcast(plan) if levels == 0 else plan, F.col("s").eqNullSafe(F.col("source")))
     # The last, shorter block of a source comes last in each pass; the others are permuted.
     rank = F.col("draw") % F.col("n")
@@ -217,8 +237,8 @@ def draw_mix(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     first = F.greatest(F.col("begin"), F.col("block") * block)
     last = F.least(F.col("begin") + F.col("size"), F.col("block") * block + F.col("words"))
     return pieces.join(drawn, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).select(
-        "doc_id", "row_id", "content", (first - F.col("begin")).alias("start"), (last - first).alias("n_words"), "copy", "shard", "place",
-    ).where("n_words > 0")
+        "doc_id", "row_id", "content", "size", (first - F.col("begin")).alias("start"), (last - first).alias("n_words"),
+        "copy", "shard", "place").where("n_words > 0")
 
 
 def mixed_words(docs: DataFrame) -> DataFrame:
@@ -246,25 +266,32 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     rows agree in doc_id, source and text, one of them gives the other columns of all.
     """
     sizes = measured_documents(docs)
-    mix = draw_mix(sizes, measured_sources(sizes)).select(F.struct("*").alias("mix"))
+    stretch = F.struct("start", "n_words", "shard", "place", (F.col("n_words") == F.col("size")).alias("whole"))
+    mix = draw_mix(sizes, measured_sources(sizes)).groupBy("content", "row_id").agg(
+        F.collect_list(stretch).alias("stretches")).select(F.struct("content", "stretches").alias("mix"))
     name = "mix"
     while {name, f"{name}_content", f"{name}_before"} & set(docs.columns):
         name += "_"
     mix = mix.withColumnRenamed("mix", name)
-    part = F.col(name)
     content = F.col(f"{name}_content")
     # Of equal rows one is joined, or each would bring the stretches of all; the join reuses the window's order.
     before = F.lag(content).over(Window.partitionBy(content).orderBy(content))
     single = docs.withColumn(f"{name}_content", _content(docs)).withColumn(f"{name}_before", before).where(
         F.col(f"{name}_before").isNull())
-    joined = single.join(mix, content == part["content"])
-    # Each element is a word with the white space after it.
+    stretches = F.col(name)["stretches"]
+    # Each element is a word with the white space after it.  A text is split once, for all its stretches,
+    # and only if some stretch is a part of it.
     text = F.regexp_replace("text", r"^[\x20\x09-\x0D]+", "")
-    by_word = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(by_word, (part["start"] + 1).cast("int"), part["n_words"].cast("int")), "")
-    whole = (part["start"] == 0) & (part["n_words"] == word_count(F.col("text")))
-    out = joined.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
+    by_word = F.when(F.exists(stretches, lambda s: ~s["whole"]), F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"))
+    cut = _let(by_word, lambda words: F.transform(stretches, lambda s: F.struct(
+        s["shard"].alias("shard"), s["place"].alias("place"), F.when(s["whole"], F.col("text")).otherwise(F.array_join(
+            F.slice(words, (s["start"] + 1).cast("int"), s["n_words"].cast("int")), "")).alias("text"))))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    part = F.col(name)
+    out = (single.join(mix, content == part["content"]).select(*others, F.explode(cut).alias(name))
+           .withColumn("text", part["text"]))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (out.repartition(part["shard"], F.pmod(part["place"], F.lit(SHARD_PARTS))).sortWithinPartitions(part["shard"], part["place"], part["doc_id"])
+    return (out.repartition(part["shard"], F.pmod(part["place"], F.lit(SHARD_PARTS)))
+            .sortWithinPartitions(part["shard"], part["place"], "doc_id", "text")
             .select(*(F.col(f"`{c}`") for c in docs.columns)))
