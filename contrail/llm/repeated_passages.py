@@ -26,6 +26,8 @@ LENGTH = 100
 WINDOW = 32
 # Bytes of a text hashed at once, and of stretches sorted at once.
 CHUNK = 1 << 20
+# Stretches held before copies among them are merged.
+MERGE_ROWS = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _PLACE = np.uint64((1 << 21) - 1)  # the low bits of a hash that make room for a place in a chunk
 REMOVED, OPEN = 0, 1
@@ -43,8 +45,8 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
 
 
-def stretches(data: bytes) -> Iterator[tuple[int, int, int]]:
-    """Cuts a text's strings into stretches: the group, the first start and the number of strings.
+def stretches(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cuts a text's strings into stretches: their groups, first starts and numbers of strings, chunk by chunk.
 
     The strings of a stretch share the place of their least window (the leftmost
     of equals), whose hash names the group.  Equal strings have it at the same
@@ -67,7 +69,7 @@ def stretches(data: bytes) -> Iterator[tuple[int, int, int]]:
         starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
         counts = np.diff(np.append(starts, len(least)))
         groups = hashes[(least[starts] & _PLACE).astype(np.int64)].view(np.int64)
-        yield from zip(groups.tolist(), (starts + offset).tolist(), counts.tolist(), strict=True)
+        yield groups, starts + offset, counts
 
 
 def _first_of_equals(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -75,22 +77,50 @@ def _first_of_equals(columns: Iterable[np.ndarray]) -> np.ndarray:
     return np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
 
 
+def merge_copies(rows: np.ndarray, settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keeps the first of equal stretches; the others need no comparison and join the settled runs.
+
+    ``rows`` has the lines group, digest, doc_id, key, start and n, ``settled`` the last
+    four.  Runs that touch become one, so repetitive text leaves few.
+    """
+    rows = rows[:, np.lexsort(rows[4::-1])]
+    rows = rows[:, _first_of_equals(rows)]
+    again = np.append(False, np.all(rows[:2, 1:] == rows[:2, :-1], axis=0))
+    runs = np.hstack([settled, rows[2:, again]])
+    if runs.size:
+        runs = runs[:, np.lexsort(runs[2::-1])]
+        end = runs[2] + runs[3]
+        apart = np.any(runs[:2, 1:] != runs[:2, :-1], axis=0) | (runs[2, 1:] > end[:-1])
+        first = np.flatnonzero(np.append(True, apart))
+        end = np.maximum.reduceat(end, first)
+        runs = runs[:, first]
+        runs[3] = end - runs[2]
+    return rows[:, ~again], runs
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All stretches of the texts with a digest of their bytes; copies within a batch are settled here."""
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
-        found = []
+        held, count, enough = [np.empty((6, 0), np.int64)], 0, MERGE_ROWS
+        settled = np.empty((4, 0), np.int64)
         for doc, key, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            found += [(group, digest(text[a:a + n + LENGTH - 1]) - (1 << 63), doc, key, a, n) for group, a, n in stretches(text)]
-        if found:
-            rows = np.array(found, np.int64)
-            rows = rows[np.lexsort(rows.T[[4, 3, 2, 1, 0]])]
-            rows = rows[_first_of_equals(rows.T)]
-            again = np.append(False, np.all(rows[1:, :2] == rows[:-1, :2], axis=1))
-            # A settled copy needs no comparison: it travels under its document's id.
-            rows[again, 0] = rows[again, 2]
-            columns = [pa.array(c) for c in rows.T]
-            yield pa.record_batch([*columns, pa.array(again)], ["group", "digest", "doc_id", "key", "start", "n", "settled"])
+            for group, start, n in stretches(text):
+                ends = zip(start.tolist(), (start + n + LENGTH - 1).tolist(), strict=True)
+                digests = np.fromiter((digest(text[a:b]) for a, b in ends), np.uint64, len(start)).view(np.int64)
+                held.append(np.stack([group, digests, np.full(len(n), doc), np.full(len(n), key), start, n]))
+                count += len(n)
+                if count > enough:
+                    rows, settled = merge_copies(np.hstack(held), settled)
+                    held, count = [rows], rows.shape[1]
+                    enough = max(MERGE_ROWS, 2 * count)
+        if count:
+            rows, settled = merge_copies(np.hstack(held), settled)
+            # Settled runs meet no others: they travel under a number of their document's own.
+            runs = np.vstack([settled[0] ^ settled[1], settled[1], settled])
+            columns = [pa.array(c) for c in np.hstack([rows, runs])]
+            flags = np.repeat([False, True], [rows.shape[1], runs.shape[1]])
+            yield pa.record_batch([*columns, pa.array(flags)], ["group", "digest", "doc_id", "key", "start", "n", "settled"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
