@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from contrail import workspace
 
+# Most rows in a file that is still to be merged.
+PART_ROWS = 100_000
+
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet dataset at ``path`` with ``df``."""
@@ -20,11 +25,23 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def sink_parquet_files(df: DataFrame, path: str, n_files: int) -> None:
     """Replace the dataset at ``path`` with exactly ``n_files`` Parquet files.
 
-    ``repartition`` (a round-robin shuffle) rather than ``coalesce``: coalesce
-    would also shrink the parallelism of everything upstream of the write to
-    ``n_files`` tasks.
+    The rows are first written as the tasks hold them, so everything upstream keeps
+    its parallelism; those files are then merged in ``n_files`` groups.  That moves
+    compressed columns instead of shuffling every row once more.  Only a small table,
+    with fewer files than that, is dealt out anew.
     """
-    df.repartition(n_files).write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    parts = f"{workspace.checkpoint_root(spark)}/contrail/parts-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", PART_ROWS).parquet(parts)
+    reader = spark.read.schema(df.schema)
+    names = sorted(f.rsplit("/", 1)[1] for f in reader.parquet(parts).inputFiles())
+    if len(names) < n_files:
+        rows = reader.parquet(parts).repartition(n_files)
+    else:
+        groups = [[f"{parts}/{name}" for name in names[i::n_files]] for i in range(n_files)]
+        rows = reduce(DataFrame.union, [reader.parquet(*group).coalesce(1) for group in groups])
+    sink_parquet(rows, path)
+    workspace.remove_folder(spark, parts)
 
 
 def sink_csv(df: DataFrame, path: str) -> None:

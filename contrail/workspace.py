@@ -76,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller made itself in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write was committed."""
     return path_exists(spark, f"{path}/_SUCCESS")

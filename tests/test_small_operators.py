@@ -122,3 +122,11 @@ def test_command_line_runs_a_job(spark):
     written = pd.read_parquet(f"{out}/rates")
     assert list(written.columns) == ["OP_UNIQUE_CARRIER", "DEP_DELAY_RATE", "ARR_DELAY_RATE"]
     assert len(written) > 0
+
+
+def test_file_count_is_reached_by_merging_not_by_dealing_rows_out(spark, tmp_path):
+    out = str(tmp_path / "t")
+    sink_parquet_files(spark.range(0, 1000, 1, 20), out, 10)  # tasks of 50 rows each
+    files = spark.read.parquet(out).select("id", F.input_file_name().alias("file")).groupBy("file").agg(
+        F.count("*").alias("n"), F.count_distinct(F.floor(F.col("id") / 50)).alias("tasks")).collect()
+    assert [(r.n, r.tasks) for r in files] == [(100, 2)] * 10
