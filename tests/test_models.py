@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail import jobs
+from contrail.operators import models
 from contrail.operators.models import fit_indexer
 from contrail.plans.modeling import CATEGORICAL, NUMERIC
 
@@ -102,3 +103,20 @@ def test_forests_beat_chance_on_the_held_out_year(spark, name):
 
     scored = getattr(jobs, name)(spark, folder("sf0.01"))
     assert area_under_roc(scored, "LABEL", "PROBABILITY").first().AUC_ROC > 0.5
+
+
+def test_one_forest_serves_every_tree_count(spark, monkeypatch):
+    rows = spark.range(0, 2000, 1, 2).select((F.rand(1) * 9).alias("a"), (F.rand(2) * 9).alias("b"), F.rand(3).alias("c"))
+    rows = models.assemble_features(rows, ["a", "b"]).select("features", (F.col("a") > F.col("c") * 9).cast("double").alias("label"))
+    train, forest = models.saved(rows), models.random_forest(max_bins=32)
+    searched = models.tune(train, forest, {"maxDepth": [2, 4], "numTrees": [3, 6]}).avgMetrics
+    fits, fit = [], models.RandomForestClassifier.fit
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda *a: fits.append(1) or fit(*a))
+    tuned = models.tune_forest(train, forest, [2, 4], [3, 6])
+    assert len(fits) == 3 * 2 + 1  # folds times depths, and the best point on all rows
+    assert tuned.avgMetrics[1::2] == pytest.approx(searched[1::2])  # the same forests
+    assert all(0.5 < m < 1 for m in tuned.avgMetrics)
+    n = len(tuned.bestModel.trees)
+    ours = models.scores_by_tree_count(tuned.bestModel, train, [n]).collect()
+    theirs = models.predict(tuned.bestModel, train, ["label"]).collect()
+    assert [r[f"P{n}"] for r in ours] == pytest.approx([r.PROBABILITY for r in theirs])
