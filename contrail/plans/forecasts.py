@@ -63,9 +63,10 @@ def _forest_scores(rows: DataFrame, year: str, numeric: list[str]) -> DataFrame:
 
 
 def _rows_until(joined: DataFrame, year: str) -> DataFrame:
-    """Model rows up to ``year``, filled from the labelled rows before it."""
+    """The forecast's columns of the model rows up to ``year``, filled from the labelled rows before it."""
     earlier = joined.where((F.col("YEAR") < year) & F.col(LABEL).isNotNull())
-    return saved(modeling.model_table(joined.where(F.col("YEAR") <= year), fit_on=earlier))
+    return modeling.model_table(joined.where(F.col("YEAR") <= year), fit_on=earlier).select(
+        "FLIGHT_ID", LABEL, "YEAR", *SELECTED_CATEGORICAL, *SELECTED_NUMERIC)
 
 
 BACKTEST_SCHEMA = ("TEST_YEAR string, TRAIN_ROWS bigint, TEST_ROWS bigint, DELAYED bigint, TPR double, FPR double, "
@@ -84,7 +85,7 @@ def backtest_by_year(joined: DataFrame) -> DataFrame:
         "YEAR", F.sum("count").over(by_year).alias("earlier")).where("earlier > 0").collect()
     if not years:
         return spark.createDataFrame([], BACKTEST_SCHEMA)
-    scored = {r.YEAR: _forest_scores(_rows_until(joined, r.YEAR), r.YEAR, SELECTED_NUMERIC) for r in years}
+    scored = {r.YEAR: _forest_scores(saved(_rows_until(joined, r.YEAR)), r.YEAR, SELECTED_NUMERIC) for r in years}
     figures = evaluation.compare_models(scored)
     earlier = spark.createDataFrame([(r.YEAR, r.earlier) for r in years], "MODEL string, TRAIN_ROWS bigint")
     return figures.join(earlier, "MODEL").select(
