@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from contrail import jobs
 from contrail.operators import models
 from contrail.operators.models import fit_indexer
+from contrail.plans.classifiers import ROWS_PER_TASK, ModelRun
 from contrail.plans.modeling import CATEGORICAL, NUMERIC
 
 from .conftest import folder
@@ -120,3 +121,11 @@ def test_one_forest_serves_every_tree_count(spark, monkeypatch):
     ours = models.scores_by_tree_count(tuned.bestModel, train, [n]).collect()
     theirs = models.predict(tuned.bestModel, train, ["label"]).collect()
     assert [r[f"P{n}"] for r in ours] == pytest.approx([r.PROBABILITY for r in theirs])
+
+
+def test_training_rows_get_a_part_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    run = ModelRun(spark, None, {})
+    large, small = (spark.range(0, n, 1, 1) for n in (cores * ROWS_PER_TASK, 100))
+    assert run._spread(large).rdd.getNumPartitions() == cores
+    assert run._spread(small).rdd.getNumPartitions() == 1
