@@ -35,12 +35,14 @@ def sink_parquet_files(df: DataFrame, path: str, n_files: int) -> None:
     df.write.option("compression", "zstd").option("maxRecordsPerFile", PART_ROWS).parquet(parts)
     reader = spark.read.schema(df.schema)
     names = sorted(f.rsplit("/", 1)[1] for f in reader.parquet(parts).inputFiles())
-    if len(names) < n_files:
-        rows = reader.parquet(parts).repartition(n_files)
-    else:
+    merged = len(names) >= n_files
+    if merged:
         groups = [[f"{parts}/{name}" for name in names[i::n_files]] for i in range(n_files)]
-        rows = reduce(DataFrame.union, [reader.parquet(*group).coalesce(1) for group in groups])
-    sink_parquet(rows, path)
+        sink_parquet(reduce(DataFrame.union, [reader.parquet(*group) for group in groups]).coalesce(n_files), path)
+        # A piece of a large file may hold no row and then leaves no file.
+        merged = len(reader.parquet(path).inputFiles()) == n_files
+    if not merged:
+        sink_parquet(reader.parquet(parts).repartition(n_files), path)
     workspace.remove_folder(spark, parts)
 
 
