@@ -114,7 +114,7 @@ def test_one_forest_serves_every_tree_count(spark, monkeypatch):
     fits, fit = [], models.RandomForestClassifier.fit
     monkeypatch.setattr(models.RandomForestClassifier, "fit", lambda *a: fits.append(1) or fit(*a))
     tuned = models.tune_forest(train, forest, [2, 4], [3, 6])
-    assert len(fits) == 3 * 2 + 1  # folds times depths, and the best point on all rows
+    assert len(fits) == 3 + 1  # one per fold, and the best point on all rows
     assert tuned.avgMetrics[1::2] == pytest.approx(searched[1::2])  # the same forests
     assert all(0.5 < m < 1 for m in tuned.avgMetrics)
     n = len(tuned.bestModel.trees)
@@ -123,6 +123,19 @@ def test_one_forest_serves_every_tree_count(spark, monkeypatch):
     assert [r[f"P{n}"] for r in ours] == pytest.approx([r.PROBABILITY for r in theirs])
 
 
+def test_trees_cut_at_a_depth_are_those_of_a_shallow_fit(spark):
+    names = list("abcdef")
+    rows = spark.range(0, 3000, 1, 2).select(*[(F.rand(i) * 9).alias(c) for i, c in enumerate(names)], F.rand(9).alias("p"))
+    late = (F.col("a") * F.col("b") > F.col("p") * 90).cast("double").alias("label")  # the rarer class
+    train = models.saved(models.assemble_features(rows, names).select("features", late))
+    deep, *shallow = (models.random_forest(max_bins=32, numTrees=5, maxDepth=d).fit(train) for d in (6, 1, 3))
+    cut = models.scores_by_tree_count(deep, train, [2, 5], [1, 3, 6]).collect()
+    for depth, model in [(1, shallow[0]), (3, shallow[1]), (6, deep)]:
+        fitted = [r.PROBABILITY for r in models.predict(model, train, ["label"]).collect()]
+        assert [r[f"P{depth}_5"] for r in cut] == pytest.approx(fitted)
+    assert len({r.P3_5 for r in cut}) > 1
+
+
 def test_training_rows_get_a_part_per_core(spark):
     cores = spark.sparkContext.defaultParallelism
     run = ModelRun(spark, None, {})
