@@ -136,6 +136,13 @@ def test_trees_cut_at_a_depth_are_those_of_a_shallow_fit(spark):
     assert len({r.P3_5 for r in cut}) > 1
 
 
+def test_trees_that_drew_no_row_give_no_share(spark):
+    rows = spark.range(2).select(F.col("id").cast("double").alias("a"), F.col("id").cast("double").alias("label"))
+    train = models.saved(models.assemble_features(rows, ["a"]).select("features", "label"))
+    forest = models.random_forest(max_bins=32, numTrees=40).fit(train)
+    assert all(0 <= r.P40 <= 1 for r in models.scores_by_tree_count(forest, train, [40]).collect())
+
+
 def test_training_rows_get_a_part_per_core(spark):
     cores = spark.sparkContext.defaultParallelism
     run = ModelRun(spark, None, {})
