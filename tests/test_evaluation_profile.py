@@ -6,15 +6,19 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from contrail.operators.evaluation import (
     area_under_pr,
     area_under_roc,
+    areas_under_roc,
     classification_rates,
     confusion_matrix,
 )
+from contrail.operators.models import auc_evaluator
 from contrail.operators.profile import (
     column_medians,
     correlation_matrix,
@@ -166,3 +170,14 @@ def test_profile_suite_writes_every_report(spark):
             "delay_rate_by_carrier"} <= set(rows)
     assert rows["measure_correlations"].ROWS == 225
     assert all(r.PATH for r in rows.values())
+
+
+def test_areas_of_several_scores_match_the_evaluator(spark):
+    df = spark.range(0, 3000, 1, 3).select(
+        F.round(F.rand(1)).alias("label"), F.rand(2).alias("a"), F.round(F.rand(3), 1).alias("b"), F.lit(1.0).alias("c"))
+    df = df.withColumn("a", F.sqrt(F.col("a")) * (F.col("label") + 1) / 2).persist()
+    for rows in (df, df.where("label = 1"), df.where("label = 0")):
+        expected = [auc_evaluator().setRawPredictionCol(c).evaluate(rows) for c in "abc"]
+        assert areas_under_roc(rows, "label", ["a", "b", "c"]) == pytest.approx(expected, abs=1e-12)
+        assert areas_under_roc(rows, "label", ["a", "b", "c"], ranges=1) == pytest.approx(expected, abs=1e-12)
+    df.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,23 @@ def test_one_forest_serves_every_tree_count(spark, monkeypatch):
     assert [r[f"P{n}"] for r in ours] == pytest.approx([r.PROBABILITY for r in theirs])
 
 
+def test_forests_of_a_search_grow_one_at_a_time(spark, monkeypatch):
+    rows = spark.range(0, 900, 1, 2).select((F.rand(1) * 9).alias("a"), F.round(F.rand(2)).alias("label"))
+    train = models.saved(models.assemble_features(rows, ["a"]).select("features", "label"))
+    growing, most, fit = [], [], models.RandomForestClassifier.fit
+
+    def watched(*args):
+        growing.append(threading.get_ident())
+        most.append(len(growing))
+        try:
+            return fit(*args)
+        finally:
+            growing.pop()
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", watched)
+    models.tune_forest(train, models.random_forest(max_bins=32), [2], [3])
+    assert most == [1] * 4
+
+
 def test_trees_cut_at_a_depth_are_those_of_a_shallow_fit(spark):
     names = list("abcdef")
     rows = spark.range(0, 3000, 1, 2).select(*[(F.rand(i) * 9).alias(c) for i, c in enumerate(names)], F.rand(9).alias("p"))
