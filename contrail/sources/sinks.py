@@ -15,8 +15,8 @@ PART_ROWS = 100_000
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet dataset at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    """Replace the Parquet dataset at ``path`` with ``df``, compressed with Zstandard to write less."""
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -11,6 +11,7 @@ import pytest
 from contrail.plans import build as build_module
 from contrail.plans import cleaning
 from contrail.plans.build import FlightWeatherBuild
+from contrail.sources import sinks
 from contrail.streaming.flights import hourly_origin_delays
 from contrail.streaming.weather import (
     dedupe_weather,
@@ -142,3 +143,11 @@ def test_streamed_join_restarts_and_revises(spark):
     want = duck(DATA).execute(STREAM_FLIGHTS_WITH_WEATHER_SQL).fetchdf()
     assert 0 < first < len(got)
     assert_same_rows(got, want, "flights_with_weather_stream")
+
+
+def test_written_tables_are_compressed_with_zstandard(spark, tmp_path):
+    sinks.sink_parquet(spark.range(100), str(tmp_path / "plain"))
+    sinks.sink_parquet_files(spark.range(100), str(tmp_path / "files"), 3)
+    for name in ("plain", "files"):
+        written = spark.read.parquet(str(tmp_path / name)).inputFiles()
+        assert written and all(f.endswith(".zstd.parquet") for f in written)
