@@ -4,7 +4,7 @@ Phrases are counted length by length.  A phrase can only be frequent if both phr
 that it contains with one word less are, so each pass over the texts counts just
 those; a filter of the frequent shorter phrases tells which.
 
-A task counts in a burst trie: hash containers below a shallow trie of words.  When
+A task counts in a burst trie: array containers below a shallow trie of words.  When
 it is full, whole subtrees leave as sorted runs, and the runs of each prefix are
 merged by one task.
 """
@@ -15,6 +15,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,10 @@ _STOPS = b".,;:!?\n\x0b\x0c\r"
 _STOP = _STOPS[:1]
 _TO_STOP = bytes.maketrans(_STOPS, _STOP * len(_STOPS))
 BLOCK_WORDS = 500_000
-# Distinct phrases or words a task holds; beyond it, the largest subtrees leave.
-HELD_PHRASES = 600_000
+# Distinct words a task holds before it hands them over.
+HELD_WORDS = 600_000
+# Distinct phrases a task holds; beyond it, the largest subtrees leave.
+HELD_PHRASES = 1_200_000
 # Entries beyond which a container bursts into one per leading byte.
 BURST = 16_384
 
@@ -53,49 +56,66 @@ def words_and_stops(text: str) -> list[bytes]:
     return text.encode("utf-8").lower().translate(_TO_STOP).replace(_STOP, b" . ").split()
 
 
+Phrases = tuple[np.ndarray, np.ndarray, np.ndarray]  # numbers of the first words and of the rests, and counts
+
+
+def _summed(firsts: np.ndarray, rests: np.ndarray, counts: np.ndarray) -> Phrases:
+    """Each phrase once, with the sum of its counts."""
+    ids = joined(firsts, rests)
+    order = np.argsort(ids)
+    ids = ids[order]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    one = order[starts]
+    return firsts[one], rests[one], np.add.reduceat(counts[order], starts)
+
+
+def _by_byte(phrases: Phrases, column: int) -> Iterator[tuple[int, Phrases]]:
+    """The phrases that share the leading byte of a column, for each such byte."""
+    leading = (phrases[column] >> _TOP).astype(np.uint8)
+    order = np.argsort(leading, kind="stable")
+    firsts, rests, counts = (c[order] for c in phrases)
+    cuts = np.searchsorted(leading[order], np.arange(257)).tolist()
+    for byte, (start, end) in enumerate(pairwise(cuts)):
+        if start < end:
+            yield byte, (firsts[start:end], rests[start:end], counts[start:end])
+
+
 class BurstTrie:
-    """Counts of phrases, each known by its first word's number and the number of the rest."""
+    """Counts of phrases, each known by its first word's number and the number of the rest.
+
+    A subtree holds the phrases whose first words share a leading byte.  Its containers
+    are arrays, so that a block of phrases is added with a few whole-array steps.
+    """
 
     def __init__(self):
-        self._subtrees: dict[int, list[dict[int, int]]] = {}  # one container, or one per leading byte
+        self._subtrees: dict[int, dict[int, Phrases]] = {}  # one container, or one per leading byte of the rests
+        self._burst: set[int] = set()
         self.size = 0
 
     def add(self, firsts: np.ndarray, rests: np.ndarray, counts: np.ndarray) -> None:
         """Adds distinct phrases."""
-        order = np.lexsort((rests, firsts))
-        firsts, rests, counts = firsts[order], rests[order], counts[order]
-        starts = np.flatnonzero(np.append(True, firsts[1:] != firsts[:-1])).tolist() if len(firsts) else []
-        leading, rests, counts = (rests >> _TOP).tolist(), rests.tolist(), counts.tolist()
-        for first, start, end in zip(firsts[starts].tolist(), starts, [*starts[1:], len(rests)], strict=True):
-            boxes = self._subtrees.setdefault(first, [{}])
-            before = sum(map(len, boxes)) if len(boxes) == 1 else 0
-            for i in range(start, end):
-                box = boxes[leading[i]] if len(boxes) > 1 else boxes[0]
-                rest = rests[i]
-                if rest in box:
-                    box[rest] += counts[i]
-                else:
-                    box[rest] = counts[i]
-                    self.size += 1
-            if len(boxes) == 1 and before <= BURST < len(boxes[0]):
-                self._subtrees[first] = burst = [{} for _ in range(256)]
-                for rest, n in boxes[0].items():
-                    burst[rest >> 56][rest] = n
-
-    def take(self, keep: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        for byte, new in _by_byte((firsts, rests, counts), 0):
+            boxes = self._subtrees.setdefault(byte, {})
+            for place, more in _by_byte(new, 1) if byte in self._burst else [(0, new)]:
+                held = boxes.get(place)
+                boxes[place] = _summed(*map(np.concatenate, zip(held, more, strict=True))) if held else more
+                self.size += len(boxes[place][0]) - (len(held[0]) if held else 0)
+            if byte not in self._burst and len(boxes[0][0]) > BURST:
+                self._subtrees[byte] = dict(_by_byte(boxes[0], 1))
+                self._burst.add(byte)
+
+    def take(self, keep: int = 0) -> Phrases:
         """Removes whole subtrees, the largest first, until ``keep`` phrases are left at most."""
-        firsts, rests, counts = [], [], []
-        for first in sorted(self._subtrees, key=lambda f: -sum(map(len, self._subtrees[f]))):
+        taken = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for byte in sorted(self._subtrees, key=lambda b: -sum(len(box[0]) for box in self._subtrees[b].values())):
             if self.size <= keep:
                 break
-            for box in self._subtrees.pop(first):
-                self.size -= len(box)
-                firsts.append(np.full(len(box), first, np.uint64))
-                rests.append(np.fromiter(box, np.uint64, len(box)))
-                counts.append(np.fromiter(box.values(), np.int64, len(box)))
-        if not firsts:
-            return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
-        return np.concatenate(firsts), np.concatenate(rests), np.concatenate(counts)
+            boxes = self._subtrees.pop(byte).values()
+            self._burst.discard(byte)
+            self.size -= sum(len(box[0]) for box in boxes)
+            taken.extend(boxes)
+        firsts, rests, counts = map(np.concatenate, zip(*taken, strict=True))
+        return firsts, rests, counts
 
 
 def _sorted_runs(firsts: np.ndarray, rests: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -122,38 +142,35 @@ def _merge_runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Re
         firsts, rests, counts = map(np.concatenate, zip(*runs.pop(part), strict=True))
         if not len(firsts):
             continue
-        order = np.lexsort((rests, firsts))
-        firsts, rests, counts = firsts[order], rests[order], counts[order]
-        starts = np.flatnonzero(np.append(True, (firsts[1:] != firsts[:-1]) | (rests[1:] != rests[:-1])))
-        totals = np.add.reduceat(counts, starts)
-        kept = starts[totals >= least]
-        firsts, rests = firsts[kept], rests[kept]
-        columns = [firsts.view(np.int64), rests.view(np.int64), joined(firsts, rests).view(np.int64), totals[totals >= least]]
+        firsts, rests, counts = _summed(firsts, rests, counts)
+        firsts, rests, counts = (c[counts >= least] for c in (firsts, rests, counts))
+        columns = [firsts.view(np.int64), rests.view(np.int64), joined(firsts, rests).view(np.int64), counts]
         yield pa.record_batch(list(map(pa.array, columns)), ["first", "rest", "id", "n"])
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     """lang, word and n over ``texts(text, lang)``; a NULL word stands for all words of a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        held: dict[str, Counter] = {}
+        size = 0
 
-        def hand_over() -> pa.RecordBatch:
-            langs, words = zip(*held, strict=True) if held else ((), ())
-            words = [None if w is None else w.decode("utf-8") for w in words]
-            return pa.record_batch([pa.array(langs, pa.string()), pa.array(words, pa.string()),
-                                    pa.array(list(held.values()), pa.int64())], ["lang", "word", "n"])
+        def hand_over() -> Iterator[pa.RecordBatch]:
+            for lang, own in held.items():
+                own.pop(_STOP, None)
+                words = pa.array([None, *own], pa.binary()).cast(pa.string())
+                yield pa.record_batch([pa.repeat(pa.scalar(lang), len(words)), words, pa.array([own.total(), *own.values()], pa.int64())],
+                                      ["lang", "word", "n"])
 
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang"), strict=True):
-                lang, own = lang.as_py(), Counter(words_and_stops(text.as_py()))
-                own.pop(_STOP, None)
-                held[lang, None] += own.total()
-                for word, n in own.items():
-                    held[lang, word] += n
-                if len(held) >= HELD_PHRASES:
-                    yield hand_over()
-                    held.clear()
-        yield hand_over()
+                own = held.setdefault(lang.as_py(), Counter())
+                size -= len(own)
+                own.update(words_and_stops(text.as_py()))
+                size += len(own)
+                if size >= HELD_WORDS:
+                    yield from hand_over()
+                    held, size = {}, 0
+        yield from hand_over()
 
     return texts.mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 

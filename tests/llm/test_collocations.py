@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,3 +67,15 @@ def test_trie_bursts_and_hands_over_whole_subtrees(monkeypatch):
     for first, rest, n in zip(*map(np.ndarray.tolist, trie.take()), strict=True):
         taken[first, rest] += n
     assert taken == want and trie.size == 0
+
+
+def test_trie_holds_phrases_as_arrays():
+    rng, trie = np.random.default_rng(2), collocations.BurstTrie()
+    tracemalloc.start()
+    for _ in range(10):
+        firsts, rests = rng.integers(0, 2**63, (2, 20_000)).astype(np.uint64)
+        trie.add(firsts, rests, np.ones(20_000, np.int64))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert trie.size == 200_000
+    assert held < 60 * trie.size  # three numbers of 8 bytes each, and little else
