@@ -184,8 +184,11 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
             .select(F.col(right_by).alias("_k"), F.col(right_time).alias("_t"),
                     F.col(tie_break).alias("_tie"), rep.alias("_rep"),
                     F.lit(0).alias("_side")))
+    # The key and the time travel once, as what the rows are dealt and sorted by.
+    moved = {left_by: "_k", left_time: "_t"}
     lefts = left.where(usable).select(
-        F.struct(*lcols).alias("_row"), F.col(left_by).alias("_k"), F.col(left_time).alias("_t"),
+        F.struct(*[c for c in lcols if c not in moved] or [F.lit(True)]).alias("_row"),
+        F.col(left_by).alias("_k"), F.col(left_time).alias("_t"),
         F.lit(1).alias("_side"))
     unmatched = left.where(~usable)
 
@@ -237,7 +240,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = union.select(
-        "_row", "_side", "_t",
+        "_row", "_side", "_k", "_t",
         F.last("_rep", ignorenulls=True).over(running).alias("_match"),
         F.max(F.when(F.col("_side") == 0, F.col("_t"))).over(whole).alias("_max_here"),
         F.max(F.coalesce(F.col("_later"), F.lit(False))).over(whole).alias("_later"),
@@ -246,7 +249,8 @@ def asof_join(left: DataFrame, right: DataFrame, left_by: str, right_by: str, le
         keep = F.lit(True)
     else:
         keep = (F.col("_max_here") > F.col("_t")) | F.col("_later")
-    matched = carried.select(*[F.col("_row")[c].alias(c) for c in lcols],
+    matched = carried.select(*[F.col(moved[c]).cast(left.schema[c].dataType).alias(c) if c in moved
+                               else F.col("_row")[c].alias(c) for c in lcols],
                              *[F.when(keep, F.col(f"_match.{c}")).alias(c) for c in payload])
     right_types = {c: reps.schema["_rep"].dataType[c].dataType for c in payload}
     rest = unmatched.select(*[F.col(c) for c in lcols],

@@ -25,19 +25,26 @@ def report_time(reports: DataFrame) -> DataFrame:
                               minute_timestamp("DATE_PART", "HOUR_PART", "MINUTE_PART"))
 
 
-def place_flights(flights: DataFrame, airports: DataFrame, matches: DataFrame) -> DataFrame:
-    """Clean flights with both airports' coordinates, the origin's WEATHER_STATION and the CUTOFF.
+COORDINATES = {"ORIGIN": {"LATITUDE": "ORIGIN_LATITUDE", "LONGITUDE": "ORIGIN_LONGITUDE"},
+               "DEST": {"LATITUDE": "DEST_LATITUDE", "LONGITUDE": "DEST_LONGITUDE"}}
 
-    The airport side is a small dimension (one row per used airport), broadcast after a size check.
-    """
-    dim = broadcast_if_small(
-        airports.select("AIRPORT", "LATITUDE", "LONGITUDE")
-        .join(matches.select("AIRPORT", "STATION"), "AIRPORT", "left"))
-    return join_dimension_roles(flights, dim, "AIRPORT", {
-        "ORIGIN": {"LATITUDE": "ORIGIN_LATITUDE", "LONGITUDE": "ORIGIN_LONGITUDE",
-                   "STATION": "WEATHER_STATION"},
-        "DEST": {"LATITUDE": "DEST_LATITUDE", "LONGITUDE": "DEST_LONGITUDE"},
-    }).withColumn("CUTOFF", prediction_cutoff("CRS_DEP_TIMESTAMP", LEAD_HOURS))
+
+def airport_places(airports: DataFrame, matches: DataFrame) -> DataFrame:
+    """Coordinates and station per used airport, a small table that is broadcast after a size check."""
+    return broadcast_if_small(airports.select("AIRPORT", "LATITUDE", "LONGITUDE")
+                              .join(matches.select("AIRPORT", "STATION"), "AIRPORT", "left"))
+
+
+def add_cutoff(flights: DataFrame, places: DataFrame) -> DataFrame:
+    """Clean flights with the origin's WEATHER_STATION and the CUTOFF."""
+    return (join_dimension_roles(flights, places, "AIRPORT", {"ORIGIN": {"STATION": "WEATHER_STATION"}})
+            .withColumn("CUTOFF", prediction_cutoff("CRS_DEP_TIMESTAMP", LEAD_HOURS)))
+
+
+def place_flights(flights: DataFrame, airports: DataFrame, matches: DataFrame) -> DataFrame:
+    """Clean flights with both airports' coordinates, the origin's WEATHER_STATION and the CUTOFF."""
+    places = airport_places(airports, matches)
+    return join_dimension_roles(add_cutoff(flights, places), places, "AIRPORT", COORDINATES)
 
 
 REPORT_COLUMNS = ["OBS_ID", "REPORT_TIME", *MEASURE_COLUMNS]
@@ -54,9 +61,11 @@ def flights_with_weather(flights: DataFrame, airports: DataFrame, matches: DataF
     minute) against the cutoff, both local wall-clock values compared as stored;
     each station's series is sorted in time slices of about ``bucket_rows`` rows.
     """
-    joined = asof_join(place_flights(flights, airports, matches), report_time(reports), "WEATHER_STATION", "STATION",
+    places = airport_places(airports, matches)
+    joined = asof_join(add_cutoff(flights, places), report_time(reports), "WEATHER_STATION", "STATION",
                        "CUTOFF", "REPORT_TIME", "OBS_ID", REPORT_COLUMNS, open_ended=open_ended, bucket_rows=bucket_rows)
-    return joined.select(*JOINED_COLUMNS)
+    # Coordinates are looked up last, so that they are not shuffled.
+    return join_dimension_roles(joined, places, "AIRPORT", COORDINATES).select(*JOINED_COLUMNS)
 
 
 def matched_age_minutes(joined: DataFrame) -> F.Column:

@@ -11,6 +11,8 @@ from contrail.functions import epoch_seconds
 from contrail.operators.geo import assign_timezone
 from contrail.operators.joins import asof_join, nearest_join
 from contrail.operators.windows import neighbour_value
+from contrail.plans import joined
+from contrail.plans.cleaning import CLEAN_FLIGHT_COLUMNS, CLEAN_WEATHER_COLUMNS
 
 BASE = dt.datetime(2019, 1, 1)
 
@@ -121,3 +123,23 @@ def test_unknown_zone_ids_are_refused(spark):
     with pytest.raises(ValueError, match="Mars/Olympus"):
         check_zone_ids(zones)
     check_zone_ids(zones.where("zone_id = 'America/Chicago'"))
+
+
+def test_coordinates_do_not_travel_through_the_weather_join(spark, monkeypatch):
+    moved = []
+
+    def join(left, *args, **kwargs):
+        moved.extend(left.columns)
+        return asof_join(left, *args, **kwargs)
+
+    monkeypatch.setattr(joined, "asof_join", join)
+    flight = {"FLIGHT_ID": "1L", "ORIGIN": "'A'", "DEST": "'B'", "CRS_DEP_TIMESTAMP": "TIMESTAMP_NTZ '2019-01-01 12:00:00'"}
+    flights = spark.range(1).selectExpr(*[f"{flight.get(c, 'NULL')} AS {c}" for c in CLEAN_FLIGHT_COLUMNS])
+    airports = spark.createDataFrame([("A", 1.0, 2.0), ("B", 3.0, 4.0)], "AIRPORT string, LATITUDE double, LONGITUDE double")
+    matches = spark.createDataFrame([("A", "S")], "AIRPORT string, STATION string")
+    report = {"OBS_ID": "id", "STATION": "'S'", "DATE_PART": "DATE '2019-01-01'", "HOUR_PART": "CAST(id AS INT)", "MINUTE_PART": "0"}
+    reports = spark.range(8, 13).selectExpr(*[f"{report.get(c, 'NULL')} AS {c}" for c in CLEAN_WEATHER_COLUMNS])
+    row = joined.flights_with_weather(flights, airports, matches, reports).first()
+    assert (row.ORIGIN_LATITUDE, row.ORIGIN_LONGITUDE, row.DEST_LATITUDE, row.DEST_LONGITUDE) == (1.0, 2.0, 3.0, 4.0)
+    assert (row.WEATHER_STATION, row.CUTOFF.hour, row.OBS_ID) == ("S", 10, 10)
+    assert not [c for c in moved if c.endswith("ITUDE")]
